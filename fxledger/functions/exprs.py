@@ -165,7 +165,7 @@ def reciprocal(value, in_scale: int, out_scale: int = 12, out_precision: int = 1
     # |1 / v| >= 10^int_digits does not fit; this also keeps the integer
     # quotient below 2^63.
     too_small = F.abs(v) * F.lit(10 ** int_digits) <= F.lit(1)
-    quotient = _int_div(F.lit(2 * 10 ** k).cast("decimal(38,0)") + n,
+    quotient = _int_div(F.lit(_dec.Decimal(2 * 10 ** k)).cast("decimal(38,0)") + n,
                         n * F.lit(2).cast("decimal(38,0)"))
     signed = F.when(v < 0, -quotient).otherwise(quotient)
     # Multiplying by 10^-out_scale is exact at this precision.

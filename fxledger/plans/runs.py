@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxledger.operators import audit, business, rates
+from fxledger.operators import anomalies, audit, business, checks, profiling, rates
+from fxledger.operators.landing_profile import profile_landed_files as _profile_files
 from fxledger.sources import landed as landing
 from fxledger.sources.tables import Tables
 
@@ -152,3 +153,85 @@ def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def latest_landed_values(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return landing.latest_landed_values(t.obs_landed, t.obs_files, t.rate_series)
+
+
+# Constraint checks ---------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return checks.check_unique_keys(t.obs_landed, t.daily_rates, t.currency_history)
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return checks.check_foreign_keys(t.daily_rates, t.tariff_monthly, t.rate_series, t.catalog_lines)
+
+
+def check_row_rules(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return checks.check_row_rules(t.catalog_lines, t.obs_landed)
+
+
+def check_text_widths(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return checks.check_text_widths(t.obs_landed, t.catalog_lines)
+
+
+def check_inverse_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return checks.check_inverse_rates(t.currency_history, t.currency_master)
+
+
+# Profiling -----------------------------------------------------------------
+
+LANDED_ORDER = ["file_id", "line_no"]
+
+
+def infer_landed_types(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.infer_types(_t(spark, folder).obs_landed)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.column_profile(_t(spark, folder).obs_landed)
+
+
+def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.column_profile(_t(spark, folder).obs_landed, approx=True)
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_rows(_t(spark, folder).obs_landed)
+
+
+def numeric_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.numeric_stats(_t(spark, folder).daily_rates,
+                                   ["rate_daily_id", "obs_value", "decimals", "unit_mult"])
+
+
+def datetime_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.datetime_stats(_t(spark, folder).currency_history,
+                                    ["valid_from", "valid_to", "created_at", "updated_at"])
+
+
+def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.numeric_summary(_t(spark, folder).currency_history,
+                                     ["history_id", "currency_id", "rate", "inverse_rate"])
+
+
+def approx_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.numeric_summary(_t(spark, folder).currency_history,
+                                     ["history_id", "currency_id", "rate", "inverse_rate"], approx=True)
+
+
+def auto_parse_datetime(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = profiling.auto_parse_datetime(_t(spark, folder).obs_landed, LANDED_ORDER)
+    return parsed.select("file_id", "line_no", "TIME_PERIOD", "TIME_FORMAT")
+
+
+def profile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _profile_files(t.obs_files, t.obs_landed).summary
+
+
+def rate_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies.rate_anomalies(_t(spark, folder).daily_rates)
