@@ -109,3 +109,32 @@ def compare_layers(series: DataFrame, observations: DataFrame, history: DataFram
         "biz_last_rate", "tech_tariff_rate", "biz_tariff_rate",
         differs("tech_last_rate", "biz_last_rate").alias("last_rate_differs"),
         differs("tech_tariff_rate", "biz_tariff_rate").alias("tariff_differs"))
+
+
+def quality_report(series: DataFrame, observations: DataFrame, history: DataFrame, currencies: DataFrame,
+                   today: dt.date, lookback_years: int = 5, n_recent: int = 50) -> dict[str, DataFrame]:
+    """Post-load runbook: series health, layer comparison, and an audit of
+    the last `lookback_years` years with its anomaly count, summary and the
+    newest anomalies.  The audit is checkpointed once and read by all three
+    audit sections.  Anomalies are a warning, not a failure."""
+    from fxledger.operators.rates import series_health
+    start = dt.date(today.year - lookback_years, today.month, min(today.day, 28)) \
+        if (today.month, today.day) == (2, 29) else dt.date(today.year - lookback_years, today.month, today.day)
+    checked = audit_history(observations, history, currencies, start, today).checkpoint(eager=True)
+    return {
+        "series_health": series_health(series, observations, today),
+        "layer_comparison": compare_layers(series, observations, history, currencies),
+        "anomaly_count": audit_anomaly_count(checked),
+        "anomaly_summary": audit_anomaly_summary(checked),
+        "recent_anomalies": recent_anomalies(checked, n_recent),
+    }
+
+
+def report_lines(sections: dict[str, DataFrame]) -> DataFrame:
+    """All sections of a report as (section, line) rows, each line the JSON
+    text of one row of its section, for printing or storing together."""
+    out = None
+    for name, df in sections.items():
+        part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("line"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -184,3 +184,33 @@ def series_health(series: DataFrame, observations: DataFrame,
                     "last_time_period", "is_active_but_missing_daily", "days_since_last_rate",
                     "last_rate_date", "last_rate_value", "tariff_rate", "tariff_rate_source")
             .orderBy("currency", "rate_series_id"))
+
+
+def missed_month_ends(snapshots: DataFrame, today: dt.date | None = None) -> DataFrame:
+    """Month-ends from the month of the earliest snapshot to the month
+    before today that have no snapshot row (column `cutoff`)."""
+    today_c = as_date(today) if today is not None else F.current_date()
+    first = snapshots.agg(F.min("asof_date").alias("first"))
+    months = first.select(F.explode(F.sequence(
+        F.trunc("first", "month"), F.add_months(F.trunc(today_c, "month"), -1),
+        F.expr("INTERVAL 1 MONTH"))).alias("m")).where(F.col("m").isNotNull())
+    ends = months.select(F.last_day("m").alias("cutoff")).where(F.col("cutoff") < F.trunc(today_c, "month"))
+    saved = snapshots.select(F.col("asof_date").alias("cutoff")).distinct()
+    return ends.join(saved, "cutoff", "left_anti")
+
+
+def backfill_tariff_snapshots(observations: DataFrame, snapshots: DataFrame,
+                              today: dt.date | None = None,
+                              windows: Sequence[int] = DEFAULT_WINDOWS,
+                              ladder: Sequence[tuple[int, int]] = DEFAULT_LADDER) -> DataFrame:
+    """Tariff snapshots of missed month-ends recomputed as a true replay:
+    for each month-end M only observations dated up to M count."""
+    from fxledger.operators.windows import anchored_window_rates_at
+    valid = observations.where(F.col("obs_value").isNotNull()).select(
+        "currency", "series_key", "time_period", "obs_value", "rate_daily_id")
+    cutoffs = missed_month_ends(snapshots, today)
+    stable = anchored_window_rates_at(valid, ["currency", "series_key"], "time_period", "obs_value",
+                                      cutoffs, windows=windows, scale=6, tie_col="rate_daily_id")
+    priced = pricing_ladder(stable, ladder).where(F.col("is_tariff_rate_available") == 1)
+    return priced.select(F.col("cutoff").alias("asof_date"), "currency", "series_key", "tariff_rate",
+                         "tariff_rate_window_days")

@@ -99,3 +99,53 @@ def pricing_ladder(stable: DataFrame, ladder: Sequence[tuple[int, int]] = DEFAUL
                         F.when(F.col("tariff_rate").isNull(), F.lit("UNAVAILABLE")).otherwise(source))
             .withColumn("is_tariff_rate_available",
                         F.col("tariff_rate").isNotNull().cast("int")))
+
+
+def anchored_window_rates_at(
+    valid: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    value_col: str,
+    cutoffs: DataFrame,
+    *,
+    windows: Sequence[int] = DEFAULT_WINDOWS,
+    scale: int = 6,
+    tie_col: str | None = None,
+) -> DataFrame:
+    """`anchored_window_rates` replayed as of several month-end dates: for
+    each row of `cutoffs` (column `cutoff`, each the last day of a month)
+    only values dated up to the cutoff count.
+
+    Anchors come from a per-(key, month) aggregate, so no fact row is
+    copied per cutoff; each anchor is then expanded to the few months its
+    widest window spans and joined to the facts on (key, month), which
+    spreads even a hot series over many tasks."""
+    keys = list(keys)
+    widest = max(windows)
+    t = F.col(time_col)
+    month = F.trunc(t, "month")
+    monthly = valid.groupBy(*keys, month.alias("_m")).agg(F.max(time_col).alias("_last"))
+    cut = broadcast_if_small(cutoffs.select(F.col("cutoff").cast("date")))
+    anchors = (monthly.join(cut, F.col("_m") <= F.col("cutoff"))
+               .groupBy(*keys, "cutoff").agg(F.max("_last").alias("asof_date")))
+    lo = F.trunc(F.date_sub(F.col("asof_date"), widest), "month")
+    spans = anchors.select(*keys, "cutoff", "asof_date",
+                           F.explode(F.sequence(lo, F.trunc(F.col("asof_date"), "month"),
+                                                F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    spans = broadcast_if_small(spans)
+    anchor = F.col("asof_date")
+    facts = valid.withColumn("_m", month)
+    recent = (facts.join(spans, [*keys, "_m"], "inner")
+              .where((t > F.date_sub(anchor, widest)) & (t <= anchor)))
+    order = F.struct(t, F.col(tie_col)) if tie_col else t
+    aggs = []
+    for n in windows:
+        in_window = t > F.date_sub(anchor, n)
+        aggs.append(F.sum(F.when(in_window, F.col(value_col))).alias(f"_sum_{n}"))
+        aggs.append(F.count(F.when(in_window, F.lit(1))).cast("int").alias(f"nb_points_{n}d"))
+    aggs.append(F.max_by(F.col(value_col), order).alias("last_known_rate"))
+    out = recent.groupBy(*keys, "cutoff", "asof_date").agg(*aggs)
+    rate_cols = [truncated_mean(F.col(f"_sum_{n}"), F.col(f"nb_points_{n}d"), scale).alias(f"stable_rate_{n}d")
+                 for n in windows]
+    return out.select(*keys, "cutoff", "asof_date", *rate_cols,
+                      *[f"nb_points_{n}d" for n in windows], "last_known_rate")

@@ -11,10 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxledger.operators import anomalies, audit, business, checks, profiling, rates
 from fxledger.operators.landing_profile import profile_landed_files as _profile_files
+from fxledger.operators import changes
+from fxledger.plans import jobs
 from fxledger.sources import landed as landing
+from fxledger.sources import reference
 from fxledger.sources.tables import Tables
 
 # Business date of the stored tables, and the evening run on it.
@@ -235,3 +239,155 @@ def profile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.rate_anomalies(_t(spark, folder).daily_rates)
+
+
+# Table changes and jobs ------------------------------------------------------
+#
+# Jobs that publish tables write to a new store under the session's shared
+# checkpoint folder, starting from the folder's tables, and return the
+# table as read back from the store.
+
+MASTER_COLUMNS = ["currency_id", "symbol", "spot_rate", "tariff_rate", "inverse_rate", "modified_by",
+                  "updated_at"]
+STORE_COLUMNS = ["currency", "time_period", "series_key", "obs_value", "obs_status"]
+REPLAY_FIRST_DAY = dt.date(2026, 12, 1)
+
+
+def seed_tracked_series(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.seed_tracked_series(_t(spark, folder).rate_series, RUN_TIME, RUN_USER)
+
+
+def seed_currency_master(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.seed_currency_master(_t(spark, folder).currency_master).select(
+        "symbol", "spot_rate", "tariff_rate", "inverse_rate", "is_active", "is_reference")
+
+
+def load_currency_codes(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [], "codes")
+    report = jobs.IngestReport()
+    docs = _t(spark, folder).codelist_docs
+    if jobs._is_empty(store, jobs.CODES):
+        store.overwrite(jobs.CODES, reference.load_currency_codes(docs), run_id="codes", step="load")
+    return store.read(jobs.CODES)
+
+
+def load_series_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = jobs.open_store(spark, folder, [jobs.SERIES], "catalog")
+    jobs.load_reference_lists(store, t.catalog_lines, t.codelist_docs, RUN_TIME, RUN_USER, "catalog",
+                              jobs.IngestReport())
+    return reference.load_series_catalog(t.catalog_lines).accepted
+
+
+def save_tariff_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.SNAPSHOTS], "snapshot")
+    jobs.save_snapshot(store, BUSINESS_DATE, run_id="snapshot")
+    return store.read(jobs.SNAPSHOTS)
+
+
+def monthly_tariff_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.SNAPSHOTS], "monthly")
+    jobs.monthly_snapshot(store, BUSINESS_DATE)
+    return store.read(jobs.SNAPSHOTS)
+
+
+def backfill_tariff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.SNAPSHOTS], "backfill")
+    return jobs.backfill_snapshots(store, BUSINESS_DATE)
+
+
+def merge_rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.CURRENCIES, jobs.HISTORY], "merge")
+    return jobs.merge_history(store, None, None, RUN_TIME, RUN_USER, run_id="merge")
+
+
+def refresh_currency_master(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [jobs.CURRENCIES, jobs.HISTORY], "refresh")
+    refreshed = changes.refresh_currency_master(store.read(jobs.CURRENCIES), store.read(jobs.HISTORY),
+                                                RUN_TIME, RUN_USER)
+    store.overwrite(jobs.CURRENCIES, refreshed.drop("changed"), run_id="refresh", step="refresh")
+    return store.read(jobs.CURRENCIES).select(*MASTER_COLUMNS)
+
+
+def repair_rate_history(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.CURRENCIES, jobs.HISTORY], "repair")
+    jobs.merge_history(store, None, None, RUN_TIME, RUN_USER, run_id="repair").unpersist()
+    obs = store.read(jobs.STORE)
+    first = obs.agg(F.min("time_period").alias("d")).first()["d"]
+    a = audit.audit_history(obs, store.read(jobs.HISTORY), store.read(jobs.CURRENCIES), first, BUSINESS_DATE)
+    return a.groupBy("status").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def _sync_store(spark: SparkSession, folder: str, name: str):
+    return jobs.open_store(spark, folder, [jobs.STORE, jobs.CURRENCIES, jobs.HISTORY], name)
+
+
+def sync_currency_master(spark: SparkSession, folder: str) -> DataFrame:
+    store = _sync_store(spark, folder, "sync")
+    jobs.sync_currencies(store, BUSINESS_DATE, RUN_TIME, RUN_USER)
+    return store.read(jobs.CURRENCIES).select(*MASTER_COLUMNS)
+
+
+def resume_currency_sync(spark: SparkSession, folder: str) -> DataFrame:
+    store = _sync_store(spark, folder, "resume-sync")
+    try:
+        jobs.sync_currencies(store, BUSINESS_DATE, RUN_TIME, RUN_USER, stop_after="merge")
+    except jobs.StopRequested:
+        pass
+    jobs.sync_currencies(store, BUSINESS_DATE, RUN_TIME, RUN_USER)
+    return store.read(jobs.CURRENCIES).select(*MASTER_COLUMNS)
+
+
+def replay_currency_sync(spark: SparkSession, folder: str) -> DataFrame:
+    store = _sync_store(spark, folder, "replay")
+    jobs.replay_sync(store, REPLAY_FIRST_DAY, BUSINESS_DATE, RUN_USER)
+    return store.read(jobs.CURRENCIES).select(*MASTER_COLUMNS)
+
+
+def _ingest(spark: SparkSession, folder: str, name: str, stop_after: str | None) -> DataFrame:
+    t = _t(spark, folder)
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.SERIES, jobs.SNAPSHOTS], name)
+    args = (store, t.obs_landed, t.obs_files, t.catalog_lines, t.codelist_docs, BUSINESS_DATE, RUN_TIME, RUN_USER)
+    if stop_after:
+        try:
+            jobs.ingest_daily(*args, stop_after=stop_after)
+        except jobs.StopRequested:
+            pass
+    jobs.ingest_daily(*args)
+    return store.read(jobs.STORE).select(*STORE_COLUMNS)
+
+
+def ingest_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "ingest", None)
+
+
+def resume_daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "resume-ingest", "replace")
+
+
+def replace_series_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = jobs.open_store(spark, folder, [jobs.STORE], "replace")
+    jobs.reload_series(store, t.obs_landed, t.obs_files, t.rate_series, None, "replace")
+    return store.read(jobs.STORE).select(*STORE_COLUMNS)
+
+
+def upsert_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.SERIES], "upsert")
+    merged = jobs.upsert_store(store, t.obs_landed, t.obs_files, "upsert")
+    return merged.select(*STORE_COLUMNS, "merge_action")
+
+
+def revision_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    latest = landing.latest_landed_values(t.obs_landed, t.obs_files, t.rate_series)
+    active = rates.active_series(t.rate_series).select("series_key")
+    return changes.revisions(t.daily_rates, latest.join(active, "series_key", "left_semi"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    sections = audit.quality_report(t.rate_series, t.daily_rates, t.currency_history, t.currency_master,
+                                    BUSINESS_DATE, lookback_years=5, n_recent=RECENT_ANOMALIES)
+    return audit.report_lines(sections)
