@@ -103,8 +103,7 @@ def is_currency_code(c) -> Column:
 def parse_iso_date(c) -> Column:
     """Text as a date when it is a real yyyy-MM-dd date, else NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
 
 
 def is_feed_decimal(c, scale: int = 6, precision: int = 18) -> Column:

@@ -118,13 +118,6 @@ def ingest_daily(store: TableStore, landed: DataFrame, files: DataFrame, catalog
     report.failed_series = failed
     _maybe_stop(stop_after, "replace")
 
-    if report.failed_series and not store.done(QUARANTINE, run_id, "quarantine"):
-        failed_ids = store.spark.createDataFrame([(f,) for _, f, _ in report.failed_series], "file_id bigint")
-        bad = landing.quarantined_lines(
-            landing.parse_landed_observations(landed.join(failed_ids, "file_id", "left_semi"), series),
-            validation)
-        store.overwrite(QUARANTINE, bad, run_id=run_id, step="quarantine")
-
     if not store.done(SNAPSHOTS, run_id, "snapshot"):
         due = rates.tariff_snapshot_due(store.read(SNAPSHOTS), today).first()["is_due"]
         if due == 1:
@@ -146,26 +139,38 @@ def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series
     newest = changes.newest_files(files)
     if requested is not None:
         newest = newest.join(requested, "requested_key", "left_semi")
-    validation = landing.validate_landed_files(files, landed, series)
-    verdict = newest.join(validation, "file_id", "left").collect()
-    good = [(r["requested_key"], r["file_id"]) for r in verdict if r["is_valid"] is not False]
-    failed = [(r["requested_key"], r["file_id"], r["first_error"]) for r in verdict if r["is_valid"] is False]
+    newest = newest.collect()
+    spark = store.spark
+    candidates = spark.createDataFrame([(r["requested_key"], r["file_id"]) for r in newest],
+                                       "series_key string, file_id bigint")
+    # Only each series' newest file can be loaded, so only its lines are
+    # parsed and checked (once); older landings are never read.
+    lines_of = landed.join(F.broadcast(candidates.select("file_id")), "file_id", "left_semi")
+    parsed = landing.parse_landed_observations(lines_of, series).persist()
+    validation = landing.file_verdicts(candidates.select("file_id"), parsed.select("file_id", "line_no", "error"))
+    verdict = {r["file_id"]: r for r in validation.collect()}
+    good = [(r["requested_key"], r["file_id"]) for r in newest if verdict[r["file_id"]]["is_valid"]]
+    failed = [(r["requested_key"], r["file_id"], verdict[r["file_id"]]["first_error"])
+              for r in newest if not verdict[r["file_id"]]["is_valid"]]
     for key, fid, err in failed:
         log.warning("series %s keeps its rows: newest file %s fails rule %s", key, fid, err)
     if good and not store.done(STORE, run_id, "replace"):
-        spark = store.spark
         chosen = spark.createDataFrame(good, "series_key string, file_id bigint")
-        parsed = landing.parse_landed_observations(landed.join(chosen.select("file_id"), "file_id", "left_semi"),
-                                                   series)
-        lines = parsed.drop("file_id", "line_no", "error")
+        lines = parsed.join(F.broadcast(chosen.select("file_id")), "file_id", "left_semi") \
+            .drop("file_id", "line_no", "error")
         if trim_currency:
             lines = lines.withColumn("currency", F.rtrim("currency"))
-        replaced = changes.replace_series(store.read(STORE), lines, chosen)
+        current = store.read(STORE)
         keys = {k for k, _ in good}
-        touched = [r["p"] for r in store.read(STORE).where(F.col("series_key").isin(*keys))
+        touched = [r["p"] for r in current.where(F.col("series_key").isin(*keys))
                    .select(store_part().alias("p")).distinct().collect()]
-        new_rows = replaced.join(chosen.select("series_key"), "series_key", "left_semi")
+        replaced = changes.replace_series(current, lines, chosen)
+        new_rows = replaced.join(F.broadcast(chosen.select("series_key")), "series_key", "left_semi")
         store.overwrite_parts(STORE, new_rows, store_part, touched, run_id=run_id, step="replace")
+    if failed and not store.done(QUARANTINE, run_id, "quarantine"):
+        bad = landing.quarantined_lines(parsed, validation)
+        store.overwrite(QUARANTINE, bad, run_id=run_id, step="quarantine")
+    parsed.unpersist()
     return [k for k, _ in good], failed, validation
 
 

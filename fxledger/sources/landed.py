@@ -26,9 +26,26 @@ LINE_KEY = ["file_id", "line_no"]
 _TYPED = ("KEY", "CURRENCY", "TIME_PERIOD", "OBS_VALUE", "OBS_STATUS")
 
 
+def _first_copy(landed: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Keep one row per (file_id, line_no); `partition_cols` must include
+    both.  A row_number over a window sorts only the key columns, which is
+    much cheaper than hashing every text column of the line."""
+    w = Window.partitionBy(*partition_cols).orderBy("line_no")
+    return landed.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def distinct_lines(landed: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); landed copies are identical."""
-    return landed.dropDuplicates(LINE_KEY)
+    """One row per (file_id, line_no): rows equal in (file_id, line_no) are
+    copies of one landed line and count once."""
+    return _first_copy(landed, LINE_KEY)
+
+
+def distinct_lines_by_key(landed: DataFrame) -> DataFrame:
+    """`distinct_lines`, clustered by (file_id, CURRENCY, TIME_PERIOD) so
+    that the duplicate-key rule's window reuses the same shuffle (copies of
+    a line share those columns)."""
+    return _first_copy(landed.repartition("file_id", "CURRENCY", "TIME_PERIOD"),
+                       ["file_id", "CURRENCY", "TIME_PERIOD", "line_no"])
 
 
 def width_broken(columns=OBS_CSV_COLUMNS) -> Column:
@@ -95,7 +112,7 @@ def parse_landed_observations(landed: DataFrame, series: DataFrame,
 
     Text is kept as landed (no trimming, no case change); a malformed date
     or number becomes NULL and the line carries the rule it breaks."""
-    lines = with_line_rules(distinct_lines(landed), series)
+    lines = with_line_rules(distinct_lines_by_key(landed), series)
     return lines.select(*LINE_KEY, *typed_columns(keep_feed_columns), "error")
 
 
@@ -103,7 +120,12 @@ def validate_landed_files(files: DataFrame, landed: DataFrame, series: DataFrame
     """One row per landed file: line count, bad-line count, the rule of the
     lowest bad line and whether the file may be loaded.  Header-only files
     have no lines and are valid."""
-    lines = with_line_rules(distinct_lines(landed), series).select(*LINE_KEY, "error")
+    lines = with_line_rules(distinct_lines_by_key(landed), series).select(*LINE_KEY, "error")
+    return file_verdicts(files, lines)
+
+
+def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per-file counts from distinct lines carrying their `error`."""
     per_file = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.col("error")).alias("n_bad_lines"),
@@ -125,32 +147,42 @@ def quarantined_lines(parsed: DataFrame, validation: DataFrame) -> DataFrame:
 
 
 def loadable_lines(landed: DataFrame, series: DataFrame) -> DataFrame:
-    """Lines that may feed an upsert: clean or only repeated in their file.
-
-    The duplicate rule does not exclude a line here, so it is not computed
-    and the copies of a line need no removal: the newest-version pick below
+    """Typed lines with `error`: the first of the width, currency, date and
+    number rules each breaks.  A line that breaks none may feed an upsert,
+    even when it repeats a key in its file, so the duplicate rule is not
+    computed and copies of a line need no removal: the newest-version pick
     is the same over copies."""
     lines = with_line_rules(landed, series, duplicates=False)
-    return lines.where(F.col("error").isNull()).select(*LINE_KEY, *typed_columns(True))
+    return lines.select(*LINE_KEY, *typed_columns(True), "error")
 
 
 def latest_landed_values(landed: DataFrame, files: DataFrame, series: DataFrame,
                          with_feed_columns: bool = False) -> DataFrame:
-    """Newest landed version of each (currency, time_period): the line of
-    the latest-landed file, then the highest file_id, then line_no.
+    """Newest landed version of each (currency, time_period) among lines
+    that break no per-line rule: the line of the latest-landed file, then
+    the highest file_id, then line_no.
 
     One grouped aggregate; partial aggregation collapses each currency-day
-    before the shuffle, so a hot currency costs no more than others."""
+    before the shuffle, so a hot currency costs no more than others.  Lines
+    that break a rule are skipped inside the aggregate rather than by a
+    filter, so their text is parsed once."""
     lines = loadable_lines(landed, series)
     stamped = lines.join(files.select("file_id", "landed_at"), "file_id", "inner")
-    payload = [c for c in stamped.columns
-               if c not in ("currency", "time_period", "landed_at", "file_id", "line_no")]
-    if not with_feed_columns:
-        payload = ["series_key", "obs_value", "obs_status"]
-    best = stamped.groupBy("currency", "time_period").agg(
-        F.max(F.struct("landed_at", "file_id", "line_no", *payload)).alias("w"))
-    return best.select("currency", "time_period",
-                       *[F.col(f"w.{c}").alias(c) for c in payload if c in ("series_key", "obs_value", "obs_status")],
+    return pick_newest(stamped, with_feed_columns)
+
+
+def pick_newest(stamped: DataFrame, with_feed_columns: bool = False) -> DataFrame:
+    """Winner per (currency, time_period) of loadable lines carrying
+    `landed_at` and `error`; works on a stream as a stateful aggregate."""
+    payload = ["series_key", "obs_value", "obs_status"]
+    extra = []
+    if with_feed_columns:
+        extra = [c for c in stamped.columns if c not in
+                 ("currency", "time_period", "landed_at", "file_id", "line_no", "error", *payload)]
+    winner = F.struct("landed_at", "file_id", "line_no", *payload, *extra)
+    best = (stamped.groupBy("currency", "time_period")
+            .agg(F.max(F.when(F.col("error").isNull(), winner)).alias("w"))
+            .where(F.col("w").isNotNull()))
+    return best.select("currency", "time_period", *[F.col(f"w.{c}").alias(c) for c in payload],
                        F.col("w.file_id").alias("file_id"), F.col("w.line_no").alias("line_no"),
-                       *[F.col(f"w.{c}").alias(c) for c in payload
-                         if c not in ("series_key", "obs_value", "obs_status")])
+                       *[F.col(f"w.{c}").alias(c) for c in extra])
