@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fxledger.functions.exprs import (YES, as_date, as_timestamp_ntz, differs,
                                       in_business_scope, reciprocal)
 from fxledger.functions.ids import assign_ids, next_id
+from fxledger.functions.joins import broadcast_if_small
 from fxledger.operators.business import currency_last_rate, currency_tariff_rates
 
 # Default tracked series: (series_key, currency, is_active).
@@ -214,16 +215,23 @@ def replace_series(observations: DataFrame, new_lines: DataFrame, reloaded_keys:
     return kept.select(*cols).unionByName(fresh.select(*cols))
 
 
-def upsert_observations(observations: DataFrame, source: DataFrame, id_start: int | None = None) -> DataFrame:
+def upsert_observations(observations: DataFrame, source: DataFrame, id_start: int | None = None,
+                        feed: DataFrame | None = None) -> DataFrame:
     """Merge newest landed values into the store by (currency, time_period):
     a differing value or status (NULL-safe) updates the row keeping its id
     and other columns; new days are inserted with new ids; nothing is
-    deleted.  Adds merge_action.  `source` carries the store's columns
-    except rate_daily_id.  New ids start at `id_start` (default: above
-    every id of `observations`)."""
+    deleted.  Adds merge_action.
+
+    `source` holds currency, time_period, series_key, obs_value and
+    obs_status, plus any other store columns.  When `feed` is given (the
+    typed landed lines with file_id and line_no), inserted rows take their
+    other columns from their winning line instead, so the source can stay
+    narrow.  New ids start at `id_start` (default: above every id)."""
     cols = _store_columns(observations)
     key = ["currency", "time_period"]
-    src = source.select(*key, *[F.col(c).alias(f"s_{c}") for c in cols if c not in key and c != "rate_daily_id"])
+    carried = [c for c in source.columns if c in cols and c not in key and c != "rate_daily_id"]
+    link = [c for c in ("file_id", "line_no") if c in source.columns] if feed is not None else []
+    src = source.select(*key, *[F.col(c).alias(f"s_{c}") for c in carried], *link)
     j = observations.withColumn("_h", F.lit(True)).join(src.withColumn("_s", F.lit(True)), key, "full_outer")
     change = differs("obs_value", "s_obs_value") | differs("obs_status", "s_obs_status")
     action = (F.when(F.col("_h").isNull(), F.lit(INSERTED))
@@ -235,7 +243,16 @@ def upsert_observations(observations: DataFrame, source: DataFrame, id_start: in
         (F.when(upd, F.col(f"s_{c}")).otherwise(F.col(c)).alias(c) if c in ("obs_value", "obs_status")
          else F.col(c)) for c in cols], "merge_action")
     inserted = j.where(F.col("merge_action") == INSERTED).select(
-        *[F.col(c) if c in key else F.col(f"s_{c}").alias(c) for c in cols if c != "rate_daily_id"],
+        *key, *[f"s_{c}" for c in carried], *link, "merge_action")
+    if feed is not None:
+        wanted = broadcast_if_small(inserted.select(*link, *key))
+        rest = [c for c in cols if c not in key and c not in carried and c != "rate_daily_id"]
+        lines = feed.select(*link, *rest).join(wanted.select(*link), link, "left_semi")
+        inserted = inserted.join(lines, link, "left")
+    inserted = inserted.select(
+        *[F.col(c) if c in key else (F.col(f"s_{c}").alias(c) if c in carried else
+                                     (F.col(c) if feed is not None else F.lit(None).cast(observations.schema[c].dataType).alias(c)))
+          for c in cols if c != "rate_daily_id"],
         "merge_action")
     inserted = _with_new_ids(inserted, observations, id_start)
     return existing.unionByName(inserted.select(*existing.columns))

@@ -216,11 +216,13 @@ def upsert_store(store: TableStore, landed: DataFrame, files: DataFrame, run_id:
     rewriting only the partitions that gain or change rows.  Returns the
     whole store after the merge with merge_action."""
     series = store.read(SERIES)
-    source = landing.latest_landed_values(landed, files, series, with_feed_columns=True)
+    source = landing.latest_landed_values(landed, files, series)
     active = rates.active_series(series).select("series_key")
-    source = source.join(active, "series_key", "left_semi").drop("file_id", "line_no")
+    # The newest versions feed both the new-row check and the merge.
+    source = source.join(active, "series_key", "left_semi").persist()
+    feed = landing.loadable_lines(landed, series).where(F.col("error").isNull())
     current = store.read(STORE)
-    merged = changes.upsert_observations(current, source).persist()
+    merged = changes.upsert_observations(current, source, feed=feed).persist()
     if not store.done(STORE, run_id, "upsert"):
         changed_parts = [r["p"] for r in merged.where(F.col("merge_action").isin("inserted", "updated"))
                          .select(store_part().alias("p")).distinct().collect()]
