@@ -9,6 +9,8 @@ from fxledger.plans import runs
 from tests.compare import diff, duckdb_for
 
 NAMES = reference_sql.available()
+# Jobs whose rows carry timestamps of the run or new ids are compared on
+# the columns the reference SQL states.
 
 
 @pytest.mark.parametrize("name", NAMES)
