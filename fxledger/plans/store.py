@@ -171,6 +171,24 @@ class TableStore:
             parts = [(next(iter(current), None), current.get(next(iter(current), None)))]
         self._commit(table, version, "partial", parts, df.schema, run_id, step)
 
+    def append(self, table: str, df: DataFrame, part: PartFn, key: list[str] | None = None,
+               run_id: str | None = None, step: str | None = None) -> None:
+        """Add rows to a table, rewriting only the partitions they fall in.
+        With `key`, the append fails (publishing nothing) when a key value
+        would occur twice in those partitions."""
+        if not self.exists(table):
+            self.overwrite(table, df, part, run_id, step)
+            return
+        parts = [r["p"] for r in df.select(part().alias("p")).distinct().collect()]
+        current, _ = self.current(table)
+        old = self.read(table).where(part().isin(*parts)) if None in current else self.read_parts(table, parts)
+        combined = old.unionByName(df.select(*old.columns))
+        if key:
+            dup = combined.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+            if dup:
+                raise ValueError(f"append to {table} repeats key {dict(zip(key, dup[0][:len(key)]))}")
+        self.overwrite_parts(table, combined, part, parts, run_id, step)
+
     def parts_where(self, table: str, predicate: Callable[[str], bool]) -> list[str]:
         current, _ = self.current(table)
         return [p for p in current if p is not None and predicate(p)]

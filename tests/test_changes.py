@@ -115,3 +115,23 @@ def test_ids_are_dense_in_order_across_buckets(spark):
     out = assign_ids(df, "id", 100, ["currency", "day"], [F.col("currency"), F.year("day")]).collect()
     ordered = sorted(out, key=lambda r: (r["currency"], r["day"]))
     assert [r["id"] for r in ordered] == list(range(100, 100 + len(rows)))
+
+
+def test_store_append_and_atomic_versions(spark):
+    import tempfile
+    from fxledger.plans.store import TableStore
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    def part():
+        return F.col("k")
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    store.overwrite("t", df, part, run_id="r", step="one")
+    store.append("t", spark.createDataFrame([("a", 3)], "k string, v int"), part, key=["k", "v"])
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [("a", 1), ("a", 3), ("b", 2)]
+    try:
+        store.append("t", spark.createDataFrame([("b", 2)], "k string, v int"), part, key=["k", "v"])
+        raise AssertionError("a repeated key must fail")
+    except ValueError:
+        pass
+    assert store.read("t").count() == 3
+    assert store.done("t", "r", "one") and not store.done("t", "r", "two")
