@@ -35,8 +35,10 @@ QUARANTINE = "quarantined_lines"
 
 
 def store_part():
-    """Store partitions: one series and year."""
-    return F.concat_ws("|", F.col("series_key"), F.year("time_period").cast("string"))
+    """Store partitions: one currency and year.  Upserts match rows on
+    (currency, day), so a batch names exactly the partitions it can touch;
+    a series reload finds its partitions with a pruned scan of series_key."""
+    return F.concat_ws("|", F.col("currency"), F.year("time_period").cast("string"))
 
 
 def history_part():
@@ -162,11 +164,15 @@ def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series
             lines = lines.withColumn("currency", F.rtrim("currency"))
         current = store.read(STORE)
         keys = {k for k, _ in good}
-        touched = [r["p"] for r in current.where(F.col("series_key").isin(*keys))
-                   .select(store_part().alias("p")).distinct().collect()]
+        old_parts = [r["p"] for r in current.where(F.col("series_key").isin(*keys))
+                     .select(store_part().alias("p")).distinct().collect()]
+        new_parts = [r["p"] for r in lines.select(store_part().alias("p")).distinct().collect()]
+        touched = sorted(set(old_parts) | set(new_parts))
+        # The touched partitions afterwards: their rows of other series stay,
+        # the reloaded series hold exactly their new lines.
         replaced = changes.replace_series(current, lines, chosen)
-        new_rows = replaced.join(F.broadcast(chosen.select("series_key")), "series_key", "left_semi")
-        store.overwrite_parts(STORE, new_rows, store_part, touched, run_id=run_id, step="replace")
+        store.overwrite_parts(STORE, replaced.where(store_part().isin(*touched)), store_part, touched,
+                              run_id=run_id, step="replace")
     if failed and not store.done(QUARANTINE, run_id, "quarantine"):
         bad = landing.quarantined_lines(parsed, validation)
         store.overwrite(QUARANTINE, bad, run_id=run_id, step="quarantine")
