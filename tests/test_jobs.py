@@ -140,3 +140,25 @@ def test_stream_tariffs_equal_batch(spark, sf001):
     want = runs.tariff_rates(spark, sf001).select(*got.columns)
     assert not diff(rows(got), rows(want))
     assert F is not None
+
+
+def test_sync_equals_composed_rules(spark, sf001):
+    """The sync job against the same rules written out with the operators:
+    audit from the start date, merge when anomalies exist, audit again,
+    refresh only when clean."""
+    from fxledger.operators import audit, business, changes
+    t = Tables(spark, sf001)
+    obs, master, hist = t.daily_rates, t.currency_master, t.currency_history
+    today, now, user = runs.BUSINESS_DATE, runs.RUN_TIME, runs.RUN_USER
+    start = business.sync_start_date(hist, master).first()["start_date"]
+    n1 = audit.audit_anomaly_count(audit.audit_history(obs, hist, master, start, today)).first()[0]
+    if n1 > 0:
+        hist = changes.merge_rate_history(hist, business.prepare_rates(obs, master, start, today, user),
+                                          now, user, start, today).drop("merge_action")
+    n2 = audit.audit_anomaly_count(audit.audit_history(obs, hist, master, start, today)).first()[0]
+    want = changes.refresh_currency_master(master, hist, now, user).drop("changed") if n2 == 0 else master
+    store = jobs.open_store(spark, sf001, [jobs.STORE, jobs.CURRENCIES, jobs.HISTORY], "t-sync-rules")
+    report = jobs.sync_currencies(store, today, now, user)
+    assert report.refreshed == (n2 == 0)
+    got = store.read(jobs.CURRENCIES)
+    assert not diff(rows(got, want.columns), rows(want))
