@@ -316,10 +316,15 @@ def sync_currencies(store: TableStore, today: dt.date, now: dt.datetime, user: s
     if report.second_audit_anomalies > 0:
         log.warning("currency master refresh skipped: %d anomalies remain", report.second_audit_anomalies)
         return report
-    if not store.done(CURRENCIES, run_id, "refresh"):
+    # A refresh reads only the master and the history, and a second refresh
+    # on the same history changes nothing; so when the master's latest
+    # version is a refresh against the current history version, it stands.
+    refresh_step = f"refresh-h{store.version(HISTORY)}"
+    already = store.done(CURRENCIES, run_id, "refresh") or store.last_step(CURRENCIES) == refresh_step
+    if not already:
         refreshed = changes.refresh_currency_master(store.read(CURRENCIES), store.read(HISTORY), now, user).persist()
         report.refreshed_rows = refreshed.where(F.col("changed")).count()
-        store.overwrite(CURRENCIES, refreshed.drop("changed"), run_id=run_id, step="refresh")
+        store.overwrite(CURRENCIES, refreshed.drop("changed"), run_id=run_id, step=refresh_step)
         refreshed.unpersist()
     report.refreshed = True
     log.info("currency master refreshed: %d rows by %s at %s", report.refreshed_rows, user, now)

@@ -104,6 +104,17 @@ class TableStore:
         schema = T.StructType.fromJson(json.loads(entries[-1]["schema"]))
         return {k: v for k, v in parts.items() if v is not None}, schema
 
+    def version(self, table: str) -> int:
+        """Number of the table's latest commit (0 when it has none)."""
+        return max((e["version"] for e in self.log(table)), default=0)
+
+    def last_step(self, table: str) -> str | None:
+        """Step name of the table's latest commit."""
+        entries = self.log(table)
+        if not entries:
+            return None
+        return max(entries, key=lambda e: e["version"])["step"]
+
     def exists(self, table: str) -> bool:
         return bool(self.log(table))
 
