@@ -268,9 +268,8 @@ def merge_history(store: TableStore, from_date: dt.date | None, to_date: dt.date
     if changed:
         rows = merged.where(history_part().isin(*changed)).drop("merge_action")
         store.overwrite_parts(HISTORY, rows, history_part, changed, run_id=run_id, step="merge")
-    else:
-        store.overwrite_parts(HISTORY, merged.limit(0).drop("merge_action"), history_part, [],
-                              run_id=run_id, step="merge")
+    # A merge that changes nothing publishes nothing: running it again after
+    # a restart gives the same empty change.
     return merged
 
 
