@@ -235,6 +235,9 @@ def upsert_store(store: TableStore, landed: DataFrame, files: DataFrame, run_id:
         if changed_parts:
             rows = merged.where(store_part().isin(*changed_parts)).drop("merge_action")
             store.overwrite_parts(STORE, rows, store_part, changed_parts, run_id=run_id, step="upsert")
+    # Versions are never rewritten, so `merged` can still be recomputed
+    # from its inputs once the cached source is released.
+    source.unpersist()
     return merged
 
 
