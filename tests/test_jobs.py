@@ -162,3 +162,11 @@ def test_sync_equals_composed_rules(spark, sf001):
     assert report.refreshed == (n2 == 0)
     got = store.read(jobs.CURRENCIES)
     assert not diff(rows(got, want.columns), rows(want))
+
+
+def test_quality_report_sections(spark, sf0001):
+    out = runs.quality_report(spark, sf0001)
+    sections = {r["section"] for r in out.select("section").distinct().collect()}
+    assert sections >= {"series_health", "layer_comparison", "anomaly_count", "anomaly_summary"}
+    count = [r["line"] for r in out.where("section = 'anomaly_count'").collect()]
+    assert len(count) == 1 and "anomaly_count" in count[0]
