@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.llm.shared import components, saved
+from fxledger.llm.shared import components, saved, sorted_runs
 from fxledger.llm.words import mix, split_words, window_hashes
 
 SHINGLE_WORDS = 5
@@ -167,6 +167,11 @@ def _compare_unit(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[linked], "b": ids[label[linked]]})
 
 
+def _compare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for unit in sorted_runs(batches, ["opened", "batch"]):
+        yield from _compare_unit(unit).to_batches()
+
+
 def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Component of every text under "at least 0.8 of the shingles in common".
 
@@ -214,7 +219,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                                   F.lit(False).alias("visitor")))
              .groupBy("opened", "batch", "id").agg(F.max("visitor").alias("visitor")))
     links = (units.join(docs, "id").select("opened", "batch", "id", "visitor", "text")
-             .groupBy("opened", "batch").applyInArrow(_compare_unit, "a long, b long"))
+              .repartition(parts, "opened", "batch").sortWithinPartitions("opened", "batch")
+             .mapInArrow(_compare_units, "a long, b long"))
     found = components(links)
 
     leaders = (sketches.where("n_shingles > 0").groupBy("low", "high").agg(F.min("id").alias("node"))
