@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,64 +22,91 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.llm.shared import saved
-from fxledger.llm.words import Words, split_words
+from fxledger.llm.words import split_words
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
-# Distinct words whose tokens a task remembers; older ones are encoded again.
-REMEMBERED_WORDS = 1_000_000
+# Distinct words whose tokens a worker remembers; when there are more, it starts anew.
+REMEMBERED_WORDS = 2_000_000
+# Words handed to the tokenizer as one text.
+WORDS_AT_ONCE = 1000
 
 
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
-    For tokenizers that drop white space and never join words across it, the
-    ids of a text are the ids of its words in order.
+    For tokenizers that ignore case, drop white space and part letters from
+    punctuation, the ids of a text are the ids of its words in order.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, np.ndarray] = {}
-
-    def encode(self, words: Words) -> Iterator[np.ndarray]:
-        """Ids of each text of the slice."""
-        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        data = words.data
-        texts = [data[words.starts[i]:words.ends[i]].tobytes().decode() for i in first[new]]
-        for i, found in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            self.known[keys[i]] = np.array(found.ids, dtype=np.uint32)
-        ids = [self.known[k] for k in keys]
-        sizes = np.array([len(x) for x in ids], dtype=np.int64)
-        flat = np.concatenate(ids) if ids else np.zeros(0, dtype=np.uint32)
-        begins = np.cumsum(sizes) - sizes
-        n = sizes[which]
-        ends = np.concatenate(([0], np.cumsum(n)))
-        tokens = flat[np.repeat(begins[which] - ends[:-1], n) + np.arange(ends[-1])]
-        for a, b in zip(words.bounds[:-1], words.bounds[1:]):
-            yield tokens[ends[a]:ends[b]]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)                           # known words in order
+        self.begins, self.sizes = (np.zeros(0, dtype=np.int64) for _ in "12")  # and where their tokens are
+        self.tokens = np.zeros(0, dtype=np.uint32)
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        found, sizes = [self.tokens], []
+        for at in range(0, len(texts), WORDS_AT_ONCE):
+            own = texts[at:at + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode(" ".join(own), add_special_tokens=False)
+            places = np.fromiter((a for a, _ in encoded.offsets), dtype=np.int64, count=len(encoded.ids))
+            after = np.cumsum([len(t) + 1 for t in own])
+            sizes.append(np.bincount(np.searchsorted(after, places, side="right"), minlength=len(own)))
+            found.append(np.array(encoded.ids, dtype=np.uint32))
+        sizes = np.concatenate(sizes)
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.tokens) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.tokens = np.concatenate(found)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """(row, ids) of each text."""
+        for words in split_words(texts, lower=True, cut_marks=True):
+            if len(self.hashes) > REMEMBERED_WORDS:
+                self._forget()
+            distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            at = np.minimum(np.searchsorted(self.hashes, distinct), max(len(self.hashes) - 1, 0))
+            new = self.hashes[at] != distinct if len(self.hashes) else np.ones(len(distinct), dtype=bool)
+            if new.any():
+                data = words.data.tobytes()
+                spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+                self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
+            at = np.searchsorted(self.hashes, distinct)[which]
+            n = self.sizes[at]
+            ends = np.concatenate(([0], np.cumsum(n)))
+            tokens = self.tokens[np.repeat(self.begins[at] - ends[:-1], n) + np.arange(ends[-1])]
+            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
+                yield words.first + i, tokens[ends[a]:ends[b]]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which later tasks find with its words known."""
+    return WordEncoder(tokenizer_file)
 
 
 def _piece_batches(tokenizer_file: str, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part = TaskContext.get().partitionId()
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         seen: dict[int, int] = defaultdict(int)
-        for batch in batches:
-            docs = batch.column(0)
-            for words in split_words(batch.column(1)):
-                rows = []
-                for i, tokens in enumerate(encoder.encode(words)):
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1024):
+                batch = whole.slice(first, 1024)
+                docs, rows = batch.column(0).to_pylist(), []
+                for i, tokens in encoder.encode(batch.column(1)):
                     tokens = np.append(tokens, np.uint32(END_TOKEN)).astype("<u4")
                     for piece, start in enumerate(range(0, len(tokens), SEQUENCE_TOKENS)):
                         own = tokens[start:start + SEQUENCE_TOKENS]
-                        rows.append((docs[words.first + i].as_py(), piece, start, len(own), zlib.crc32(own.tobytes()),
+                        rows.append((docs[i], piece, start, len(own), zlib.crc32(own.tobytes()),
                                      part, seen[len(own)], own.astype(np.int32) if keep_ids else None))
                         seen[len(own)] += 1
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(),

@@ -28,6 +28,10 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_IS_LETTER = np.zeros(256, dtype=bool)
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = True
+_IS_MARK = np.zeros(256, dtype=bool)
+_IS_MARK[list(b".,;:!?#$%&*")] = True
 
 
 class Words(NamedTuple):
@@ -59,8 +63,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of a string array in slices of whole texts; a NULL text has none."""
+def split_words(texts: pa.Array, lower: bool = False, cut_marks: bool = False) -> Iterator[Words]:
+    """Words of a string array in slices of whole texts; a NULL text has none.
+
+    With `lower`, hashes ignore the case of A-Z.  With `cut_marks`, a word also
+    ends between one of these letters and a following punctuation mark.
+    """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -71,11 +79,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _slice_words(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], lower)
+        yield _slice_words(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], lower, cut_marks)
         first = last
 
 
-def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
+def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, cut_marks: bool) -> Words:
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = ~_IS_SPACE[data]
     # A word also starts where a text starts, and ends where a text ends.
@@ -88,6 +96,9 @@ def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool)
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     begins[cuts] = inside[cuts]
     finishes[cuts] |= inside[cuts - 1]
+    if cut_marks:
+        marks = np.flatnonzero(_IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]) + 1
+        begins[marks] = finishes[marks] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
     codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES
     summed = np.zeros(len(data) + 1, dtype=np.uint64)
