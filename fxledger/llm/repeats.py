@@ -50,9 +50,9 @@ def _unpack(data: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _packed_rows(step: int, buckets: int, hashes, docs, places) -> Iterator[tuple]:
-    """One row for each bucket that the hashes fall in."""
-    bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+def _packed_rows(step: int, buckets: int, keys, hashes, docs, places) -> Iterator[tuple]:
+    """One row for each bucket that the keys fall in."""
+    bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket.astype(np.uint32), kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for b in range(buckets):
@@ -92,8 +92,10 @@ def _anchor_batches(buckets: int):
                 place = place - words.bounds[text]
                 docs = ids[words.first + text]
                 block = place % BLOCK_WORDS == 0
-                rows = [*_packed_rows(0, buckets, values[block], docs[block], place[block]),
-                        *_packed_rows(1, buckets, values, docs, place)]
+                # Within a bucket 32 bits will do: a false hit only has more windows compared.
+                short = values.astype(np.uint32)
+                rows = [*_packed_rows(0, buckets, values[block], short[block], docs[block], place[block]),
+                        *_packed_rows(1, buckets, values, short, docs, place)]
                 if rows:
                     yield _batch(rows)
     return run
@@ -116,7 +118,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for b, step, *packed in zip(*(c.to_pylist() for c in batch.columns)):
             if b != bucket:
                 bucket, blocks, index = b, [], None
-            hashes, docs = _unpack(packed[0], np.uint64), _unpack(packed[1], np.int64)
+            hashes, docs = _unpack(packed[0], np.uint32), _unpack(packed[1], np.int64)
             if step == 0:
                 blocks.append((hashes, docs))
                 continue
@@ -135,6 +137,19 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield _by_doc(docs[hit], _unpack(packed[2], np.uint32)[hit])
 
 
+def _lowest_inside(blocks: np.ndarray) -> np.ndarray:
+    """Smallest hash of ten words inside each window of 50.
+
+    Equal windows have it in common, and so do most neighbouring ones, which
+    therefore travel together.
+    """
+    span, width = WINDOW_WORDS - BLOCK_WORDS + 1, 1
+    while 2 * width <= span:
+        blocks = np.minimum(blocks[:-width], blocks[width:])
+        width *= 2
+    return np.minimum(blocks[:len(blocks) - span + width], blocks[span - width:])
+
+
 def _window_batches(buckets: int):
     """Windows of 50 words that hold an anchor hit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,20 +166,17 @@ def _window_batches(buckets: int):
                 near = before[start + WINDOW_WORDS - BLOCK_WORDS + 1] > before[start]
                 text, start = text[near], start[near]
                 values = window_hashes(words.hashes, WINDOW_WORDS)[start]
+                keys = _lowest_inside(window_hashes(words.hashes, BLOCK_WORDS))[start]
                 docs, place = ids[words.first + text], start - words.bounds[text]
                 order = np.lexsort((docs, values))
-                values, docs, place = values[order], docs[order], place[order]
-                new = np.diff(values, prepend=~values[:1]) != 0
-                lowest = docs[new][np.cumsum(new) - 1]
-                rows = [*_packed_rows(0, buckets, values[new], docs[new], place[new])]
-                # A copy of a smaller document of the same slice is settled here.
-                settled = docs > lowest
-                if settled.any():
-                    rows += _packed_rows(1, buckets, values[settled], docs[settled], place[settled])
-                # The first document's other places of the window share its fate.
-                other = (docs == lowest) & ~new
-                if other.any():
-                    rows += _packed_rows(0, buckets, values[other], docs[other], place[other])
+                new = np.diff(values[order], prepend=~values[order[:1]]) != 0
+                lowest = np.empty(len(order), dtype=np.int64)
+                lowest[order] = docs[order][new][np.cumsum(new) - 1]
+                # A copy of a smaller document of the same slice is settled here (step 1).  The
+                # first document's own places of the window wait for the other slices.
+                rows = []
+                for step, some in ((0, docs == lowest), (1, docs > lowest)):
+                    rows += _packed_rows(step, buckets, keys[some], values[some], docs[some], place[some])
                 if rows:
                     yield _batch(rows)
     return run
@@ -234,6 +246,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     must be whole numbers and not NULL.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Probes stream past the blocks, so anchors do with fewer and fuller buckets.
+    anchor_buckets = max(1, buckets // 2)
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def by_bucket(df: DataFrame) -> DataFrame:
@@ -242,7 +256,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def places_of(df: DataFrame) -> DataFrame:
         return df.groupBy("id").agg(F.collect_list("places").alias("places"))
 
-    hits = places_of(by_bucket(docs.mapInArrow(_anchor_batches(buckets), _PACKED)).mapInArrow(_find_anchors, _PLACES))
+    hits = places_of(by_bucket(docs.mapInArrow(_anchor_batches(anchor_buckets), _PACKED)).mapInArrow(_find_anchors, _PLACES))
     windows = docs.join(hits, "id").select("id", "text", "places").mapInArrow(_window_batches(buckets), _PACKED)
     copies = places_of(by_bucket(windows).mapInArrow(_find_copies, _PLACES))
     return (docs.join(copies, "id", "left").select("id", "text", "places")
