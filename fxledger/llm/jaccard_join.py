@@ -89,43 +89,24 @@ def _counter(tokens: np.ndarray) -> np.ndarray:
 
 
 def _rank_tokens(counts: np.ndarray):
-    """Function that leaves each text its rarest tokens and adds its two most common ones."""
+    """Function that leaves each text its rarest tokens and names its most common one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second, rare, needed = [], [], [], []
+            first, rare, needed = [], [], []
             for size, tokens in zip(batch.column(1).to_pylist(), batch.column(2)):
                 tokens = tokens.values.to_numpy()
                 tokens = tokens[np.lexsort((tokens, counts[_counter(tokens)]))]
                 shared = min(SHARED_TOKENS, -(-SIMILAR_PERCENT * size // 100))
                 first.append(tokens[-1])
-                second.append(tokens[-2:][0])
                 rare.append(tokens[:len(tokens) - shared + SHARED_RARE_TOKENS])
                 needed.append(min(SHARED_RARE_TOKENS, shared))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
+                [batch.column(0), batch.column(1), pa.array(first, pa.int64()),
                  pa.array(rare, pa.list_(pa.int64())), pa.array(needed, pa.int32())],
-                names=["id", "n_shingles", "first", "second", "tokens", "needed"])
+                names=["id", "n_shingles", "first", "tokens", "needed"])
     return run
 
 
-def _number_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the groups of one sorted partition: a new one where the most common
-    token changes or the group is full."""
-    from pyspark import TaskContext
-    group = TaskContext.get().partitionId() << 40
-    token, texts, shingles = None, 0, 0
-    for batch in batches:
-        groups = []
-        for first, size in zip(batch.column("first").to_pylist(), batch.column("n_shingles").to_pylist()):
-            if first != token or texts == GROUP_TEXTS or shingles + size > GROUP_SHINGLES:
-                group, token, texts, shingles = group + 1, first, 0, 0
-            texts, shingles = texts + 1, shingles + size
-            groups.append(group)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(groups, pa.int64()), batch.column("tokens"), batch.column("needed")],
-            names=["id", "grp", "tokens", "needed"])
-
-
 def connect_similar(sets: list[np.ndarray], visitors: np.ndarray) -> np.ndarray:
     """Component of each set, as the index of one of its sets, when the sets at the
     positions `visitors` are linked exactly with all others."""
@@ -195,10 +176,12 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     sets = (sketches.where("n_shingles > 0").groupBy("low", "high")
             .agg(F.min(F.struct("id", "n_shingles", "tokens")).alias("s")).select("s.*"))
     ranked = saved(sets.mapInArrow(_rank_tokens(counts),
-                                   "id long, n_shingles long, first long, second long, tokens array<long>, needed int"))
+                                   "id long, n_shingles long, first long, tokens array<long>, needed int"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = saved(ranked.repartitionByRange(parts, "first", "second", "id").sortWithinPartitions("first", "second", "id")
-                   .mapInArrow(_number_groups, "id long, grp long, tokens array<long>, needed int"))
+    pieces = (ranked.groupBy("first").agg(F.greatest(F.ceil(F.count("*") / GROUP_TEXTS),
+                                                     F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)).alias("pieces")))
+    groups = saved(ranked.join(pieces, "first")
+                   .select("id", F.xxhash64("first", F.pmod(F.xxhash64("id"), "pieces")).alias("grp"), "tokens", "needed"))
 
     visits = groups.select("id", "grp", "needed", F.explode("tokens").alias("token"))
     matrix = visits.select(F.col("grp").alias("opened"), "token").distinct()
