@@ -30,23 +30,26 @@ MIN_COSINE = 0.93
 CODES = 128
 # Independent turns, each with its own directions.
 TURNS = 2
-# Height of the caps in standard deviations of a random direction's score.
-CAP_HEIGHT = 3.1
+# Filters that a vector passes on average for each turn; sets the height of the caps.
+PASSED_FILTERS = 17
 # Vectors compared with one another at once: a fuller filter is split into
 # pieces, and every two pieces meet.
 PIECE_VECTORS = 1024
 
 
 @lru_cache(maxsize=16)
-def code_books(dims: int, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One random turn and the code books of the two halves for vectors of `dims` components."""
+def code_books(dims: int, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """One random turn, the code books of the two halves and the cap height for vectors of `dims` components."""
     random = np.random.default_rng([dims, number])
     turn, _ = np.linalg.qr(random.standard_normal((dims, dims)))
     half = (dims + 1) // 2
     books = [random.standard_normal((CODES, n)) for n in (half, dims - half)]
     # Codes of one length make all directions equally long.
     books = [b / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300) * np.sqrt(b.shape[1]) for b in books]
-    return turn, *books
+    units = random.standard_normal((256, dims))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    scores = (units[:, :half] @ books[0].T)[:, :, None] + (units[:, half:] @ books[1].T)[:, None, :]
+    return turn, *books, float(np.quantile(scores, 1 - PASSED_FILTERS / CODES ** 2))
 
 
 def passed_filters(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,12 +60,12 @@ def passed_filters(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     found = []
     for number in range(TURNS):
-        turn, first, second = code_books(units.shape[1], number)
+        turn, first, second, height = code_books(units.shape[1], number)
         turned = units @ turn
         left = turned[:, :first.shape[1]] @ first.T
         right = turned[:, first.shape[1]:] @ second.T
         best = right.max(axis=1)
-        height = np.minimum(CAP_HEIGHT, left.max(axis=1) + best - 1e-9)
+        height = np.minimum(height, left.max(axis=1) + best - 1e-9)
         row, code = np.nonzero(left >= (height - best)[:, None])
         at, other = np.nonzero(right[row] >= (height[row] - left[row, code])[:, None])
         found.append((row[at], (number * CODES + code[at]) * CODES + other))
