@@ -97,20 +97,20 @@ def nullif_empty(c) -> Column:
 
 def is_currency_code(c) -> Column:
     """Exactly three upper-case letters A-Z, no trimming."""
-    return F.coalesce(col_(c).rlike("^[A-Z]{3}$"), F.lit(False))
+    return F.coalesce(col_(c).rlike(r"^[A-Z]{3}\z"), F.lit(False))
 
 
 def parse_iso_date(c) -> Column:
     """Text as a date when it is a real yyyy-MM-dd date, else NULL."""
     c = col_(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
 
 
 def is_feed_decimal(c, scale: int = 6, precision: int = 18) -> Column:
     """Optional minus, digits, optional point and at most `scale` decimals,
     fitting decimal(precision, scale)."""
     c = col_(c)
-    shape = c.rlike(rf"^-?[0-9]+(\.[0-9]{{0,{scale}}})?$")
+    shape = c.rlike(rf"^-?[0-9]+(\.[0-9]{{0,{scale}}})?\z")
     return F.coalesce(shape & c.try_cast(f"decimal({precision},{scale})").isNotNull(), F.lit(False))
 
 
@@ -124,12 +124,12 @@ def parse_feed_decimal(c, scale: int = 6, precision: int = 18) -> Column:
 def is_integer_text(c) -> Column:
     """Optional minus and digits, within 64 bits."""
     c = col_(c)
-    return F.coalesce(c.rlike(r"^-?[0-9]+$"), F.lit(False)) & c.try_cast("bigint").isNotNull()
+    return F.coalesce(c.rlike(r"^-?[0-9]+\z"), F.lit(False)) & c.try_cast("bigint").isNotNull()
 
 
 def parse_smallint_text(c) -> Column:
     c = col_(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("smallint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("smallint"))
 
 
 def truncate_decimal(c, scale: int) -> Column:

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 
 
 def next_id(existing: DataFrame, id_col: str) -> int:
@@ -23,27 +21,19 @@ def next_id(existing: DataFrame, id_col: str) -> int:
 
 
 def assign_ids(rows: DataFrame, id_col: str, start: int, order_cols: Sequence[str | Column],
-               bucket_cols: Sequence[Column], max_buckets: int = 1_000_000) -> DataFrame:
+               bucket_cols: Sequence[Column]) -> DataFrame:
     """Add `id_col` numbering `rows` consecutively from `start` in
     `order_cols` order.  `bucket_cols` must be coarser than the order and
     monotone in it (e.g. currency and year for an order by currency and
     date), so that numbering within buckets plus bucket offsets is the
-    global order.  Bucket sizes (one row per bucket, at most `max_buckets`)
-    come to the driver, which turns them into offsets; the offsets table is
-    then broadcast, its size being known."""
+    global order.  Only the running total of bucket sizes, one row per
+    bucket, is made in a single task."""
     names = [f"_b{i}" for i in range(len(bucket_cols))]
     tagged = rows.select("*", *[c.alias(n) for c, n in zip(bucket_cols, names)])
-    sizes = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).orderBy(*names).limit(max_buckets + 1).collect()
-    if len(sizes) > max_buckets:
-        raise ValueError(f"more than {max_buckets} id buckets; use coarser bucket columns")
-    offsets, total = [], 0
-    for r in sizes:
-        offsets.append((*[r[n] for n in names], total))
-        total += r["_n"]
-    schema = T.StructType([*[T.StructField(n, tagged.schema[n].dataType) for n in names],
-                           T.StructField("_off", T.LongType())])
-    table = rows.sparkSession.createDataFrame(offsets, schema)
+    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
     within = Window.partitionBy(*names).orderBy(*order_cols)
-    numbered = tagged.join(F.broadcast(table), names, "inner").withColumn("_rn", F.row_number().over(within))
+    numbered = tagged.join(offsets, names, "inner").withColumn("_rn", F.row_number().over(within))
     return (numbered.withColumn(id_col, (F.lit(start) + F.col("_off") + F.col("_rn") - 1).cast("bigint"))
             .drop(*names, "_off", "_rn"))

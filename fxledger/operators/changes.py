@@ -247,7 +247,7 @@ def upsert_observations(observations: DataFrame, source: DataFrame, id_start: in
     if feed is not None:
         wanted = broadcast_if_small(inserted.select(*link, *key))
         rest = [c for c in cols if c not in key and c not in carried and c != "rate_daily_id"]
-        lines = feed.select(*link, *rest).join(wanted.select(*link), link, "left_semi")
+        lines = feed.select(*link, *rest).join(wanted.select(*link), link, "left_semi").dropDuplicates(link)
         inserted = inserted.join(lines, link, "left")
     inserted = inserted.select(
         *[F.col(c) if c in key else (F.col(f"s_{c}").alias(c) if c in carried else

@@ -54,7 +54,7 @@ def key_matches(key: Column, pattern: str, prefix: str = SERIES_KEY_PREFIX) -> C
     """Dotted key pattern over the five key dimensions: an empty segment is
     a wildcard, '+' separates alternatives, matching is exact."""
     segments = pattern.split(".")
-    body = F.when(key.startswith(prefix), F.substring(key, len(prefix) + 1, 1 << 20)).otherwise(key)
+    body = F.when(key.startswith(prefix), F.substring(key, F.lit(len(prefix) + 1), F.length(key))).otherwise(key)
     parts = F.split(body, r"\.", -1)
     cond = F.size(parts) == F.lit(len(segments))
     for i, seg in enumerate(segments):
@@ -76,7 +76,7 @@ def select_series(observations: DataFrame, pattern: str = DEFAULT_SERIES_PATTERN
     matched = observations.where(key_matches(key, pattern))
     if detail == "keys":
         body = F.when(key.startswith(SERIES_KEY_PREFIX),
-                      F.substring(key, len(SERIES_KEY_PREFIX) + 1, 1 << 20)).otherwise(key)
+                      F.substring(key, F.lit(len(SERIES_KEY_PREFIX) + 1), F.length(key))).otherwise(key)
         return (matched.select("series_key").distinct()
                 .select("series_key", F.get(F.split(body, r"\.", -1), 1).alias("currency")))
     if detail == "meta":
@@ -190,7 +190,9 @@ def missed_month_ends(snapshots: DataFrame, today: dt.date | None = None) -> Dat
     """Month-ends from the month of the earliest snapshot to the month
     before today that have no snapshot row (column `cutoff`)."""
     today_c = as_date(today) if today is not None else F.current_date()
-    first = snapshots.agg(F.min("asof_date").alias("first"))
+    # A first snapshot in the current month has no earlier month-end to miss.
+    first = (snapshots.agg(F.min("asof_date").alias("first"))
+             .where(F.trunc("first", "month") < F.trunc(today_c, "month")))
     months = first.select(F.explode(F.sequence(
         F.trunc("first", "month"), F.add_months(F.trunc(today_c, "month"), -1),
         F.expr("INTERVAL 1 MONTH"))).alias("m")).where(F.col("m").isNotNull())

@@ -9,6 +9,7 @@ later step reads are read back from the store, never reused from memory.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from dataclasses import dataclass, field
 
@@ -130,6 +131,10 @@ def ingest_daily(store: TableStore, landed: DataFrame, files: DataFrame, catalog
     return report
 
 
+def _digest(chosen: list[tuple]) -> str:
+    return hashlib.sha256(repr(sorted(chosen)).encode()).hexdigest()[:16]
+
+
 def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series: DataFrame,
                   requested: DataFrame | None, run_id: str, trim_currency: bool = False):
     """Full replace of each requested series (all when `requested` is None)
@@ -156,7 +161,10 @@ def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series
               for r in newest if not verdict[r["file_id"]]["is_valid"]]
     for key, fid, err in failed:
         log.warning("series %s keeps its rows: newest file %s fails rule %s", key, fid, err)
-    if good and not store.done(STORE, run_id, "replace"):
+    # Steps are named after the files they load, so a later run of the same day that
+    # finds newer files loads those, and a restart repeats nothing.
+    replace, quarantine = f"replace-{_digest(good)}", f"quarantine-{_digest(failed)}"
+    if good and not store.done(STORE, run_id, replace):
         chosen = spark.createDataFrame(good, "series_key string, file_id bigint")
         lines = parsed.join(F.broadcast(chosen.select("file_id")), "file_id", "left_semi") \
             .drop("file_id", "line_no", "error")
@@ -172,10 +180,10 @@ def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series
         # the reloaded series hold exactly their new lines.
         replaced = changes.replace_series(current, lines, chosen)
         store.overwrite_parts(STORE, replaced.where(store_part().isin(*touched)), store_part, touched,
-                              run_id=run_id, step="replace")
-    if failed and not store.done(QUARANTINE, run_id, "quarantine"):
+                              run_id=run_id, step=replace)
+    if failed and not store.done(QUARANTINE, run_id, quarantine):
         bad = landing.quarantined_lines(parsed, validation)
-        store.overwrite(QUARANTINE, bad, run_id=run_id, step="quarantine")
+        store.overwrite(QUARANTINE, bad, run_id=run_id, step=quarantine)
     parsed.unpersist()
     return [k for k, _ in good], failed, validation
 
@@ -270,7 +278,8 @@ def merge_history(store: TableStore, from_date: dt.date | None, to_date: dt.date
                .select(history_part().alias("p")).distinct().collect()]
     if changed:
         rows = merged.where(history_part().isin(*changed)).drop("merge_action")
-        store.overwrite_parts(HISTORY, rows, history_part, changed, run_id=run_id, step="merge")
+        store.overwrite_parts(HISTORY, rows, history_part, changed, run_id=run_id, step="merge",
+                              note=from_date.isoformat() if from_date else None)
     # A merge that changes nothing publishes nothing: running it again after
     # a restart gives the same empty change.
     return merged
@@ -294,7 +303,10 @@ def sync_currencies(store: TableStore, today: dt.date, now: dt.datetime, user: s
     report = SyncReport(user=user, time=now)
     history = store.read(HISTORY)
     currencies = store.read(CURRENCIES)
-    start = business.sync_start_date(history, currencies).first()["start_date"]
+    # A merge moves the start date, so a restarted run takes the one it merged from.
+    noted = store.note(HISTORY, run_id, "merge")
+    start = (dt.date.fromisoformat(noted) if noted else
+             business.sync_start_date(history, currencies).first()["start_date"])
     report.start_date = start
     if not store.done(HISTORY, run_id, "merge"):
         if history.isEmpty():

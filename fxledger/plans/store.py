@@ -37,6 +37,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("step", T.StringType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("note", T.StringType()),       # what a restart of the step must know
 ])
 
 PartFn = Callable[[], Column]
@@ -82,11 +83,11 @@ class TableStore:
         return 1 + max((e["version"] for e in entries), default=0)
 
     def _commit(self, table: str, version: int, kind: str, parts: Iterable[tuple[str | None, str | None]],
-                schema: T.StructType, run_id: str | None, step: str | None) -> None:
+                schema: T.StructType, run_id: str | None, step: str | None, note: str | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(version, kind, part, path, schema.json(), run_id, step, now) for part, path in parts]
+        rows = [(version, kind, part, path, schema.json(), run_id, step, now, note) for part, path in parts]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self._log_dir(table)}/v={version:09d}"))
+         .write.mode("errorifexists").json(f"{self._log_dir(table)}/v={version:09d}-{uuid.uuid4().hex[:12]}"))
         self._logs.pop(table, None)
 
     def current(self, table: str, entries: list | None = None) -> tuple[dict, T.StructType | None]:
@@ -122,6 +123,10 @@ class TableStore:
         """Whether a commit of `step` in run `run_id` was published."""
         return any(e["run_id"] == run_id and e["step"] == step for e in self.log(table))
 
+    def note(self, table: str, run_id: str, step: str) -> str | None:
+        """Note left by the commit of `step` in run `run_id`."""
+        return next((e["note"] for e in self.log(table) if e["run_id"] == run_id and e["step"] == step), None)
+
     # Read / write -------------------------------------------------------------
 
     def read(self, table: str) -> DataFrame:
@@ -152,16 +157,16 @@ class TableStore:
         self._commit(table, self._next_version(entries), "full", [(None, path)], schema, run_id, "import")
 
     def overwrite(self, table: str, df: DataFrame, part: PartFn | None = None,
-                  run_id: str | None = None, step: str | None = None) -> None:
+                  run_id: str | None = None, step: str | None = None, note: str | None = None) -> None:
         """Publish `df` as the whole table."""
         entries = self.log(table)
         version = self._next_version(entries)
         written = self._write_parts(table, version, df, part)
         parts = list(written.items()) or [(None, None)]
-        self._commit(table, version, "full", parts, df.schema, run_id, step)
+        self._commit(table, version, "full", parts, df.schema, run_id, step, note)
 
     def overwrite_parts(self, table: str, df: DataFrame, part: PartFn, touched: Iterable[str] = (),
-                        run_id: str | None = None, step: str | None = None) -> None:
+                        run_id: str | None = None, step: str | None = None, note: str | None = None) -> None:
         """Publish `df` as the full new content of the partitions it holds
         plus `touched` ones (which it may leave empty); other partitions
         keep their files."""
@@ -172,7 +177,7 @@ class TableStore:
             keep = self.read(table)
             new_parts = {r["p"] for r in df.select(part().alias("p")).distinct().collect()} | set(touched)
             keep = keep.where(~part().isin(*new_parts)) if new_parts else keep
-            self.overwrite(table, keep.unionByName(df.select(*keep.columns)), part, run_id, step)
+            self.overwrite(table, keep.unionByName(df.select(*keep.columns)), part, run_id, step, note)
             return
         version = self._next_version(entries)
         written = self._write_parts(table, version, df, part)
@@ -180,7 +185,7 @@ class TableStore:
         parts = list(written.items()) + dropped
         if not parts:
             parts = [(next(iter(current), None), current.get(next(iter(current), None)))]
-        self._commit(table, version, "partial", parts, df.schema, run_id, step)
+        self._commit(table, version, "partial", parts, df.schema, run_id, step, note)
 
     def append(self, table: str, df: DataFrame, part: PartFn, key: list[str] | None = None,
                run_id: str | None = None, step: str | None = None) -> None:
@@ -205,10 +210,11 @@ class TableStore:
         return [p for p in current if p is not None and predicate(p)]
 
     def _write_parts(self, table: str, version: int, df: DataFrame, part: PartFn | None) -> dict:
-        base = f"{self.root}/{table}/data/v={version:09d}"
+        # A stopped attempt may have left files of this version, so each has its own folder.
+        base = f"{self.root}/{table}/data/v={version:09d}-{uuid.uuid4().hex[:12]}"
         if part is None:
             df.write.mode("errorifexists").parquet(base)
-            return {"all": base}
+            return {None: base}
         pid = F.xxhash64(part()).alias("_pid")
         keys = df.select(part().alias("p"), pid).distinct().collect()
         if not keys:

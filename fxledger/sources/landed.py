@@ -59,7 +59,7 @@ def width_broken(columns=OBS_CSV_COLUMNS) -> Column:
 
 def number_broken() -> Column:
     def bad_int(c: str) -> Column:
-        return ~is_blank(c) & ~F.coalesce(F.col(c).rlike(r"^-?[0-9]+$"), F.lit(False))
+        return ~is_blank(c) & ~F.coalesce(F.col(c).rlike(r"^-?[0-9]+\z"), F.lit(False))
     bad_value = ~is_blank("OBS_VALUE") & ~is_feed_decimal("OBS_VALUE")
     return bad_value | bad_int("DECIMALS") | bad_int("UNIT_MULT")
 
