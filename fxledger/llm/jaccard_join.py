@@ -179,9 +179,13 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                                    "id long, n_shingles long, first long, tokens array<long>, needed int"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = (ranked.groupBy("first").agg(F.greatest(F.ceil(F.count("*") / GROUP_TEXTS),
-                                                     F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)).alias("pieces")))
+                                                     F.ceil(F.sum("n_shingles") / GROUP_SHINGLES)).alias("pieces"),
+                                          (60 - F.floor(F.log2(F.count("*")))).cast("long").alias("rank")))
+    # Numbers of large groups come first: the few texts of a small group visit a large one,
+    # not the other way round.
+    number = F.shiftleft("rank", 50) + F.xxhash64("first", F.pmod(F.xxhash64("id"), "pieces")).bitwiseAND(F.lit((1 << 50) - 1))
     groups = saved(ranked.join(pieces, "first")
-                   .select("id", F.xxhash64("first", F.pmod(F.xxhash64("id"), "pieces")).alias("grp"), "tokens", "needed"))
+                   .select("id", number.alias("grp"), "tokens", "needed"))
 
     visits = groups.select("id", "grp", "needed", F.explode("tokens").alias("token"))
     matrix = visits.select(F.col("grp").alias("opened"), "token").distinct()
