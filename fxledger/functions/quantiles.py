@@ -1,14 +1,12 @@
 """Exact order statistics without gathering a column into one task.
 
-`exact_quantiles` finds the values at given ranks by bucket refinement:
-each pass counts the candidate values of every target rank in equal-width
-buckets between the smallest and largest candidate (one small grouped
-aggregate, all targets at once), keeps the bucket holding the rank and
-narrows to its actual [min, max].  Buckets are a monotone function of the
-value, so equal values share a bucket and each bucket is a contiguous value
-range.  When a target's range holds few enough values, a last pass ranks
-just those values.  Columns small enough for Spark's exact `percentile`
-aggregate take that single pass instead.
+`exact_quantiles` finds the values at given ranks by bucket refinement.  Each
+pass counts the values of every open range in equal-width buckets (one small
+grouped aggregate), keeps the bucket that holds a wanted rank and narrows to
+its actual smallest and largest value, until a range is a single value.
+Buckets are a monotone function of the value, so equal values share a bucket
+and each bucket is a contiguous range.  Doubles need a handful of passes,
+whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -16,16 +14,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-# Columns with at most this many values per group use Spark's exact
-# `percentile` aggregate, whose final buffer holds the distinct values.
-DIRECT_MAX_VALUES = 2_000_000
-# Refinement stops once a target's candidate range holds at most this many.
-FINAL_MAX_VALUES = 1_000_000
 BUCKETS = 1024
 
 
@@ -48,11 +40,6 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
     if counts is None:
         counts = {r["g"]: r["n"] for r in vals.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
     probs = list(probs)
-    if counts and max(counts.values()) <= DIRECT_MAX_VALUES:
-        agg = vals.groupBy("g").agg(F.percentile(F.col("v"), F.array(*[F.lit(float(p)) for p in probs])).alias("qs"))
-        out = agg.select("g", F.posexplode("qs").alias("i", "quantile"))
-        idx = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "i int, q double")
-        return out.join(F.broadcast(idx), "i").select(F.col("g").alias(group), "q", "quantile")
     ranks = sorted({(g, r) for g, n in counts.items() if n > 0 for p in probs
                     for r in quantile_positions(n, p)[:2]})
     found = order_statistics(vals, ranks)
@@ -74,62 +61,26 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: Sequence[flo
 def order_statistics(vals: DataFrame, ranks: list[tuple]) -> dict:
     """Value at each (group, rank), ranks counted from 1 in ascending order.
     `vals` has columns g and v (double, not NULL)."""
-    spark: SparkSession = vals.sparkSession
-    bounds = {r["g"]: (r["lo"], r["hi"], r["n"]) for r in
-              vals.groupBy("g").agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                                    F.count(F.lit(1)).alias("n")).collect()}
-    # state per target: [lo, hi, below, size]
-    state = {t: [bounds[t[0]][0], bounds[t[0]][1], 0, bounds[t[0]][2]] for t in ranks}
-    result = {}
-    while True:
-        open_t = [t for t in ranks if t not in result]
-        for t in open_t:
-            lo, hi, below, size = state[t]
-            if lo == hi:
-                result[t] = lo
-        open_t = [t for t in ranks if t not in result]
-        wide = [t for t in open_t if state[t][3] > FINAL_MAX_VALUES]
-        if not wide:
-            break
-        targets = _targets_frame(spark, vals, wide, state)
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS))
-        b = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(BUCKETS - 1)).cast("int")
-        hist = (vals.join(F.broadcast(targets), "g")
-                .where(F.col("v").between(F.col("lo"), F.col("hi")))
-                .groupBy("t", b.alias("b"))
-                .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-                .collect())
-        per_t: dict[int, list] = {}
-        for r in hist:
-            per_t.setdefault(r["t"], []).append((r["b"], r["c"], r["bmin"], r["bmax"]))
-        for i, t in enumerate(wide):
-            lo, hi, below, size = state[t]
-            need = t[1] - below
-            acc = 0
-            for bi, c, bmin, bmax in sorted(per_t.get(i, [])):
-                if acc + c >= need:
-                    state[t] = [bmin, bmax, below + acc, c]
+    bounds = {r["g"]: (r["lo"], r["hi"]) for r in
+              vals.groupBy("g").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    # Range that holds each target, and its rank among the values of that range.
+    state = {t: (*bounds[t[0]], t[1]) for t in ranks}
+    schema = T.StructType([T.StructField("g", vals.schema["g"].dataType), T.StructField("lo", T.DoubleType()),
+                           T.StructField("hi", T.DoubleType())])
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS))
+    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(BUCKETS - 1)).cast("int")
+    while wide := {(t[0], lo, hi) for t, (lo, hi, _) in state.items() if lo < hi}:
+        # Ranges of one group never overlap, so a value is counted once at most.
+        ranges = vals.sparkSession.createDataFrame(sorted(wide), schema)
+        found: dict[tuple, list] = {}
+        for r in (vals.join(F.broadcast(ranges), "g").where("v between lo and hi")
+                  .groupBy("g", "lo", "hi", bucket.alias("b"))
+                  .agg(F.count("*").alias("n"), F.min("v").alias("first"), F.max("v").alias("last")).collect()):
+            found.setdefault((r["g"], r["lo"], r["hi"]), []).append((r["b"], r["n"], r["first"], r["last"]))
+        for t, (lo, hi, rank) in state.items():
+            for _, n, first, last in sorted(found.get((t[0], lo, hi), [])):
+                if rank <= n:
+                    state[t] = (first, last, rank)
                     break
-                acc += c
-    open_t = [t for t in ranks if t not in result]
-    if open_t:
-        targets = _targets_frame(spark, vals, open_t, state)
-        w = Window.partitionBy("t").orderBy("v")
-        picked = (vals.join(F.broadcast(targets), "g")
-                  .where(F.col("v").between(F.col("lo"), F.col("hi")))
-                  .withColumn("rn", F.row_number().over(w))
-                  .where(F.col("rn") == F.col("need"))
-                  .select("t", "v").collect())
-        for r in picked:
-            result[open_t[r["t"]]] = r["v"]
-    return result
-
-
-def _targets_frame(spark, vals: DataFrame, targets: list[tuple], state: dict) -> DataFrame:
-    gtype = vals.schema["g"].dataType
-    schema = T.StructType([T.StructField("t", T.IntegerType()), T.StructField("g", gtype),
-                           T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
-                           T.StructField("need", T.LongType())])
-    rows = [(i, t[0], float(state[t][0]), float(state[t][1]), int(t[1] - state[t][2]))
-            for i, t in enumerate(targets)]
-    return spark.createDataFrame(rows, schema)
+                rank -= n
+    return {t: lo for t, (lo, _, _) in state.items()}

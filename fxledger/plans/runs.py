@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators import anomalies, audit, business, checks, profiling, rates
+from fxledger.operators import anomalies, audit, business, checks, periods, profiling, rates
 from fxledger.operators.landing_profile import profile_landed_files as _profile_files
 from fxledger.operators import changes
 from fxledger.plans import jobs
@@ -86,6 +86,15 @@ def series_health(spark: SparkSession, folder: str) -> DataFrame:
     return rates.series_health(t.rate_series, t.daily_rates, BUSINESS_DATE)
 
 
+def period_average_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.period_average_rates(_t(spark, folder).daily_rates)
+
+
+def find_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return periods.series_gaps(t.rate_series, t.daily_rates)
+
+
 # Business layer ------------------------------------------------------------
 
 def prepare_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +168,11 @@ def latest_landed_values(spark: SparkSession, folder: str) -> DataFrame:
     return landing.latest_landed_values(t.obs_landed, t.obs_files, t.rate_series)
 
 
+def series_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return landing.revision_history(t.obs_landed, t.obs_files, t.rate_series)
+
+
 # Constraint checks ---------------------------------------------------------
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:

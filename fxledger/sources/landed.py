@@ -171,6 +171,26 @@ def latest_landed_values(landed: DataFrame, files: DataFrame, series: DataFrame,
     return pick_newest(stamped, with_feed_columns)
 
 
+def revision_history(landed: DataFrame, files: DataFrame, series: DataFrame) -> DataFrame:
+    """Every loadable landed version of each (currency, time_period), in
+    landing order, beside the version before it.
+
+    Lines of a file without a manifest entry come first.  Rules are checked
+    before the shuffle, which then carries only the key, value and status."""
+    day = ["currency", "time_period"]
+    lines = (loadable_lines(landed, series).where("error is null")
+             .select(*LINE_KEY, *day, "obs_value", "obs_status")
+             .join(files.select("file_id", "landed_at"), "file_id", "left")
+             .repartition(*day).dropDuplicates([*day, *LINE_KEY]))
+    landing_order = Window.partitionBy(*day).orderBy("landed_at", *LINE_KEY)
+    versions = (lines.withColumn("version_no", F.row_number().over(landing_order))
+                .withColumn("previous_value", F.lag("obs_value").over(landing_order))
+                .withColumn("previous_status", F.lag("obs_status").over(landing_order)))
+    same = F.col("obs_value").eqNullSafe(F.col("previous_value")) & F.col("obs_status").eqNullSafe(F.col("previous_status"))
+    return versions.select(*day, "version_no", *LINE_KEY, "landed_at", "obs_value", "obs_status", "previous_value",
+                           "previous_status", ((F.col("version_no") > 1) & ~same).alias("is_revised"))
+
+
 def pick_newest(stamped: DataFrame, with_feed_columns: bool = False) -> DataFrame:
     """Winner per (currency, time_period) of loadable lines carrying
     `landed_at` and `error`; works on a stream as a stateful aggregate."""

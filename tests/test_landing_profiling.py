@@ -104,8 +104,6 @@ def test_exact_quantiles_by_refinement(spark, monkeypatch):
     random.seed(7)
     values = [random.choice([1.0, 2.0, 2.0, 3.5]) * random.randint(1, 50) for _ in range(3001)] + [1e9]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    monkeypatch.setattr(quantiles, "DIRECT_MAX_VALUES", 10)
-    monkeypatch.setattr(quantiles, "FINAL_MAX_VALUES", 50)
     monkeypatch.setattr(quantiles, "BUCKETS", 16)
     out = {r["q"]: r["quantile"] for r in quantiles.exact_quantiles(
         df.select(F.lit("x").alias("variable"), F.col("x").alias("value")), "variable", "value",
