@@ -65,22 +65,29 @@ def order_statistics(vals: DataFrame, ranks: list[tuple]) -> dict:
               vals.groupBy("g").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
     # Range that holds each target, and its rank among the values of that range.
     state = {t: (*bounds[t[0]], t[1]) for t in ranks}
-    schema = T.StructType([T.StructField("g", vals.schema["g"].dataType), T.StructField("lo", T.DoubleType()),
-                           T.StructField("hi", T.DoubleType())])
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS))
-    bucket = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(BUCKETS - 1)).cast("int")
-    while wide := {(t[0], lo, hi) for t, (lo, hi, _) in state.items() if lo < hi}:
-        # Ranges of one group never overlap, so a value is counted once at most.
-        ranges = vals.sparkSession.createDataFrame(sorted(wide), schema)
-        found: dict[tuple, list] = {}
-        for r in (vals.join(F.broadcast(ranges), "g").where("v between lo and hi")
-                  .groupBy("g", "lo", "hi", bucket.alias("b"))
+    schema = T.StructType([T.StructField("g", vals.schema["g"].dataType), T.StructField("i", T.IntegerType()),
+                           T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
+    width = F.col("hi") / BUCKETS - F.col("lo") / BUCKETS
+    place = F.coalesce(F.try_divide("v", width) - F.try_divide("lo", width), F.lit(0.0))
+    # The ends have their own buckets, so every pass narrows a range, infinite ones and NaN included.
+    bucket = (F.when(F.col("v") == F.col("lo"), -1).when(F.col("v") == F.col("hi"), BUCKETS)
+              .when(F.isnan(place), 0).otherwise(F.least(F.floor(place), F.lit(BUCKETS - 1))).cast("int"))
+    while wide := [t for t, (lo, hi, _) in state.items() if lo != hi and not math.isnan(lo)]:
+        # Ranges of one group are equal or apart, so a value is counted once at most.
+        ranges = {(t[0], state[t][0]): state[t][1] for t in wide}
+        number = {key: i for i, key in enumerate(ranges)}
+        table = vals.sparkSession.createDataFrame([(g, i, lo, ranges[g, lo]) for (g, lo), i in number.items()], schema)
+        found: dict[int, list] = {}
+        for r in (vals.join(F.broadcast(table), "g").where("v between lo and hi").groupBy("i", bucket.alias("b"))
                   .agg(F.count("*").alias("n"), F.min("v").alias("first"), F.max("v").alias("last")).collect()):
-            found.setdefault((r["g"], r["lo"], r["hi"]), []).append((r["b"], r["n"], r["first"], r["last"]))
-        for t, (lo, hi, rank) in state.items():
-            for _, n, first, last in sorted(found.get((t[0], lo, hi), [])):
+            found.setdefault(r["i"], []).append((r["b"], r["n"], r["first"], r["last"]))
+        for t in wide:
+            rank = state[t][2]
+            for _, n, first, last in sorted(found[number[t[0], state[t][0]]]):
                 if rank <= n:
                     state[t] = (first, last, rank)
                     break
                 rank -= n
+            else:
+                raise ValueError(f"group {t[0]!r} has fewer values than were counted")
     return {t: lo for t, (lo, _, _) in state.items()}

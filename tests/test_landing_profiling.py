@@ -110,3 +110,10 @@ def test_exact_quantiles_by_refinement(spark, monkeypatch):
         [0.0, 0.25, 0.5, 0.75, 1.0]).collect()}
     expect = np.quantile(np.array(values), [0.0, 0.25, 0.5, 0.75, 1.0])
     assert [out[q] for q in (0.0, 0.25, 0.5, 0.75, 1.0)] == pytest.approx(list(expect))
+
+
+def test_exact_quantiles_of_infinite_and_undefined_values(spark):
+    values = [float("-inf"), -1e308, 1.0, 2.0, 1e308, float("inf"), float("nan")]
+    df = spark.createDataFrame([("x", v) for v in values], "variable string, value double")
+    found = quantiles.order_statistics(df.toDF("g", "v"), [("x", rank) for rank in range(1, 8)])
+    assert [str(found["x", rank]) for rank in range(1, 8)] == [str(v) for v in values]
