@@ -242,20 +242,17 @@ def upsert_observations(observations: DataFrame, source: DataFrame, id_start: in
     existing = j.where(F.col("merge_action") != INSERTED).select(*[
         (F.when(upd, F.col(f"s_{c}")).otherwise(F.col(c)).alias(c) if c in ("obs_value", "obs_status")
          else F.col(c)) for c in cols], "merge_action")
-    inserted = j.where(F.col("merge_action") == INSERTED).select(
-        *key, *[f"s_{c}" for c in carried], *link, "merge_action")
+    inserted = _with_new_ids(j.where(F.col("merge_action") == INSERTED).select(
+        *key, *[F.col(f"s_{c}").alias(c) for c in carried], *link, "merge_action"), observations, id_start)
     if feed is not None:
-        wanted = broadcast_if_small(inserted.select(*link, *key))
-        rest = [c for c in cols if c not in key and c not in carried and c != "rate_daily_id"]
-        lines = feed.select(*link, *rest).join(wanted.select(*link), link, "left_semi").dropDuplicates(link)
+        # Joined after the ids, whose numbering reads its rows more than once.
+        wanted = broadcast_if_small(inserted.select(*link))
+        rest = [c for c in cols if c not in inserted.columns]
+        lines = feed.select(*link, *rest).join(wanted, link, "left_semi").dropDuplicates(link)
         inserted = inserted.join(lines, link, "left")
-    inserted = inserted.select(
-        *[F.col(c) if c in key else (F.col(f"s_{c}").alias(c) if c in carried else
-                                     (F.col(c) if feed is not None else F.lit(None).cast(observations.schema[c].dataType).alias(c)))
-          for c in cols if c != "rate_daily_id"],
-        "merge_action")
-    inserted = _with_new_ids(inserted, observations, id_start)
-    return existing.unionByName(inserted.select(*existing.columns))
+    return existing.unionByName(inserted.select(*[
+        F.col(c) if c in inserted.columns else F.lit(None).cast(observations.schema[c].dataType).alias(c)
+        for c in existing.columns]))
 
 
 def revisions(observations: DataFrame, source: DataFrame) -> DataFrame:

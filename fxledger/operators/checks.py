@@ -72,11 +72,12 @@ def check_row_rules(catalog_lines: DataFrame, landed: DataFrame) -> DataFrame:
         [("required", is_blank("KEY") | is_blank("CURRENCY") | is_blank("TITLE") | is_blank("TITLE_COMPL")),
          ("currency_format", ~is_currency_code("CURRENCY"))])
     obs = _broken_rules(
-        distinct_lines(landed), "obs_landed",
+        landed, "obs_landed",
         F.concat(F.col("file_id").cast("string"), F.lit(":"), F.col("line_no").cast("string")),
         [("required", is_blank("KEY") | is_blank("CURRENCY") | is_blank("TIME_PERIOD")),
          ("currency_format", ~is_currency_code("CURRENCY"))])
-    return cat.unionByName(obs)
+    # Copies of a landed line break the same rules, and count once.
+    return cat.unionByName(obs.distinct())
 
 
 def _over_width(df: DataFrame, table: str, row_ref: Column, widths: dict[str, int]) -> DataFrame:
@@ -93,11 +94,12 @@ def _over_width(df: DataFrame, table: str, row_ref: Column, widths: dict[str, in
 def check_text_widths(landed: DataFrame, catalog_lines: DataFrame) -> DataFrame:
     """Text values longer than their column width, per row and column."""
     obs_widths = {c: obs_width(c) for c in OBS_CSV_COLUMNS if obs_width(c) is not None}
-    obs = _over_width(distinct_lines(landed), "obs_landed",
+    obs = _over_width(landed, "obs_landed",
                       F.concat(F.col("file_id").cast("string"), F.lit(":"), F.col("line_no").cast("string")),
                       obs_widths)
     cat = _over_width(catalog_lines, "catalog_lines", F.col("line_id").cast("string"), CATALOG_WIDTHS)
-    return obs.unionByName(cat)
+    # Copies of a landed line hold the same long values, and count once.
+    return obs.distinct().unionByName(cat)
 
 
 def expected_inverse(rate: Column) -> Column:

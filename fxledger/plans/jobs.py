@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.functions.exprs import as_date
+from fxledger.functions.ids import assign_ids, next_id
 from fxledger.operators import audit, business, changes, rates
 from fxledger.plans.store import TableStore, new_store_root
 from fxledger.sources import landed as landing
@@ -32,19 +33,29 @@ CURRENCIES = "currency_master"
 HISTORY = "currency_history"
 CODES = "currency_codes"
 CATALOG = "series_catalog"
+CATALOG_REJECTS = "rejected_catalog_lines"
+FILE_CHECKS = "landed_file_checks"
 QUARANTINE = "quarantined_lines"
+# Shares that the currencies of a year are split into.
+CURRENCY_BUCKETS = 4
+
+
+def _year_part(currency: str, day: str):
+    bucket = F.pmod(F.xxhash64(currency), F.lit(CURRENCY_BUCKETS))
+    return F.concat_ws("|", F.year(day).cast("string"), bucket.cast("string"))
 
 
 def store_part():
-    """Store partitions: one currency and year.  Upserts match rows on
-    (currency, day), so a batch names exactly the partitions it can touch;
-    a series reload finds its partitions with a pruned scan of series_key."""
-    return F.concat_ws("|", F.col("currency"), F.year("time_period").cast("string"))
+    """Store partitions: one year of a share of the currencies.  Upserts
+    match rows on (currency, day), so a batch names exactly the partitions it
+    can touch; a series reload finds its partitions with a pruned scan of
+    series_key."""
+    return _year_part("currency", "time_period")
 
 
 def history_part():
-    """History partitions: one currency and year."""
-    return F.concat_ws("|", F.col("currency_id").cast("string"), F.year("valid_from").cast("string"))
+    """History partitions: one year of a share of the currencies."""
+    return _year_part("currency_id", "valid_from")
 
 
 def snapshot_part():
@@ -85,8 +96,9 @@ class IngestReport:
 
 def load_reference_lists(store: TableStore, catalog_lines: DataFrame, codelist_docs: DataFrame,
                          now: dt.datetime, user: str, run_id: str, report: IngestReport) -> None:
-    """Load the code list and the catalogue when their tables are empty;
-    seed tracked series once a catalogue exists."""
+    """Load the code list and the catalogue when their tables are empty, and
+    seed tracked series.  A catalogue with rejected lines is not loaded; the
+    lines are stored with the rule that each breaks."""
     if _is_empty(store, CODES) and not store.done(CODES, run_id, "load"):
         store.overwrite(CODES, reference.load_currency_codes(codelist_docs), run_id=run_id, step="load")
     if _is_empty(store, CATALOG) and not store.done(CATALOG, run_id, "load"):
@@ -94,10 +106,11 @@ def load_reference_lists(store: TableStore, catalog_lines: DataFrame, codelist_d
         if load.ok():
             store.overwrite(CATALOG, load.accepted.drop("dup_currency"), run_id=run_id, step="load")
         else:
-            report.catalog_rejected = load.rejected.count()
+            store.overwrite(CATALOG_REJECTS, load.rejected, run_id=run_id, step="load")
+            report.catalog_rejected = store.read(CATALOG_REJECTS).count()
             log.warning("series catalogue not loaded: %d rejected line rules or repeated currencies",
                         report.catalog_rejected)
-    if not _is_empty(store, CATALOG) and not store.done(SERIES, run_id, "seed"):
+    if not store.done(SERIES, run_id, "seed"):
         seeded = changes.seed_tracked_series(store.read(SERIES), now, user)
         store.overwrite(SERIES, seeded, run_id=run_id, step="seed")
 
@@ -131,6 +144,21 @@ def ingest_daily(store: TableStore, landed: DataFrame, files: DataFrame, catalog
     return report
 
 
+def validate_files(store: TableStore, landed: DataFrame, files: DataFrame, series: DataFrame,
+                   run_id: str) -> DataFrame:
+    """Check every landed file and store the verdicts, then the lines of
+    failed files with the rule each breaks.  Returns the verdicts."""
+    if not store.done(FILE_CHECKS, run_id, "validate"):
+        store.overwrite(FILE_CHECKS, landing.validate_landed_files(files, landed, series), run_id=run_id,
+                        step="validate")
+    verdicts = store.read(FILE_CHECKS)
+    if not store.done(QUARANTINE, run_id, "validate"):
+        suspects = landed.join(verdicts.where(~F.col("is_valid")), "file_id", "left_semi")
+        lines = landing.parse_landed_observations(suspects, series)
+        store.overwrite(QUARANTINE, landing.quarantined_lines(lines, verdicts), run_id=run_id, step="validate")
+    return verdicts
+
+
 def _digest(chosen: list[tuple]) -> str:
     return hashlib.sha256(repr(sorted(chosen)).encode()).hexdigest()[:16]
 
@@ -199,15 +227,16 @@ def save_snapshot(store: TableStore, asof_date: dt.date, run_id: str | None = No
     return store.read(SNAPSHOTS).where(F.col("asof_date") == as_date(asof_date))
 
 
-def monthly_snapshot(store: TableStore, today: dt.date, run_id: str | None = None) -> bool:
-    """Save today's snapshot when one is due; True when saved."""
+def monthly_snapshot(store: TableStore, today: dt.date, run_id: str | None = None) -> DataFrame:
+    """Save today's snapshot when one is due.  Returns the rows that this
+    run inserted: none when no snapshot was due."""
     run_id = run_id or f"snapshot-{today.isoformat()}"
+    snapshots = store.read(SNAPSHOTS)
     if store.done(SNAPSHOTS, run_id, "snapshot"):
-        return True
-    if rates.tariff_snapshot_due(store.read(SNAPSHOTS), today).first()["is_due"] != 1:
-        return False
-    save_snapshot(store, today, run_id)
-    return True
+        return snapshots.where(F.col("asof_date") == as_date(today))
+    if rates.tariff_snapshot_due(snapshots, today).first()["is_due"] != 1:
+        return snapshots.where(F.lit(False))
+    return save_snapshot(store, today, run_id)
 
 
 def backfill_snapshots(store: TableStore, today: dt.date, run_id: str | None = None) -> DataFrame:
@@ -216,7 +245,6 @@ def backfill_snapshots(store: TableStore, today: dt.date, run_id: str | None = N
     snaps = store.read(SNAPSHOTS)
     rows = rates.backfill_tariff_snapshots(store.read(STORE), snaps, today)
     if not store.done(SNAPSHOTS, run_id, "backfill"):
-        from fxledger.functions.ids import assign_ids, next_id
         new = assign_ids(rows, "rate_tariff_monthly_id", next_id(snaps, "rate_tariff_monthly_id"),
                          ["asof_date", "currency", "series_key"], [F.col("asof_date")])
         new = new.select("rate_tariff_monthly_id", "currency", "asof_date", "series_key",
@@ -226,17 +254,20 @@ def backfill_snapshots(store: TableStore, today: dt.date, run_id: str | None = N
 
 
 def upsert_store(store: TableStore, landed: DataFrame, files: DataFrame, run_id: str) -> DataFrame:
-    """Merge the newest landed values of active series into the store,
-    rewriting only the partitions that gain or change rows.  Returns the
-    whole store after the merge with merge_action."""
+    """Merge the newest landed values of active series into the store.  Only
+    partitions that a landed value falls in are joined, and only those that
+    gain or change rows are rewritten.  Returns the whole store after the
+    merge with merge_action."""
     series = store.read(SERIES)
     source = landing.latest_landed_values(landed, files, series)
     active = rates.active_series(series).select("series_key")
     # The newest versions feed both the new-row check and the merge.
     source = source.join(active, "series_key", "left_semi").persist()
-    feed = landing.loadable_lines(landed, series).where(F.col("error").isNull())
     current = store.read(STORE)
-    merged = changes.upsert_observations(current, source, feed=feed).persist()
+    touched = [r["p"] for r in source.select(store_part().alias("p")).distinct().collect()]
+    merged = changes.upsert_observations(store.read_parts(STORE, store_part, touched), source,
+                                         next_id(current, "rate_daily_id"), landing.typed_lines(landed)).persist()
+    untouched = current.where(~store_part().isin(*touched)).withColumn("merge_action", F.lit(changes.UNTOUCHED))
     if not store.done(STORE, run_id, "upsert"):
         changed_parts = [r["p"] for r in merged.where(F.col("merge_action").isin("inserted", "updated"))
                          .select(store_part().alias("p")).distinct().collect()]
@@ -246,7 +277,7 @@ def upsert_store(store: TableStore, landed: DataFrame, files: DataFrame, run_id:
     # Versions are never rewritten, so `merged` can still be recomputed
     # from its inputs once the cached source is released.
     source.unpersist()
-    return merged
+    return merged.unionByName(untouched)
 
 
 # Business sync --------------------------------------------------------------
@@ -293,6 +324,17 @@ def _anomaly_count(store: TableStore, start: dt.date, today: dt.date, obs_cutoff
     return int(audit.audit_anomaly_count(a).first()["anomaly_count"])
 
 
+def refresh_master(store: TableStore, now: dt.datetime, user: str, run_id: str, step: str = "refresh") -> SyncReport:
+    """Set the master's rates from the history.  The report holds the number
+    of changed rows, the user and the time."""
+    refreshed = changes.refresh_currency_master(store.read(CURRENCIES), store.read(HISTORY), now, user).persist()
+    report = SyncReport(refreshed=True, refreshed_rows=refreshed.where(F.col("changed")).count(), user=user, time=now)
+    store.overwrite(CURRENCIES, refreshed.drop("changed"), run_id=run_id, step=step)
+    refreshed.unpersist()
+    log.info("currency master refreshed: %d rows by %s at %s", report.refreshed_rows, user, now)
+    return report
+
+
 def sync_currencies(store: TableStore, today: dt.date, now: dt.datetime, user: str,
                     run_id: str | None = None, stop_after: str | None = None,
                     obs_cutoff: dt.date | None = None) -> SyncReport:
@@ -336,12 +378,8 @@ def sync_currencies(store: TableStore, today: dt.date, now: dt.datetime, user: s
     refresh_step = f"refresh-h{store.version(HISTORY)}"
     already = store.done(CURRENCIES, run_id, "refresh") or store.last_step(CURRENCIES) == refresh_step
     if not already:
-        refreshed = changes.refresh_currency_master(store.read(CURRENCIES), store.read(HISTORY), now, user).persist()
-        report.refreshed_rows = refreshed.where(F.col("changed")).count()
-        store.overwrite(CURRENCIES, refreshed.drop("changed"), run_id=run_id, step=refresh_step)
-        refreshed.unpersist()
+        report.refreshed_rows = refresh_master(store, now, user, run_id, refresh_step).refreshed_rows
     report.refreshed = True
-    log.info("currency master refreshed: %d rows by %s at %s", report.refreshed_rows, user, now)
     return report
 
 

@@ -160,7 +160,8 @@ def parse_landed_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return landing.validate_landed_files(t.obs_files, t.obs_landed, t.rate_series)
+    store = jobs.open_store(spark, folder, [], "validate")
+    return jobs.validate_files(store, t.obs_landed, t.obs_files, t.rate_series, "validate")
 
 
 def latest_landed_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,9 +318,7 @@ def merge_rate_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_currency_master(spark: SparkSession, folder: str) -> DataFrame:
     store = jobs.open_store(spark, folder, [jobs.CURRENCIES, jobs.HISTORY], "refresh")
-    refreshed = changes.refresh_currency_master(store.read(jobs.CURRENCIES), store.read(jobs.HISTORY),
-                                                RUN_TIME, RUN_USER)
-    store.overwrite(jobs.CURRENCIES, refreshed.drop("changed"), run_id="refresh", step="refresh")
+    jobs.refresh_master(store, RUN_TIME, RUN_USER, "refresh")
     return store.read(jobs.CURRENCIES).select(*MASTER_COLUMNS)
 
 

@@ -33,7 +33,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),       # 'full' replaces every partition
     T.StructField("part", T.StringType()),       # partition key text, NULL for a whole table
     T.StructField("path", T.StringType()),       # NULL when the partition is dropped
-    T.StructField("schema", T.StringType()),
+    T.StructField("schema", T.StringType()),     # on one entry of each version
     T.StructField("run_id", T.StringType()),
     T.StructField("step", T.StringType()),
     T.StructField("committed_at", T.StringType()),
@@ -85,7 +85,8 @@ class TableStore:
     def _commit(self, table: str, version: int, kind: str, parts: Iterable[tuple[str | None, str | None]],
                 schema: T.StructType, run_id: str | None, step: str | None, note: str | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(version, kind, part, path, schema.json(), run_id, step, now, note) for part, path in parts]
+        rows = [(version, kind, part, path, None if i else schema.json(), run_id, step, now, note)
+                for i, (part, path) in enumerate(parts)]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self._log_dir(table)}/v={version:09d}-{uuid.uuid4().hex[:12]}"))
         self._logs.pop(table, None)
@@ -102,7 +103,7 @@ class TableStore:
             if e["version"] < last_full:
                 continue
             parts[e["part"]] = e["path"]
-        schema = T.StructType.fromJson(json.loads(entries[-1]["schema"]))
+        schema = T.StructType.fromJson(json.loads(next(e["schema"] for e in reversed(entries) if e["schema"])))
         return {k: v for k, v in parts.items() if v is not None}, schema
 
     def version(self, table: str) -> int:
@@ -137,13 +138,14 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*sorted(parts.values()))
 
-    def read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
-        """Rows of the named partitions only (their files alone are read)."""
+    def read_parts(self, table: str, part: PartFn, parts: Iterable[str]) -> DataFrame:
+        """Rows of the named partitions only (their files alone are read,
+        once the table is partitioned by `part`)."""
         current, schema = self.current(table)
         if schema is None:
             raise KeyError(f"table {table} has no committed version in {self.root}")
         if None in current:
-            raise ValueError(f"table {table} is not partitioned yet")
+            return self.read(table).where(part().isin(*parts))
         paths = sorted({current[p] for p in parts if p in current})
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -196,8 +198,7 @@ class TableStore:
             self.overwrite(table, df, part, run_id, step)
             return
         parts = [r["p"] for r in df.select(part().alias("p")).distinct().collect()]
-        current, _ = self.current(table)
-        old = self.read(table).where(part().isin(*parts)) if None in current else self.read_parts(table, parts)
+        old = self.read_parts(table, part, parts)
         combined = old.unionByName(df.select(*old.columns))
         if key:
             dup = combined.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
@@ -205,19 +206,16 @@ class TableStore:
                 raise ValueError(f"append to {table} repeats key {dict(zip(key, dup[0][:len(key)]))}")
         self.overwrite_parts(table, combined, part, parts, run_id, step)
 
-    def parts_where(self, table: str, predicate: Callable[[str], bool]) -> list[str]:
-        current, _ = self.current(table)
-        return [p for p in current if p is not None and predicate(p)]
-
     def _write_parts(self, table: str, version: int, df: DataFrame, part: PartFn | None) -> dict:
         # A stopped attempt may have left files of this version, so each has its own folder.
         base = f"{self.root}/{table}/data/v={version:09d}-{uuid.uuid4().hex[:12]}"
         if part is None:
             df.write.mode("errorifexists").parquet(base)
             return {None: base}
-        pid = F.xxhash64(part()).alias("_pid")
-        keys = df.select(part().alias("p"), pid).distinct().collect()
-        if not keys:
-            return {}
-        df.withColumn("_pid", F.xxhash64(part())).write.mode("errorifexists").partitionBy("_pid").parquet(base)
+        # Rebalancing gives a partition one file, and several once it is large.
+        (df.withColumn("_pid", F.xxhash64(part())).hint("rebalance", "_pid")
+         .write.mode("errorifexists").partitionBy("_pid").parquet(base))
+        # Read from the files, so that `df` is computed once.
+        written = self.spark.read.schema(T.StructType([*df.schema, T.StructField("_pid", T.LongType())])).parquet(base)
+        keys = written.select(part().alias("p"), "_pid").distinct().collect()
         return {r["p"]: f"{base}/_pid={r['_pid']}" for r in keys}

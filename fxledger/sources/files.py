@@ -44,14 +44,13 @@ def read_observations(spark: SparkSession, paths, series: DataFrame, retain_null
     reaches the store.  Empty values are NULL, or 0 and '' with
     `retain_nulls=False`."""
     lines = read_feed_csv(spark, paths).withColumn("line_no", F.lit(None).cast("int"))
-    checked = landed.with_line_rules(lines, series)
+    checked = landed.with_duplicate_rule(landed.with_line_rules(lines, series), ["file_id", "CURRENCY", "TIME_PERIOD"])
     bad = checked.where(F.col("error").isNotNull()).select("file_name", "error").limit(1).collect()
     if bad:
         raise ValueError(f"file {bad[0]['file_name']} breaks feed rule '{bad[0]['error']}'")
     out = checked.select("file_name", *landed.typed_columns(True))
     if not retain_nulls:
-        out = out.withColumn("obs_value", F.coalesce("obs_value", F.lit(0).cast("decimal(18,6)")))
-        out = out.withColumn("obs_status", F.coalesce("obs_status", F.lit("")))
+        out = out.fillna(0).fillna("")
     return out
 
 

@@ -40,14 +40,6 @@ def distinct_lines(landed: DataFrame) -> DataFrame:
     return _first_copy(landed, LINE_KEY)
 
 
-def distinct_lines_by_key(landed: DataFrame) -> DataFrame:
-    """`distinct_lines`, clustered by (file_id, CURRENCY, TIME_PERIOD) so
-    that the duplicate-key rule's window reuses the same shuffle (copies of
-    a line share those columns)."""
-    return _first_copy(landed.repartition("file_id", "CURRENCY", "TIME_PERIOD"),
-                       ["file_id", "CURRENCY", "TIME_PERIOD", "line_no"])
-
-
 def width_broken(columns=OBS_CSV_COLUMNS) -> Column:
     cond = F.lit(False)
     for c in columns:
@@ -64,11 +56,8 @@ def number_broken() -> Column:
     return bad_value | bad_int("DECIMALS") | bad_int("UNIT_MULT")
 
 
-def with_line_rules(lines: DataFrame, series: DataFrame, duplicates: bool = True) -> DataFrame:
-    """Add `error`: the first feed rule each line breaks, NULL when clean.
-
-    `lines` must already hold one row per (file_id, line_no) when
-    `duplicates` is set, since the duplicate rule counts other lines."""
+def with_line_rules(lines: DataFrame, series: DataFrame) -> DataFrame:
+    """Add `error`: the first rule each line breaks by itself, NULL when none."""
     tracked = series.select(F.col("currency").alias("_tracked")).distinct()
     flagged = lines.join(tracked, lines["CURRENCY"] == tracked["_tracked"], "left")
     rules = [
@@ -77,15 +66,19 @@ def with_line_rules(lines: DataFrame, series: DataFrame, duplicates: bool = True
         ("date", parse_iso_date("TIME_PERIOD").isNull()),
         ("number", number_broken()),
     ]
-    if duplicates:
-        per_key = Window.partitionBy("file_id", "CURRENCY", "TIME_PERIOD")
-        rules.append(("duplicate", F.count(F.lit(1)).over(per_key) > 1))
     error = None
     for name, cond in rules:
         error = F.when(cond, F.lit(name)) if error is None else error.when(cond, F.lit(name))
     return flagged.withColumn("error", error.otherwise(F.lit(None).cast("string"))).drop("_tracked")
 
 
+def with_duplicate_rule(lines: DataFrame, day: list[str]) -> DataFrame:
+    """Set `error` of lines that break no other rule but share the columns
+    `day` with another line.  `lines` holds each landed line once."""
+    shared = F.count(F.lit(1)).over(Window.partitionBy(*day)) > 1
+    return lines.withColumn("error", F.coalesce("error", F.when(shared, F.lit("duplicate"))))
+
+
 def typed_columns(keep_feed_columns: bool = True) -> list[Column]:
     """Store-typed projection of a landed line."""
     cols = [
@@ -111,17 +104,26 @@ def parse_landed_observations(landed: DataFrame, series: DataFrame,
     """One typed row per distinct landed line with its first broken rule.
 
     Text is kept as landed (no trimming, no case change); a malformed date
-    or number becomes NULL and the line carries the rule it breaks."""
-    lines = with_line_rules(distinct_lines_by_key(landed), series)
-    return lines.select(*LINE_KEY, *typed_columns(keep_feed_columns), "error")
+    or number becomes NULL and the line carries the rule it breaks.  Lines
+    are checked and typed before the shuffle that finds copies and repeated
+    days, so it carries no column that the result lacks but a hash of the
+    date's text, which spreads lines without a real date."""
+    day = ["file_id", "currency", "time_period", "_day"]
+    lines = with_line_rules(landed, series).select(
+        *LINE_KEY, *typed_columns(keep_feed_columns), F.xxhash64("TIME_PERIOD").alias("_day"), "error")
+    return with_duplicate_rule(_first_copy(lines.repartition(*day), [*day, "line_no"]), day).drop("_day")
+
+
+def typed_lines(landed: DataFrame) -> DataFrame:
+    """Landed lines with the store's types, unchecked."""
+    return landed.select(*LINE_KEY, *typed_columns())
 
 
 def validate_landed_files(files: DataFrame, landed: DataFrame, series: DataFrame) -> DataFrame:
     """One row per landed file: line count, bad-line count, the rule of the
     lowest bad line and whether the file may be loaded.  Header-only files
     have no lines and are valid."""
-    lines = with_line_rules(distinct_lines_by_key(landed), series).select(*LINE_KEY, "error")
-    return file_verdicts(files, lines)
+    return file_verdicts(files, parse_landed_observations(landed, series, keep_feed_columns=False))
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -152,7 +154,7 @@ def loadable_lines(landed: DataFrame, series: DataFrame) -> DataFrame:
     even when it repeats a key in its file, so the duplicate rule is not
     computed and copies of a line need no removal: the newest-version pick
     is the same over copies."""
-    lines = with_line_rules(landed, series, duplicates=False)
+    lines = with_line_rules(landed, series)
     return lines.select(*LINE_KEY, *typed_columns(True), "error")
 
 

@@ -115,8 +115,8 @@ def stream_tariffs(store: TableStore, rows: DataFrame, checkpoint: str) -> None:
         if not store.exists(RESULT):
             store.overwrite(RESULT, batch, part, run_id=checkpoint, step=step)
         elif parts:
-            old = store.read_parts(RESULT, parts).join(batch.select("currency", "series_key"),
-                                                       ["currency", "series_key"], "left_anti")
+            old = store.read_parts(RESULT, part, parts).join(
+                batch.select("currency", "series_key"), ["currency", "series_key"], "left_anti")
             store.overwrite_parts(RESULT, old.unionByName(batch), part, parts, run_id=checkpoint, step=step)
         batch.unpersist()
 
