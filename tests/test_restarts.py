@@ -88,3 +88,20 @@ def test_line_landed_twice_is_inserted_once(spark, sf0001):
     source = line.select("currency", "time_period", "series_key", "obs_value", "obs_status", "file_id", "line_no")
     merged = changes.upsert_observations(store, source, feed=line.unionByName(line))
     assert merged.where("currency = 'ZZZ'").count() == 1
+
+
+def test_partitions_have_one_file_each(spark, sf0001):
+    rates_table = Tables(spark, sf0001).daily_rates
+    store = TableStore(spark, new_store_root(spark, "t-files"))
+    store.overwrite("t", rates_table.repartition(16), jobs.store_part)
+    parts, _ = store.current("t")
+    stored = store.read("t")
+    assert len(stored.inputFiles()) == len(parts)
+    assert stored.count() == rates_table.count()
+
+
+def test_snapshot_job_returns_what_it_inserted(spark, sf0001):
+    store = jobs.open_store(spark, sf0001, [jobs.STORE, jobs.SNAPSHOTS], "t-monthly")
+    assert jobs.monthly_snapshot(store, dt.date(2026, 12, 30)).count() == 0
+    inserted = jobs.monthly_snapshot(store, dt.date(2027, 1, 31))
+    assert {r["asof_date"] for r in inserted.collect()} == {dt.date(2027, 1, 31)}
