@@ -2,8 +2,9 @@
 
 Each text starts a work list.  Every layer taken from it is scanned, then
 unwrapped: percent escapes, backslash escapes, base64 and compressed data each
-give a new layer, which joins the list unless the same layer was seen before.
-The list ends when nothing new comes up.  Every character of a layer keeps the
+give a new layer, which joins the list unless the same text was seen from the
+same place; copies elsewhere in the text are layers of their own.  The list ends
+when nothing new comes up.  Every character of a layer keeps the
 span of the original text that it came from, so a credential found three
 layers deep is reported, and can be blanked, in the text as given.
 """
@@ -135,11 +136,12 @@ def _joined(spans) -> str:
 def find_spans(text: str) -> tuple[list, set]:
     """Spans found openly, and all spans including those from decoded layers."""
     base = list(scan(text))
-    spans, seen, work = set(base), {text}, [Layer(text, None, None)]
+    spans, seen, work = set(base), set(), [Layer(text, None, None)]
     while work:
         for new in _inside(work.pop()):
-            if new.text not in seen:
-                seen.add(new.text)
+            key = new.text, *new.span(0, len(new.text))
+            if key not in seen:
+                seen.add(key)
                 work.append(new)
                 spans.update((kind, *new.span(a, b)) for kind, a, b in scan(new.text))
     return base, spans

@@ -136,6 +136,15 @@ def test_secrets_in_layers(spark):
     assert found[6]["blanked"] == "é [secret] z"
 
 
+def test_secrets_encoded_twice():
+    # Credentials made up for the test.
+    once = base64.b64encode(b"password=hunter2secret").decode()
+    twice = base64.b64encode(f"see {once}".encode()).decode()
+    for code in (once, twice):
+        text = f"a {code} b\nc {code} d"
+        assert secrets.blank(text, secrets.find_spans(text)[1]) == "a [secret] b\nc [secret] d"
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(6, 16))
