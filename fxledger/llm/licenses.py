@@ -1,8 +1,11 @@
 """Licences of the files of a source tree.
 
-Lines that speak of a licence are compared with known notices by the cosine of
-their TF-IDF vectors.  A file without a notice of its own takes the licence of
-the nearest directory above it that holds a licence file.
+A text that is a licence is known by its likeness to the full licence texts in
+`license_texts`: the cosine of their TF-IDF vectors, with document frequencies
+of all words of the tree.  Any other text is searched for notices, which name a
+licence and its version or quote a sentence that only one licence has.  A file
+without either takes the licence of the nearest directory above it that holds a
+licence file.
 """
 
 from __future__ import annotations
@@ -11,92 +14,150 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Standard notices by SPDX identifier, as their publishers word them.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "you may not use this file except in compliance with the License"],
-    "MIT": ["Released under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "it under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "LGPL-3.0": ["under the terms of the GNU Lesser General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-                     "Licensed under CC BY-NC 4.0"],
-}
-MIN_SIMILARITY = 0.6
-CUE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|compliance with the"
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)([^/]*)$"
+MIN_SIMILARITY = 0.9
+# Words in fewer than one of so many files weigh the same, so the weights sent to the executors stay few.
+RAREST = 1000
+CUE = r"(?i)licen[cs]e|permission|redistribution and use|provided .as.is|\b(l?gpl|agpl|mpl|epl|cc0)|\bcc[ -]by|creative ?commons|attribution"
+LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)([^/]*)$"
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
+# Names as they stand in lower-case words without punctuation: (pattern, SPDX identifier, version if none is given).
+# "{}" takes the version.  The GNU licences let the reader choose any version when none is named.
+NAMES = [
+    (r"apache(?: software| public)?(?= licen[cs]e| (?:version |v ?)?\d)", "Apache-{}", "2.0"),
+    (r"(?:gnu )?affero general public|(?:gnu )?agpl", "AGPL-{}", "3.0"),
+    (r"(?:gnu )?(?:lesser|library) (?:gnu )?general public|(?:gnu )?lgpl", "LGPL-{}", "2.0-or-later"),
+    (r"gnu general public|(?:gnu )?gpl", "GPL-{}", "1.0-or-later"),
+    (r"gnu free documentation|(?:gnu )?gfdl", "GFDL-{}", "1.1-or-later"),
+    (r"mozilla public|mpl", "MPL-{}", "2.0"),
+    (r"eclipse public|epl", "EPL-{}", "2.0"),
+    (r"boost software", "BSL-{}", "1.0"),
+    (r"cc0|cc zero|creative commons zero", "CC0-{}", "1.0"),
+    (r"(?:simplified|2 clause|two clause|free) ?bsd|bsd (?:2|two) clause", "BSD-2-Clause", ""),
+    (r"(?:(?:new|modified|revised|3 clause|three clause) )?bsd(?: (?:3|three) clause| style)?", "BSD-3-Clause", ""),
+    (r"(?:mit|expat)(?= licen[cs]e)|(?<=license )mit|(?<=licensed )mit|(?<=identifier )mit|(?<=under )mit|(?<=under the )mit", "MIT", ""),
+    (r"isc(?= licen[cs]e)|(?<=license )isc|(?<=identifier )isc", "ISC", ""),
+    (r"zlib(?= licen[cs]e)|(?<=license )zlib|(?<=identifier )zlib", "Zlib", ""),
+    (r"unlicense", "Unlicense", ""),
+]
+SHARED = r"(?: (?:noncommercial|non commercial|nc|sharealike|share alike|sa|noderivatives|noderivs|no derivatives|nd)\b)*"
+COMMONS = (rf"(?:creative commons|cc|creativecommons org licenses) (?:attribution|by)\b(?P<terms>{SHARED})"
+           rf"|attribution(?P<title>{SHARED})(?= \d\.\d international)")
+VERSION = (r"(?: licen[cs]es?)?(?: as published by the free software foundation)?(?: either)?"
+           r"(?: ?(?:version|ver|v)(?= ?\d))? ?(?P<version>\d(?:\.\d+)?)?\b")
+# A licence is granted where its name follows one of these closely, or opens the text.
+GRANT = r"(?:^|\b(?:under|subject to|governed by|terms of|covered by|licen[cs]e[ds]?|identifier) )(?:[a-z0-9.]+ ){0,6}?"
+NOTICE = re.compile(rf"{GRANT}\b(?:(?P<commons>{COMMONS})|" + "|".join(
+    f"(?P<n{i}>{name})" for i, (name, _, _) in enumerate(NAMES)) + f"){VERSION}")
+SENTENCES = {
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "MIT",
+    "redistribution and use in source and binary forms": "BSD-3-Clause",
+    "may not use this file except in compliance with the license": "Apache-2.0",
+    "permission to use copy modify and or distribute this software for any purpose": "ISC",
+}
+
+
+def terms(text: str) -> list[str]:
+    return TERM.findall(text.lower())
+
 
-def terms(text: str) -> Counter:
-    return Counter(TERM.findall(text.lower()))
+def named_license(words: list[str]) -> str | None:
+    """SPDX identifier of the first licence that a text grants by name or by a sentence of its own."""
+    text = " ".join(words)
+    found = [(text.find(sentence), name) for sentence, name in SENTENCES.items() if sentence in text]
+    if m := NOTICE.search(text):
+        found.append((m.start(), _identifier(m)))
+    return _clauses(min(found, default=(0, None))[1], text)
 
 
-VOCABULARY = sorted({t for notices in NOTICES.values() for n in notices for t in terms(n)})
+def _clauses(name: str | None, text: str) -> str | None:
+    """Tell the BSD licences, alike but for one clause, apart where a text holds their clauses."""
+    if name in ("BSD-2-Clause", "BSD-3-Clause") and "binary form must reproduce" in text:
+        return "BSD-3-Clause" if "neither the name" in text or "names of its contributors" in text else "BSD-2-Clause"
+    return name
 
 
-def _vector(counts: Counter, weights: dict[str, float], other: float) -> dict[str, float]:
-    scaled = {t: n * weights.get(t, other) for t, n in counts.items()}
+def _identifier(m: re.Match) -> str:
+    version = m["version"] and (m["version"] if "." in m["version"] else m["version"] + ".0")
+    if m["commons"]:
+        said = (m["terms"] or m["title"] or "").replace(" ", "")
+        parts = [short for short, long in (("NC", "noncommercial|nc"), ("ND", "no?deriv|nd"), ("SA", "sharealike|sa"))
+                 if re.search(long, said)]
+        return "-".join(["CC-BY", *parts, version or "4.0"])
+    _, name, usual = next(entry for i, entry in enumerate(NAMES) if m[f"n{i}"])
+    return name.format(version or usual)
+
+
+def _vector(words: list[str], weights: dict[str, float], rare: float) -> dict[str, float]:
+    scaled = {t: n * weights.get(t, rare) for t, n in Counter(words).items()}
     length = math.sqrt(sum(v * v for v in scaled.values())) or 1.0
     return {t: v / length for t, v in scaled.items()}
 
 
-def _match_batches(weights: dict[str, float], other: float):
-    templates = [(name, _vector(terms(n), weights, other)) for name, notices in NOTICES.items() for n in notices]
+def _match_batches(weights: dict[str, float], rare: float):
+    full = [(p.stem, _vector(terms(p.read_text("utf-8")), weights, rare))
+            for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
 
-    def best(line: str) -> tuple[float, str]:
-        own = _vector(terms(line), weights, other)
-        return max((sum(v * own.get(t, 0.0) for t, v in vector.items()), name) for name, vector in templates)
+    def match(text: str | None) -> tuple[str | None, float, bool]:
+        """Licence, similarity, and whether the text is the licence itself."""
+        if not text:
+            return None, 0.0, False
+        words = terms(text)
+        own = _vector(words, weights, rare)
+        similarity, name = max((sum(v * vector.get(t, 0.0) for t, v in own.items()), name) for name, vector in full)
+        if similarity >= MIN_SIMILARITY:
+            return _clauses(name, " ".join(words)), similarity, True
+        named = named_license(words)
+        return named, 1.0 if named else similarity, False
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [max((best(line) for line in lines or ()), default=(0.0, None)) for lines in batch.column(1).to_pylist()]
+            found = [match(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n if s >= MIN_SIMILARITY else None for s, n in found], pa.string()),
-                 pa.array([s for s, _ in found], pa.float64())], names=["path", "license", "similarity"])
+                [batch.column(0), *(pa.array([f[i] for f in found], kind) for i, kind in enumerate(
+                    (pa.string(), pa.float64(), pa.bool_())))], names=["path", "license", "similarity", "whole"])
     return run
 
 
+def _word_weights(texts: DataFrame) -> tuple[dict[str, float], float]:
+    """Inverse document frequency of the words of all texts, and the weight of the rare ones."""
+    total = texts.count()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM.pattern), F.lit(0)))
+    often = (texts.select(F.explode(words).alias("term")).groupBy("term").count()
+             .where(F.col("count") > total / RAREST).collect())
+    return ({r["term"]: 1 + math.log((1 + total) / (1 + r["count"])) for r in often},
+            1 + math.log((1 + total) / (1 + total / RAREST)))
+
+
 def _directory(path: Column) -> Column:
     """Directory of a path, "" for the top one."""
     return F.regexp_replace(path, "/?[^/]*$", "")
 
 
 def find_licenses(files: DataFrame, path_column: str = "path", text_column: str = "text") -> DataFrame:
-    """Licence of every file, from its own notice or the nearest licence file above.
+    """Licence of every file, from its own text or the nearest licence file above.
 
     Returns one row per row of `files`: path, license (SPDX identifier, NULL
-    for none), similarity of the file's own best notice, and inherited_from
-    (the licence file's path, NULL for own notices).  All lines of a text
-    count.  Of several licence files in a directory the most similar one
-    decides, then the first by path.  A NULL or empty text has no notice.
-    Other columns are ignored; paths are not NULL.
+    for none), similarity (cosine with the nearest full licence text, 1 for a
+    licence granted by a notice), and inherited_from (the licence file's path,
+    NULL for own licences).  Of several licence files in a directory full texts
+    come before notices, then the most similar one decides, then the first by
+    path.  A NULL or empty text has no licence.  Other columns are ignored;
+    paths are not NULL.
     """
-    lines = files.select(F.col(path_column).alias("path"), F.filter(
-        F.split(F.coalesce(F.col(text_column), F.lit("")), "\n"), lambda x: x.rlike(CUE)).alias("lines"))
-    # How many of all such lines hold each word of the notices: one row per word of a fixed list.
-    said = lines.where(F.size("lines") > 0).select(F.explode("lines").alias("line"))
-    words = said.select(F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(TERM.pattern), F.lit(0))).alias("words"))
-    counted = (words.select(F.explode(F.concat(F.array(F.lit("")), F.array_intersect(
-        "words", F.array(*map(F.lit, VOCABULARY))))).alias("term")).groupBy("term").count().collect())
-    uses = {r["term"]: r["count"] for r in counted}
-    total = uses.get("", 0)
-    weights = {t: 1 + math.log((1 + total) / (1 + uses.get(t, 0))) for t in VOCABULARY}
-    own = lines.mapInArrow(_match_batches(weights, 1 + math.log(1 + total)), "path string, license string, similarity double")
+    texts = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
+    own = (texts.select("path", F.when(F.col("text").rlike(CUE), F.col("text")).alias("text"))
+           .mapInArrow(_match_batches(*_word_weights(texts)), "path string, license string, similarity double, whole boolean"))
 
     granted = (own.where(F.col("license").isNotNull() & F.col("path").rlike(LICENSE_FILE))
                .groupBy(_directory(F.col("path")).alias("directory"))
-               .agg(F.min_by(F.struct("license", "path"), F.struct(-F.col("similarity"), F.col("path"))).alias("grant")))
+               .agg(F.min_by(F.struct("license", "path"), F.struct(~F.col("whole"), -F.col("similarity"), F.col("path"))).alias("grant")))
     # Every directory that holds a file meets the licence files of all directories above it.
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(

@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -197,6 +198,24 @@ def test_licenses(spark):
     assert found["a/b/x.py"]["inherited_from"] == "a/LICENSE"
 
 
+def test_license_notices_and_full_texts(spark):
+    texts = Path(licenses.__file__).with_name("license_texts")
+    notices = {"This project is licensed under the MIT License.": "MIT", "Distributed under the MIT License.": "MIT",
+               "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+               "# Licensed under the Apache License,\n# Version 2.0": "Apache-2.0", "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+               "Released under a Creative Commons Attribution-ShareAlike 3.0 licence": "CC-BY-SA-3.0",
+               "He renewed the license of his boat.": None}
+    whole = {name: f"Copyright (c) 2020 The makers\n\n{(texts / f'{name}.txt').read_text()}"
+             for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")}
+    rows = [*((f"n{i}/x.py", n) for i, n in enumerate(notices)), *((f"{name}/LICENSE", t) for name, t in whole.items()),
+            *((f"{name}/src/a.py", "code") for name in whole), *((f"more/{i}", "We sold the ship and sailed home.") for i in range(3000))]
+    found = by_id(licenses.find_licenses(spark.createDataFrame(rows, "path string, text string")), "path")
+    assert [found[f"n{i}/x.py"]["license"] for i in range(len(notices))] == list(notices.values())
+    for name in whole:
+        assert (found[f"{name}/LICENSE"]["license"], found[f"{name}/src/a.py"]["license"]) == (name, name)
+        assert found[f"{name}/LICENSE"]["similarity"] > 0.9
+
+
 @pytest.mark.parametrize("run", [jaccard_join.similar_texts, repeats.remove_repeats, quality_rules.judge_quality, secrets.find_secrets])
 def test_no_rows(docs, run):
     assert run(docs.limit(0)).count() == 0
