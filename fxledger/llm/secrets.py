@@ -11,12 +11,13 @@ layers deep is reported, and can be blanked, in the text as given.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import hashlib
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,7 +32,17 @@ MIN_VALUE, MIN_ACCESS = 6, 20
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 of either alphabet, joined across the line ends (also written as \\n) that wrap it.
+CODE = "[A-Za-z0-9+/_-]"
+WRAP = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t>]*")
+BASE64 = re.compile(rf"(?<!{CODE})(?={CODE}{{16}}|{CODE}++{WRAP.pattern}{CODE}){CODE}++(?:{WRAP.pattern}{CODE}++)*+={{0,2}}")
+MIN_CODE = 16
+ONE_ALPHABET = str.maketrans("-_", "+/")
+# No credential is shorter than 12 characters.
+READABLE = re.compile(rb"(?:[\t-\r\x1c-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}")
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+# Fewer decoded bytes than this at the start of a line can be a plain word that happens to be readable.
+CHANCE_BYTES = 8
 # Compressed data that grows beyond this many bytes is an attack, not a text; what fits is scanned.
 UNPACKED_BYTES = 64 << 20
 BLANK = "[secret]"
@@ -96,18 +107,76 @@ def _escape(m: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _readable(data: bytes) -> str | None:
-    """The text in some bytes, unpacked if they are compressed."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0:
-        try:
-            data = zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-        except zlib.error:
-            pass
+def _unpacked(data: bytes) -> tuple[str, int]:
+    """The text in compressed data, and how many bytes held it; "" and 0 if it is none."""
+    stream = zlib.decompressobj(47)
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+        text = stream.decompress(data, UNPACKED_BYTES).decode("utf-8", "replace")
+    except zlib.error:
+        return "", 0
+    return text, len(data) - len(stream.unused_data)
+
+
+def _decoded(layer: Layer, lines: list[tuple[int, int]], padded_end: int) -> Iterator[Layer]:
+    """Texts in base64 that runs over some lines, given as (start, end) in the layer.
+
+    The code may start anywhere, so all four alignments are decoded and every
+    readable or compressed stretch counts.  A character comes from the lines
+    that encode it, and from all lines if it was compressed.
+    """
+    code = "".join(layer.text[a:b] for a, b in lines).translate(ONE_ALPHABET)
+    edges = list(accumulate((b - a for a, b in lines), initial=0))
+    # A short word after the last line end belongs to the code only if it completes it.
+    loose = (len(lines) > 1 and edges[-1] - edges[-2] < 12 and padded_end == lines[-1][1]
+             and layer.text[padded_end:padded_end + 1] not in ("", "\r", "\n"))
+
+    def place(first: int, last: int, i: int, j: int) -> tuple[int, int]:
+        """Span of the lines that hold characters i to j of the code, within its characters first to last."""
+        m, n = bisect_right(edges, i) - 1, bisect_right(edges, j - 1) - 1
+        start = lines[m][0] + max(first - edges[m], 0)
+        end = lines[n][0] + min(last, edges[n + 1]) - edges[n]
+        return layer.span(start, padded_end if end == lines[-1][1] else end)
+
+    for shift in range(4):
+        size = edges[-2] if loose and (len(code) - shift) % 4 else len(code)
+        part = code[shift:size]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        data = binascii.a2b_base64(part + "=" * (-len(part) % 4))
+
+        def code_end(n: int) -> int:
+            return size if n == len(data) else shift + -(-n * 4 // 3)
+
+        at = 0
+        while m := PACKED.search(data, at):
+            text, used = _unpacked(data[m.start():])
+            at = m.start() + max(used, 1)
+            if text:
+                first, last = shift + m.start() * 4 // 3, code_end(at)
+                start, end = place(first, last, first, last)
+                yield Layer(text, [start] * len(text), [end] * len(text))
+        for m in READABLE.finditer(data):
+            start, end = m.span()
+            if start or shift:
+                # Readable by chance before a separator: the code starts after it.
+                for i in (6, 3):
+                    if code[shift + (start + i) // 3 * 4 - 1] in "+/":
+                        start = (start + i) // 3 * 3
+                        break
+            first, last = shift + start * 4 // 3, code_end(end)
+            edge = edges[bisect_right(edges, last - 1) - 1]
+            if first < edge and last < size and last not in edges and (last - edge) * 3 < CHANCE_BYTES * 4:
+                last, end = edge, (edge - shift) * 3 // 4
+            text = data[start:end].decode("utf-8", "replace")
+            if len(lines) == 1:
+                a, b = place(first, last, first, last)
+                yield Layer(text, [a] * len(text), [b] * len(text))
+                continue
+            places, n = [], start
+            for c in text:
+                width = len(c.encode())
+                places.append(place(first, last, shift + n * 4 // 3, min(last, shift + -(-(n + width) * 4 // 3))))
+                n += width
+            yield Layer(text, [a for a, _ in places], [b for _, b in places])
 
 
 def _inside(layer: Layer) -> Iterator[Layer]:
@@ -117,22 +186,41 @@ def _inside(layer: Layer) -> Iterator[Layer]:
     if "\\" in layer.text and (new := _replaced(layer, ESCAPE, _escape)):
         yield new
     for m in BASE64.finditer(layer.text):
-        body = m[0].rstrip("=")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4), altchars=b"-_" if "-" in body or "_" in body else None)
-        except (binascii.Error, ValueError):
-            continue
-        if text := _readable(data):
-            start, end = layer.span(m.start(), m.end())
-            yield Layer(text, [start] * len(text), [end] * len(text))
+        end = m.start() + len(m[0].rstrip("="))
+        breaks = [w.span() for w in WRAP.finditer(layer.text, m.start(), end)]
+        lines = list(zip([m.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), end]))
+        if len(lines) > 1:
+            # Each line may also be a code of its own.
+            for line in lines:
+                if line[1] - line[0] >= MIN_CODE:
+                    yield from _decoded(layer, [line], m.end() if line[1] == end else line[1])
+        if sum(b - a for a, b in lines) >= MIN_CODE:
+            yield from _decoded(layer, lines, m.end())
 
 
 def _joined(spans) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
 
 
+def _without_joins(text: str, spans: set) -> set:
+    """The spans without those over several lines that all have spans of their own."""
+    kept = set()
+    for kind in KINDS:
+        own = sorted((a, b) for k, a, b in spans if k == kind)
+        for i, (start, end) in enumerate(own):
+            last, j = start, bisect_left(own, (start, 0)) if "\n" in text[start:end] else len(own)
+            while j < len(own) and own[j][0] < end:
+                a, b = own[j]
+                if b <= end and (a, b) != (start, end):
+                    if text[last:a].strip(" \t\r\n>"):
+                        break
+                    last = max(last, b)
+                j += 1
+            if last < end:
+                kept.add((kind, start, end))
+    return kept
+
+
 def find_spans(text: str) -> tuple[list, set]:
     """Spans found openly, and all spans including those from decoded layers."""
     base = list(scan(text))
@@ -144,7 +232,7 @@ def find_spans(text: str) -> tuple[list, set]:
                 seen.add(key)
                 work.append(new)
                 spans.update((kind, *new.span(a, b)) for kind, a, b in scan(new.text))
-    return base, spans
+    return base, _without_joins(text, spans - set(base)) | set(base)
 
 
 def blank(text: str, spans) -> str:

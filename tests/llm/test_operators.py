@@ -146,6 +146,28 @@ def test_secrets_encoded_twice():
         assert secrets.blank(text, secrets.find_spans(text)[1]) == "a [secret] b\nc [secret] d"
 
 
+def test_secrets_in_wrapped_and_misaligned_base64():
+    # Credentials made up for the test.
+    def blanked(text):
+        return secrets.blank(text, secrets.find_spans(text)[1])
+
+    value, rng = b"password=hunter2secret", random.Random(5)
+    packed = base64.encodebytes(gzip.compress(rng.randbytes(150).hex(" ").encode() + b" " + value)).decode().strip()
+    assert packed.count("\n") > 2 and blanked(f"x {packed} y") == "x [secret] y"
+    for before in range(30, 60):
+        lines = base64.encodebytes(b"." * before + b" " + value + b" " + b"." * 90).decode().strip().split("\n")
+        kept = blanked("\n".join(["Hello you", *lines, "of the end"]))
+        assert kept.startswith("Hello you\n") and kept.endswith(f"{lines[-1]}\nof the end")
+        assert "hunter2" not in "".join(str(base64.b64decode(x + "==")) for x in re.findall(r"[\w+/]{16,}", kept))
+    code = base64.b64encode(value).decode().rstrip("=")
+    for path in ("example.com/f/", "a/bc/", "some-name-", "some_name_", "x/"):
+        assert blanked(f"see {path}{code} now") == f"see {path}[secret] now"
+    for head in ("q", "qZ", "qZ8"):
+        assert code[4:] not in blanked(f"see {head}{code} now")
+    even = base64.b64encode(value + b"ly").decode()
+    assert blanked(f"{even}\n{even}\nof it") == "[secret]\n[secret]\nof it"
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(6, 16))
