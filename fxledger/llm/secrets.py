@@ -1,17 +1,18 @@
 """Search for credentials in texts, also where they are encoded.
 
-Each text starts a work list.  Every layer taken from it is scanned, then
-unwrapped: percent escapes, backslash escapes, base64 and compressed data each
-give a new layer, which joins the list unless the same text was seen from the
-same place; copies elsewhere in the text are layers of their own.  The list ends
-when nothing new comes up.  Every character of a layer keeps the
-span of the original text that it came from, so a credential found three
-layers deep is reported, and can be blanked, in the text as given.
+Each text is the first layer.  Every layer is scanned, then unwrapped: percent
+escapes, backslash escapes, base64 and compressed data each give a new layer,
+which is treated alike unless the same text was seen from the same place; copies
+elsewhere in the text are layers of their own.  The search ends when nothing new
+comes up.  Every character of a layer keeps the span of the original text that
+it came from, so a credential found three layers deep is reported, and can be
+blanked, in the text as given.
 """
 
 from __future__ import annotations
 
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -43,8 +44,10 @@ READABLE = re.compile(rb"(?:[\t-\r\x1c-\x7e]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][
 PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
 # Fewer decoded bytes than this at the start of a line can be a plain word that happens to be readable.
 CHANCE_BYTES = 8
-# Compressed data that grows beyond this many bytes is an attack, not a text; what fits is scanned.
-UNPACKED_BYTES = 64 << 20
+# Compressed data is unpacked and scanned in pieces of about this many bytes, so its full size never matters.
+PIECE_BYTES = 1 << 20
+# Up to the last place where no credential or code can be cut: between two words, or after a character that none holds.
+WHOLE_PART = re.compile(r"""(?s).*(?:(?<=[^\s:=>])\x20(?=[^\s:=>])|[^\w\s+/.=:"'\\%>-])""")
 BLANK = "[secret]"
 
 
@@ -107,22 +110,46 @@ def _escape(m: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _unpacked(data: bytes) -> tuple[str, int]:
-    """The text in compressed data, and how many bytes held it; "" and 0 if it is none."""
+def _unpack(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """Compressed data piece by piece, with the number of bytes read so far; damaged data ends early."""
     stream = zlib.decompressobj(47)
-    try:
-        text = stream.decompress(data, UNPACKED_BYTES).decode("utf-8", "replace")
-    except zlib.error:
-        return "", 0
-    return text, len(data) - len(stream.unused_data)
-
-
-def _decoded(layer: Layer, lines: list[tuple[int, int]], padded_end: int) -> Iterator[Layer]:
+    for at in range(0, len(data), PIECE_BYTES):
+        rest = data[at:at + PIECE_BYTES]
+        until, piece = at + len(rest), None
+        while rest or piece:
+            try:
+                piece = stream.decompress(rest, PIECE_BYTES)
+            except zlib.error:
+                return
+            rest = stream.unconsumed_tail
+            yield piece, until - len(rest) - len(stream.unused_data)
+            if stream.eof:
+                return
+
+
+def _unpacked_texts(data: memoryview) -> Iterator[str]:
+    """The text in compressed data, in parts that cut no credential and no code."""
+    decoder, held, size = codecs.getincrementaldecoder("utf-8")("replace"), [], 0
+    for piece, _ in _unpack(data):
+        held.append(decoder.decode(piece))
+        size -= len(held[-1])
+        if size <= 0:
+            text = "".join(held)
+            end = m.end() if (m := WHOLE_PART.match(text)) else 0
+            if end:
+                yield text[:end]
+            # An unbroken run is kept whole, and looked at again once it has doubled.
+            held, size = [text[end:]], len(text) - end
+    if text := "".join(held) + decoder.decode(b"", True):
+        yield text
+
+
+def _decoded(layer: Layer, lines: list[tuple[int, int]], padded_end: int, packed: bool = True) -> Iterator[Layer]:
     """Texts in base64 that runs over some lines, given as (start, end) in the layer.
 
     The code may start anywhere, so all four alignments are decoded and every
     readable or compressed stretch counts.  A character comes from the lines
-    that encode it, and from all lines if it was compressed.
+    that encode it, and from all lines of its stream if it was compressed.
     """
     code = "".join(layer.text[a:b] for a, b in lines).translate(ONE_ALPHABET)
     edges = list(accumulate((b - a for a, b in lines), initial=0))
@@ -147,13 +174,16 @@ def _decoded(layer: Layer, lines: list[tuple[int, int]], padded_end: int) -> Ite
             return size if n == len(data) else shift + -(-n * 4 // 3)
 
         at = 0
-        while m := PACKED.search(data, at):
-            text, used = _unpacked(data[m.start():])
+        while packed and (m := PACKED.search(data, at)):
+            stream, used = memoryview(data)[m.start():], 0
+            for _, used in _unpack(stream):
+                pass
             at = m.start() + max(used, 1)
-            if text:
+            if used:
                 first, last = shift + m.start() * 4 // 3, code_end(at)
                 start, end = place(first, last, first, last)
-                yield Layer(text, [start] * len(text), [end] * len(text))
+                for text in _unpacked_texts(stream):
+                    yield Layer(text, [start] * len(text), [end] * len(text))
         for m in READABLE.finditer(data):
             start, end = m.span()
             if start or shift:
@@ -190,10 +220,10 @@ def _inside(layer: Layer) -> Iterator[Layer]:
         breaks = [w.span() for w in WRAP.finditer(layer.text, m.start(), end)]
         lines = list(zip([m.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), end]))
         if len(lines) > 1:
-            # Each line may also be a code of its own.
+            # Each line may also be a code of its own; compressed data is found in the joined lines.
             for line in lines:
                 if line[1] - line[0] >= MIN_CODE:
-                    yield from _decoded(layer, [line], m.end() if line[1] == end else line[1])
+                    yield from _decoded(layer, [line], m.end() if line[1] == end else line[1], packed=False)
         if sum(b - a for a, b in lines) >= MIN_CODE:
             yield from _decoded(layer, lines, m.end())
 
@@ -224,14 +254,17 @@ def _without_joins(text: str, spans: set) -> set:
 def find_spans(text: str) -> tuple[list, set]:
     """Spans found openly, and all spans including those from decoded layers."""
     base = list(scan(text))
-    spans, seen, work = set(base), set(), [Layer(text, None, None)]
+    # One layer at each depth is open at a time.
+    spans, seen, work = set(base), set(), [_inside(Layer(text, None, None))]
     while work:
-        for new in _inside(work.pop()):
-            key = new.text, *new.span(0, len(new.text))
-            if key not in seen:
-                seen.add(key)
-                work.append(new)
-                spans.update((kind, *new.span(a, b)) for kind, a, b in scan(new.text))
+        if (new := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        key = hashlib.sha256(new.text.encode("utf-8", "surrogatepass")).digest(), *new.span(0, len(new.text))
+        if key not in seen:
+            seen.add(key)
+            spans.update((kind, *new.span(a, b)) for kind, a, b in scan(new.text))
+            work.append(_inside(new))
     return base, _without_joins(text, spans - set(base)) | set(base)
 
 

@@ -154,6 +154,7 @@ def test_secrets_in_wrapped_and_misaligned_base64():
     value, rng = b"password=hunter2secret", random.Random(5)
     packed = base64.encodebytes(gzip.compress(rng.randbytes(150).hex(" ").encode() + b" " + value)).decode().strip()
     assert packed.count("\n") > 2 and blanked(f"x {packed} y") == "x [secret] y"
+    assert len([s for s in secrets.find_spans(packed)[1] if s[0] == "assign"]) == 1
     for before in range(30, 60):
         lines = base64.encodebytes(b"." * before + b" " + value + b" " + b"." * 90).decode().strip().split("\n")
         kept = blanked("\n".join(["Hello you", *lines, "of the end"]))
@@ -168,6 +169,15 @@ def test_secrets_in_wrapped_and_misaligned_base64():
     assert blanked(f"{even}\n{even}\nof it") == "[secret]\n[secret]\nof it"
 
 
+def test_secrets_far_into_compressed_data():
+    # Credentials made up for the test.
+    inner = base64.b64encode(b"password=hunter2secret").decode()
+    for filler, value in (("é, ", "password=hunter2secret"), ("word and ", inner)):
+        data = ("x" + filler * ((70 << 20) // len(filler.encode())) + value).encode()
+        code = base64.b64encode(zlib.compress(data, 1)).decode()
+        assert secrets.blank(f"a {code} b", secrets.find_spans(f"a {code} b")[1]) == "a [secret] b"
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(6, 16))
