@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceWriter, EqualTo, InputPartition,
                                     WriterCommitMessage)
+from pyspark.sql.types import DataType
 
 FILE_BYTES = 256 << 20
 HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
@@ -205,18 +206,28 @@ def archive_pages(pages: DataFrame, folder: str, id_column: str = "page_id", url
                   html_column: str = "html") -> DataFrame:
     """Write `pages` to archives in `folder` and list what they hold.
 
-    Returns one row per page: id, payload_bytes and payload_digest (of the full
-    payload), record_type and refers_to (the id of the response it repeats).
+    Returns one row per page, as `list_pages` does.
     """
-    spark = pages.sparkSession
-    register(spark)
+    register(pages.sparkSession)
     archive_records(pages, id_column, url_column, html_column).write.format("warc").mode("append").save(folder)
-    kind = pages.schema[id_column].dataType
+    return list_pages(pages.sparkSession, folder, id_column, pages.schema[id_column].dataType)
+
+
+def list_pages(spark: SparkSession, folder: str, id_column: str = "page_id", kind: DataType | str = "long") -> DataFrame:
+    """What the archives in `folder` hold, one row per page.
+
+    Returns id, payload_bytes and payload_digest, record_type and refers_to (the
+    id of the response it repeats).  Size and digest of a response are those of
+    the payload as read; a revisit has none, so its headers give them.
+    """
+    register(spark)
 
     def page(c: str) -> Column:
         return F.regexp_extract(c, "<urn:page:(.*)>", 1).cast(kind)
 
-    return (spark.read.format("warc").option("payload", "false").load(folder)
-            .select(page("record_id").alias(id_column), "payload_bytes",
-                    F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
-                    F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to")))
+    revisit = F.col("record_type") == "revisit"
+    return (spark.read.format("warc").load(folder)
+            .select(page("record_id").alias(id_column),
+                    F.when(revisit, F.col("payload_bytes")).otherwise(F.length("payload").cast("long")).alias("payload_bytes"),
+                    F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+                    "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to")))

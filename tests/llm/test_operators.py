@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fxledger.llm import (byte_pairs, jaccard_join, licenses, packing, quality_model, quality_rules, queries, repeats,
                           secrets, vector_links, warc)
@@ -205,6 +206,16 @@ def test_archives(spark):
     assert [bytes(r["payload"]).decode() for r in read] == [page]
 
 
+def test_archives_are_read_back(spark):
+    # The payload is changed on purpose after its headers were made.
+    folder = new_store_root(spark, "t-warc-read")
+    warc.register(spark)
+    records = warc.archive_records(spark.createDataFrame([(1, "http://a/1", "<p>as sent</p>")], "page_id long, url string, html string"))
+    records.withColumn("payload", F.lit(b"<p>cut")).write.format("warc").mode("append").save(folder)
+    row = warc.list_pages(spark, folder).first()
+    assert (row["payload_bytes"], row["payload_digest"]) == (6, hashlib.sha256(b"<p>cut").hexdigest())
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(1)
     rows = []
