@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.llm import byte_pairs, jaccard_join, packing, quality_model, quality_rules, repeats, secrets, vector_links, warc
+from fxledger.llm import (byte_pairs, fill_middle, jaccard_join, lexical_search, packing, quality_model, quality_rules, repeats,
+                          secrets, vector_links, vector_search, warc)
 from fxledger.plans.store import work_root
 from fxledger.sources.tables import read_table
 
@@ -68,3 +69,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document and their places."""
     return secrets.find_secrets(read_table(spark, folder, "documents")).drop("blanked")
+
+
+def filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and restored, as digests."""
+    filled = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    both = fill_middle.restore_texts(filled.select("*", F.sha2("output", 256).alias("output_sha256"), F.col("form").alias("kept_form")))
+    return both.select("doc_id", "n", F.col("kept_form").alias("form"), "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vector_search.nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -63,11 +63,13 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def split_words(texts: pa.Array, lower: bool = False, cut_marks: bool = False) -> Iterator[Words]:
+def split_words(texts: pa.Array, lower: bool = False, cut_marks: bool = False, between: np.ndarray = _IS_SPACE) -> Iterator[Words]:
     """Words of a string array in slices of whole texts; a NULL text has none.
 
     With `lower`, hashes ignore the case of A-Z.  With `cut_marks`, a word also
     ends between one of these letters and a following punctuation mark.
+    `between` tells for each byte value whether it parts words; values from 128
+    on must not.
     """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
@@ -79,13 +81,13 @@ def split_words(texts: pa.Array, lower: bool = False, cut_marks: bool = False) -
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _slice_words(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], lower, cut_marks)
+        yield _slice_words(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], lower, cut_marks, between)
         first = last
 
 
-def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, cut_marks: bool) -> Words:
+def _slice_words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, cut_marks: bool, between: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_IS_SPACE[data]
+    inside[:-1] = ~between[data]
     # A word also starts where a text starts, and ends where a text ends.
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
