@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxledger.functions.exprs import DEFAULT_START, as_date
-from fxledger.operators.windows import (DEFAULT_LADDER, DEFAULT_WINDOWS,
-                                        anchored_window_rates, pricing_ladder)
+from fxledger.functions.exprs import DEFAULT_START, as_date, differs
+from fxledger.operators.windows import (DEFAULT_LADDER, DEFAULT_WINDOWS, anchored_window_rates,
+                                        anchored_window_rates_at, pricing_ladder)
 
 SERIES_KEY_PREFIX = "EXR."
 KEY_DIMENSIONS = ("freq", "currency", "currency_denom", "exr_type", "exr_suffix")
@@ -201,18 +201,47 @@ def missed_month_ends(snapshots: DataFrame, today: dt.date | None = None) -> Dat
     return ends.join(saved, "cutoff", "left_anti")
 
 
+def tariff_rates_at(observations: DataFrame, cutoffs: DataFrame,
+                    windows: Sequence[int] = DEFAULT_WINDOWS,
+                    ladder: Sequence[tuple[int, int]] = DEFAULT_LADDER) -> DataFrame:
+    """Available tariffs of every series as of each date of `cutoffs` (column
+    `cutoff`), from the observations dated up to it."""
+    valid = observations.where(F.col("obs_value").isNotNull()).select(
+        "currency", "series_key", "time_period", "obs_value", "rate_daily_id")
+    stable = anchored_window_rates_at(valid, ["currency", "series_key"], "time_period", "obs_value",
+                                      cutoffs, windows=windows, scale=6, tie_col="rate_daily_id")
+    return (pricing_ladder(stable, ladder).where(F.col("is_tariff_rate_available") == 1)
+            .select(F.col("cutoff").alias("asof_date"), "currency", "series_key", "tariff_rate", "tariff_rate_window_days"))
+
+
 def backfill_tariff_snapshots(observations: DataFrame, snapshots: DataFrame,
                               today: dt.date | None = None,
                               windows: Sequence[int] = DEFAULT_WINDOWS,
                               ladder: Sequence[tuple[int, int]] = DEFAULT_LADDER) -> DataFrame:
     """Tariff snapshots of missed month-ends recomputed as a true replay:
     for each month-end M only observations dated up to M count."""
-    from fxledger.operators.windows import anchored_window_rates_at
-    valid = observations.where(F.col("obs_value").isNotNull()).select(
-        "currency", "series_key", "time_period", "obs_value", "rate_daily_id")
-    cutoffs = missed_month_ends(snapshots, today)
-    stable = anchored_window_rates_at(valid, ["currency", "series_key"], "time_period", "obs_value",
-                                      cutoffs, windows=windows, scale=6, tie_col="rate_daily_id")
-    priced = pricing_ladder(stable, ladder).where(F.col("is_tariff_rate_available") == 1)
-    return priced.select(F.col("cutoff").alias("asof_date"), "currency", "series_key", "tariff_rate",
-                         "tariff_rate_window_days")
+    return tariff_rates_at(observations, missed_month_ends(snapshots, today), windows, ladder)
+
+
+def audit_tariff_snapshots(observations: DataFrame, snapshots: DataFrame,
+                           windows: Sequence[int] = DEFAULT_WINDOWS,
+                           ladder: Sequence[tuple[int, int]] = DEFAULT_LADDER) -> DataFrame:
+    """Saved snapshot rows beside the tariffs recomputed as of their date.
+
+    status tells a recomputed rate that was never saved (MISSING_IN_TARGET), a
+    saved one that the store no longer gives (EXTRA_IN_TARGET), a difference in
+    rate or window (VALUE_MISMATCH), or OK.  Nothing is tolerated, and NULL
+    against a value is a difference."""
+    key = ["asof_date", "currency", "series_key"]
+    saved = snapshots.select(*key, F.col("tariff_rate").alias("saved_rate"),
+                             F.col("tariff_rate_window_days").alias("saved_window_days"), F.lit(True).alias("_saved"))
+    computed = tariff_rates_at(observations, snapshots.select(F.col("asof_date").alias("cutoff")), windows, ladder).select(
+        *key, F.col("tariff_rate").alias("computed_rate"), F.col("tariff_rate_window_days").alias("computed_window_days"),
+        F.lit(True).alias("_computed"))
+    status = (F.when(F.col("_saved").isNull(), "MISSING_IN_TARGET").when(F.col("_computed").isNull(), "EXTRA_IN_TARGET")
+              .when(differs("saved_rate", "computed_rate") | differs("saved_window_days", "computed_window_days"), "VALUE_MISMATCH")
+              .otherwise("OK"))
+    return saved.join(computed, key, "full").select(
+        *key, status.alias("status"), "saved_rate", "computed_rate",
+        (F.col("saved_rate") - F.col("computed_rate")).cast("decimal(18,6)").alias("rate_difference"),
+        "saved_window_days", "computed_window_days")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxledger.functions.exprs import truncated_mean
@@ -112,40 +112,29 @@ def anchored_window_rates_at(
     scale: int = 6,
     tie_col: str | None = None,
 ) -> DataFrame:
-    """`anchored_window_rates` replayed as of several month-end dates: for
-    each row of `cutoffs` (column `cutoff`, each the last day of a month)
-    only values dated up to the cutoff count.
-
-    Anchors come from a per-(key, month) aggregate, so no fact row is
-    copied per cutoff; each anchor is then expanded to the few months its
-    widest window spans and joined to the facts on (key, month), which
-    spreads even a hot series over many tasks."""
+    """`anchored_window_rates` as of several dates at once: for each row of
+    `cutoffs` (column `cutoff`) only values dated up to the cutoff count.
+
+    Values are first summed per key and day, which leaves at most one row per
+    calendar day however many values a key has.  Every day then gets the sums
+    of its windows, and stands for the cutoffs from itself to the day before
+    the key's next one.  So values are never copied per cutoff."""
     keys = list(keys)
-    widest = max(windows)
-    t = F.col(time_col)
-    month = F.trunc(t, "month")
-    monthly = valid.groupBy(*keys, month.alias("_m")).agg(F.max(time_col).alias("_last"))
-    cut = broadcast_if_small(cutoffs.select(F.col("cutoff").cast("date")))
-    anchors = (monthly.join(cut, F.col("_m") <= F.col("cutoff"))
-               .groupBy(*keys, "cutoff").agg(F.max("_last").alias("asof_date")))
-    lo = F.trunc(F.date_sub(F.col("asof_date"), widest), "month")
-    spans = anchors.select(*keys, "cutoff", "asof_date",
-                           F.explode(F.sequence(lo, F.trunc(F.col("asof_date"), "month"),
-                                                F.expr("INTERVAL 1 MONTH"))).alias("_m"))
-    spans = broadcast_if_small(spans)
-    anchor = F.col("asof_date")
-    facts = valid.withColumn("_m", month)
-    recent = (facts.join(spans, [*keys, "_m"], "inner")
-              .where((t > F.date_sub(anchor, widest)) & (t <= anchor)))
-    order = F.struct(t, F.col(tie_col)) if tie_col else t
-    aggs = []
+    last = F.max_by(value_col, tie_col) if tie_col else F.max(value_col)
+    days = (valid.groupBy(*keys, F.col(time_col).cast("date").alias("asof_date"))
+            .agg(F.sum(value_col).alias("_sum"), F.count("*").alias("_n"), last.alias("last_known_rate")))
+    total = days.schema["_sum"].dataType
+    in_order = Window.partitionBy(*keys).orderBy(F.datediff("asof_date", F.lit("1970-01-01").cast("date")))
+    sums = []
     for n in windows:
-        in_window = t > F.date_sub(anchor, n)
-        aggs.append(F.sum(F.when(in_window, F.col(value_col))).alias(f"_sum_{n}"))
-        aggs.append(F.count(F.when(in_window, F.lit(1))).cast("int").alias(f"nb_points_{n}d"))
-    aggs.append(F.max_by(F.col(value_col), order).alias("last_known_rate"))
-    out = recent.groupBy(*keys, "cutoff", "asof_date").agg(*aggs)
-    rate_cols = [truncated_mean(F.col(f"_sum_{n}"), F.col(f"nb_points_{n}d"), scale).alias(f"stable_rate_{n}d")
-                 for n in windows]
-    return out.select(*keys, "cutoff", "asof_date", *rate_cols,
-                      *[f"nb_points_{n}d" for n in windows], "last_known_rate")
+        window = in_order.rangeBetween(1 - n, 0)
+        # Back to the type of a plain sum, which leaves digits for the mean.
+        sums += [F.sum("_sum").over(window).cast(total).alias(f"_sum_{n}"), F.sum("_n").over(window).cast("int").alias(f"nb_points_{n}d")]
+    days = days.select(*keys, "asof_date", "last_known_rate", *sums, F.lead("asof_date").over(in_order).alias("_next"))
+    # One row that holds the distinct dates; there are no more of them than calendar days.
+    dates = cutoffs.agg(F.sort_array(F.collect_set(F.col("cutoff").cast("date"))).alias("_cutoffs"))
+    mine = F.filter("_cutoffs", lambda d: (d >= F.col("asof_date")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    return days.crossJoin(F.broadcast(dates)).withColumn("cutoff", F.explode(mine)).select(
+        *keys, "cutoff", "asof_date",
+        *[truncated_mean(F.col(f"_sum_{n}"), F.col(f"nb_points_{n}d"), scale).alias(f"stable_rate_{n}d") for n in windows],
+        *[f"nb_points_{n}d" for n in windows], "last_known_rate")

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from fxledger.functions.exprs import as_date
 from fxledger.functions.ids import assign_ids, next_id
 from fxledger.operators import audit, business, changes, rates
+from fxledger.operators.checked_load import check_store_load
 from fxledger.plans.store import TableStore, new_store_root
 from fxledger.sources import landed as landing
-from fxledger.sources import reference
+from fxledger.sources import raw_files, reference
 from fxledger.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,8 @@ CATALOG = "series_catalog"
 CATALOG_REJECTS = "rejected_catalog_lines"
 FILE_CHECKS = "landed_file_checks"
 QUARANTINE = "quarantined_lines"
+RAW_LINES = "raw_file_records"
+REJECTED_FILES = "rejected_files"
 # Shares that the currencies of a year are split into.
 CURRENCY_BUCKETS = 4
 
@@ -144,6 +147,37 @@ def ingest_daily(store: TableStore, landed: DataFrame, files: DataFrame, catalog
     return report
 
 
+def read_raw_files(store: TableStore, raw: DataFrame, run_id: str) -> DataFrame:
+    """Store the bodies of downloaded files as files and read their lines.
+    Rejected files give no lines; they are stored with their fault."""
+    if not store.done(RAW_LINES, run_id, "read"):
+        # The folder is this attempt's own, so a stopped one leaves nothing that is read.
+        folder = raw_files.store_bodies(raw, new_store_root(store.spark, "raw"))
+        store.overwrite(RAW_LINES, raw_files.read_csv_records(store.spark, folder), run_id=run_id, step="read")
+    records = store.read(RAW_LINES)
+    if not store.done(REJECTED_FILES, run_id, "read"):
+        store.overwrite(REJECTED_FILES, raw_files.rejected_files(records, raw), run_id=run_id, step="read")
+    for row in store.read(REJECTED_FILES).groupBy("fault").count().collect():
+        log.warning("%d downloaded files rejected for their %s", row["count"], row["fault"])
+    return raw_files.landed_lines(records)
+
+
+def load_checked_store(store: TableStore, catalog_lines: DataFrame, series: DataFrame, observations: DataFrame,
+                       snapshots: DataFrame, run_id: str) -> DataFrame:
+    """First load of a rate store into empty tables.  Writes the catalogue,
+    the series, the observations and the snapshots that keep every constraint,
+    and the rejected rows, which it returns."""
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        if not store.done(name, run_id, "load"):
+            store.overwrite(name, rows, run_id=run_id, step="load")
+        return store.read(name)
+
+    load = check_store_load(catalog_lines, {SERIES: series, STORE: observations, SNAPSHOTS: snapshots}, keep)
+    for row in load.catalog_rejects.groupBy("rule").count().collect():
+        log.warning("%d catalogue lines rejected: %s", row["count"], row["rule"])
+    return load.rejected
+
+
 def validate_files(store: TableStore, landed: DataFrame, files: DataFrame, series: DataFrame,
                    run_id: str) -> DataFrame:
     """Check every landed file and store the verdicts, then the lines of

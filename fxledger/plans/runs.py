@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators import anomalies, audit, business, checks, periods, profiling, rates
+from fxledger.operators import anomalies, audit, business, checks, file_columns, periods, profiling, rates
 from fxledger.operators.landing_profile import profile_landed_files as _profile_files
 from fxledger.operators import changes
 from fxledger.plans import jobs
@@ -86,6 +86,11 @@ def series_health(spark: SparkSession, folder: str) -> DataFrame:
     return rates.series_health(t.rate_series, t.daily_rates, BUSINESS_DATE)
 
 
+def audit_tariff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return rates.audit_tariff_snapshots(t.daily_rates, t.tariff_monthly)
+
+
 def period_average_rates(spark: SparkSession, folder: str) -> DataFrame:
     return periods.period_average_rates(_t(spark, folder).daily_rates)
 
@@ -164,6 +169,11 @@ def validate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.validate_files(store, t.obs_landed, t.obs_files, t.rate_series, "validate")
 
 
+def read_landed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [], "raw-files")
+    return jobs.read_raw_files(store, _t(spark, folder).raw_files, "raw-files")
+
+
 def latest_landed_values(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return landing.latest_landed_values(t.obs_landed, t.obs_files, t.rate_series)
@@ -201,6 +211,12 @@ def check_inverse_rates(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_inverse_rates(t.currency_history, t.currency_master)
 
 
+def load_checked_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = jobs.open_store(spark, folder, [], "checked-load")
+    return jobs.load_checked_store(store, t.catalog_lines, t.rate_series, t.daily_rates, t.tariff_monthly, "checked-load")
+
+
 # Profiling -----------------------------------------------------------------
 
 LANDED_ORDER = ["file_id", "line_no"]
@@ -252,6 +268,15 @@ def profile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return _profile_files(t.obs_files, t.obs_landed).summary
 
 
+def preview_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return file_columns.preview_files(_t(spark, folder).obs_landed)
+
+
+def profile_file_columns(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return file_columns.profile_columns(t.obs_files, t.obs_landed)
+
+
 def rate_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.rate_anomalies(_t(spark, folder).daily_rates)
 

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.9g}"))
+        return ("f", v)
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
@@ -40,14 +40,23 @@ def _norm(v):
     return ("s", v)
 
 
+def _order(row: tuple) -> tuple:
+    """Exact values first, so that the last digits of doubles rarely decide."""
+    return tuple((x is None, str(x)) for x in row if x[0] != "f"), tuple(f"{x[1]:.6g}" for x in row if x[0] == "f" and x[1] != "nan")
+
+
+def _same(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(
+        x == y or (x[0] == y[0] == "f" and "nan" not in (x[1], y[1]) and math.isclose(x[1], y[1], rel_tol=1e-9)) for x, y in zip(a, b))
+
+
 def normalise(rows) -> list:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_order)
 
 
 def diff(spark_rows, sql_rows, limit: int = 5) -> str:
     a, b = normalise(spark_rows), normalise(sql_rows)
-    if a == b:
+    if len(a) == len(b) and all(map(_same, a, b)):
         return ""
     only_a = [r for r in a if r not in b][:limit]
     only_b = [r for r in b if r not in a][:limit]
