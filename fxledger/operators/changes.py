@@ -92,7 +92,8 @@ def save_tariff_snapshot(snapshots: DataFrame, snapshot_rows: DataFrame,
 
 
 def merge_rate_history(history: DataFrame, source: DataFrame, now: dt.datetime, user: str,
-                       from_date: dt.date | None = None, to_date: dt.date | None = None) -> DataFrame:
+                       from_date: dt.date | None = None, to_date: dt.date | None = None,
+                       id_start: int | None = None) -> DataFrame:
     """Upsert prepared rates into the history on (currency_id, valid_from).
 
     A match whose rate, inverse or valid_to differs NULL-safely takes the
@@ -101,7 +102,8 @@ def merge_rate_history(history: DataFrame, source: DataFrame, now: dt.datetime,
     is 'inserted' with ids consecutive from the largest + 1 in
     (currency_id, valid_from) order; other history rows are 'untouched'.
     With bounds, history rows outside [from_date, to_date + 1 day) cannot
-    match and skip the join."""
+    match and skip the join.  `id_start` is needed when `history` holds only
+    the part of the table that the source can touch."""
     src = (source.groupBy("currency_id", "valid_from")
            .agg(F.max(F.struct("rate", "inverse_rate", "valid_to")).alias("s"))
            .select("currency_id", "valid_from", F.col("s.valid_to").alias("s_valid_to"),
@@ -142,7 +144,7 @@ def merge_rate_history(history: DataFrame, source: DataFrame, now: dt.datetime,
         "currency_id", "valid_from", F.col("s_valid_to").alias("valid_to"), F.col("s_rate").alias("rate"),
         F.col("s_inverse_rate").alias("inverse_rate"), F.lit(user).alias("modified_by"),
         now_c.alias("created_at"), now_c.alias("updated_at"), "merge_action")
-    inserted = assign_ids(inserted, "history_id", next_id(history, "history_id"),
+    inserted = assign_ids(inserted, "history_id", id_start or next_id(history, "history_id"),
                           ["currency_id", "valid_from"], [F.col("currency_id"), F.year("valid_from")])
     out = existing.unionByName(inserted.select(*existing.columns))
     if outside is not None:
@@ -205,13 +207,14 @@ def newest_files(files: DataFrame) -> DataFrame:
             .select("requested_key", F.col("m.file_id").alias("file_id")))
 
 
-def replace_series(observations: DataFrame, new_lines: DataFrame, reloaded_keys: DataFrame) -> DataFrame:
+def replace_series(observations: DataFrame, new_lines: DataFrame, reloaded_keys: DataFrame,
+                   id_start: int | None = None) -> DataFrame:
     """Full replace: every stored row of a reloaded series_key goes,
     whatever its date, and the series then holds exactly `new_lines`.
     `new_lines` carries the store's columns except rate_daily_id."""
     cols = _store_columns(observations)
     kept = observations.join(reloaded_keys.select("series_key").distinct(), "series_key", "left_anti")
-    fresh = _with_new_ids(new_lines.select(*[c for c in cols if c != "rate_daily_id"]), observations)
+    fresh = _with_new_ids(new_lines.select(*[c for c in cols if c != "rate_daily_id"]), observations, id_start)
     return kept.select(*cols).unionByName(fresh.select(*cols))
 
 

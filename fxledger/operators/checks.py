@@ -104,10 +104,8 @@ def check_text_widths(landed: DataFrame, catalog_lines: DataFrame) -> DataFrame:
 
 def expected_inverse(rate: Column) -> Column:
     """1 / rate at 12 decimals, half away from zero; NULL for a NULL rate or
-    one below 0.000001, whose inverse does not fit decimal(18,12)."""
-    return F.when(rate.isNull() | (rate < F.lit(0.000001).cast("decimal(18,12)")),
-                  F.lit(None).cast("decimal(18,12)")).otherwise(
-        reciprocal(rate, 12, 12, on_overflow="null"))
+    one from -0.000001 to 0.000001, whose inverse does not fit decimal(18,12)."""
+    return reciprocal(rate, 12, 12, on_overflow="null")
 
 
 def check_inverse_rates(history: DataFrame, currencies: DataFrame) -> DataFrame:

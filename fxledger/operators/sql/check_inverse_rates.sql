@@ -5,8 +5,8 @@ WITH r AS (
   UNION ALL
   SELECT 'currency_master', CAST(currency_id AS BIGINT), CAST(currency_id AS BIGINT), spot_rate, inverse_rate FROM currency_master
 ), e AS (
-  SELECT *, CASE WHEN rate IS NULL OR rate < 0.000001 THEN NULL ELSE
-    CAST(CAST((2000000000000000000000000 + CAST(rate * 1000000000000 AS HUGEINT)) // (2 * CAST(rate * 1000000000000 AS HUGEINT)) AS DECIMAL(38,0))
+  SELECT *, CASE WHEN rate IS NULL OR abs(rate) <= 0.000001 THEN NULL ELSE
+    CAST(sign(rate) * CAST((2000000000000000000000000 + CAST(abs(rate) * 1000000000000 AS HUGEINT)) // (2 * CAST(abs(rate) * 1000000000000 AS HUGEINT)) AS DECIMAL(38,0))
       / 1000000000000 AS DECIMAL(18,12)) END AS expected_inverse
   FROM r
 )

@@ -13,14 +13,14 @@ import hashlib
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.functions.exprs import as_date
 from fxledger.functions.ids import assign_ids, next_id
 from fxledger.operators import audit, business, changes, rates
 from fxledger.operators.checked_load import check_store_load
-from fxledger.plans.store import TableStore, new_store_root
+from fxledger.plans.store import PART, TableStore, new_store_root, part_name, whole_table
 from fxledger.sources import landed as landing
 from fxledger.sources import raw_files, reference
 from fxledger.sources.tables import table_path
@@ -77,10 +77,9 @@ def _maybe_stop(stop_after: str | None, step: str) -> None:
 
 def open_store(spark: SparkSession, folder: str, tables: list[str], name: str) -> TableStore:
     """A new store whose tables start as the folder's tables (by reference)."""
-    store = TableStore(spark, new_store_root(spark, name))
-    for t in tables:
-        store.import_table(t, table_path(folder, t))
-    return store
+    layout = {STORE: store_part, HISTORY: history_part, SNAPSHOTS: snapshot_part}
+    return TableStore(spark, new_store_root(spark, name),
+                      {t: (table_path(folder, t), layout.get(t, whole_table)) for t in tables})
 
 
 def _is_empty(store: TableStore, table: str) -> bool:
@@ -205,49 +204,40 @@ def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series
     for a header-only file).  One atomic commit rewrites only the touched
     series' partitions.  Returns (replaced keys, failed (key, file, rule),
     per-file validation)."""
-    newest = changes.newest_files(files)
+    newest = changes.newest_files(files).withColumnRenamed("requested_key", "series_key")
     if requested is not None:
-        newest = newest.join(requested, "requested_key", "left_semi")
-    newest = newest.collect()
-    spark = store.spark
-    candidates = spark.createDataFrame([(r["requested_key"], r["file_id"]) for r in newest],
-                                       "series_key string, file_id bigint")
-    # Only each series' newest file can be loaded, so only its lines are
-    # parsed and checked (once); older landings are never read.
-    lines_of = landed.join(F.broadcast(candidates.select("file_id")), "file_id", "left_semi")
-    parsed = landing.parse_landed_observations(lines_of, series).persist()
-    validation = landing.file_verdicts(candidates.select("file_id"), parsed.select("file_id", "line_no", "error"))
-    verdict = {r["file_id"]: r for r in validation.collect()}
-    good = [(r["requested_key"], r["file_id"]) for r in newest if verdict[r["file_id"]]["is_valid"]]
-    failed = [(r["requested_key"], r["file_id"], verdict[r["file_id"]]["first_error"])
-              for r in newest if not verdict[r["file_id"]]["is_valid"]]
+        newest = newest.join(requested.withColumnRenamed("requested_key", "series_key"), "series_key", "left_semi")
+    newest = store.keep(newest)
+    # Only each series' newest file can be loaded, so only its lines are parsed and
+    # checked (once); older landings are never read.  There is one such file per series.
+    parsed = landing.parse_landed_observations(landed.join(F.broadcast(newest), "file_id", "left_semi"), series).persist()
+    validation = store.keep(landing.file_verdicts(newest.select("file_id"), parsed.select("file_id", "line_no", "error")))
+    verdicts = newest.join(validation, "file_id")
+    outcome = verdicts.select("series_key", "file_id", "is_valid", "first_error").collect()
+    good = [r["series_key"] for r in outcome if r["is_valid"]]
+    failed = [(r["series_key"], r["file_id"], r["first_error"]) for r in outcome if not r["is_valid"]]
     for key, fid, err in failed:
         log.warning("series %s keeps its rows: newest file %s fails rule %s", key, fid, err)
     # Steps are named after the files they load, so a later run of the same day that
     # finds newer files loads those, and a restart repeats nothing.
-    replace, quarantine = f"replace-{_digest(good)}", f"quarantine-{_digest(failed)}"
+    replace = f"replace-{_digest([(r['series_key'], r['file_id']) for r in outcome if r['is_valid']])}"
+    quarantine = f"quarantine-{_digest(failed)}"
     if good and not store.done(STORE, run_id, replace):
-        chosen = spark.createDataFrame(good, "series_key string, file_id bigint")
-        lines = parsed.join(F.broadcast(chosen.select("file_id")), "file_id", "left_semi") \
-            .drop("file_id", "line_no", "error")
+        chosen = F.broadcast(verdicts.where("is_valid").select("series_key", "file_id"))
+        lines = parsed.join(chosen.select("file_id"), "file_id", "left_semi").drop("file_id", "line_no", "error")
         if trim_currency:
             lines = lines.withColumn("currency", F.rtrim("currency"))
-        current = store.read(STORE)
-        keys = {k for k, _ in good}
-        old_parts = [r["p"] for r in current.where(F.col("series_key").isin(*keys))
-                     .select(store_part().alias("p")).distinct().collect()]
-        new_parts = [r["p"] for r in lines.select(store_part().alias("p")).distinct().collect()]
-        touched = sorted(set(old_parts) | set(new_parts))
+        current = store.read_with_part(STORE)
+        touched = store.keep(current.join(chosen.select("series_key"), "series_key", "left_semi").select(PART)
+                             .union(lines.select(part_name(store_part))).distinct())
         # The touched partitions afterwards: their rows of other series stay,
         # the reloaded series hold exactly their new lines.
-        replaced = changes.replace_series(current, lines, chosen)
-        store.overwrite_parts(STORE, replaced.where(store_part().isin(*touched)), store_part, touched,
-                              run_id=run_id, step=replace)
+        replaced = changes.replace_series(store.read_parts(STORE, touched), lines, chosen, next_id(current, "rate_daily_id"))
+        store.overwrite_parts(STORE, replaced, store_part, touched, run_id=run_id, step=replace)
     if failed and not store.done(QUARANTINE, run_id, quarantine):
-        bad = landing.quarantined_lines(parsed, validation)
-        store.overwrite(QUARANTINE, bad, run_id=run_id, step=quarantine)
+        store.overwrite(QUARANTINE, landing.quarantined_lines(parsed, validation), run_id=run_id, step=quarantine)
     parsed.unpersist()
-    return [k for k, _ in good], failed, validation
+    return good, failed, validation
 
 
 def save_snapshot(store: TableStore, asof_date: dt.date, run_id: str | None = None) -> DataFrame:
@@ -277,7 +267,7 @@ def backfill_snapshots(store: TableStore, today: dt.date, run_id: str | None = N
     """Append replayed snapshots of missed month-ends with new ids."""
     run_id = run_id or f"backfill-{today.isoformat()}"
     snaps = store.read(SNAPSHOTS)
-    rows = rates.backfill_tariff_snapshots(store.read(STORE), snaps, today)
+    rows = store.keep(rates.backfill_tariff_snapshots(store.read(STORE), snaps, today))
     if not store.done(SNAPSHOTS, run_id, "backfill"):
         new = assign_ids(rows, "rate_tariff_monthly_id", next_id(snaps, "rate_tariff_monthly_id"),
                          ["asof_date", "currency", "series_key"], [F.col("asof_date")])
@@ -297,21 +287,26 @@ def upsert_store(store: TableStore, landed: DataFrame, files: DataFrame, run_id:
     active = rates.active_series(series).select("series_key")
     # The newest versions feed both the new-row check and the merge.
     source = source.join(active, "series_key", "left_semi").persist()
-    current = store.read(STORE)
-    touched = [r["p"] for r in source.select(store_part().alias("p")).distinct().collect()]
-    merged = changes.upsert_observations(store.read_parts(STORE, store_part, touched), source,
-                                         next_id(current, "rate_daily_id"), landing.typed_lines(landed)).persist()
-    untouched = current.where(~store_part().isin(*touched)).withColumn("merge_action", F.lit(changes.UNTOUCHED))
+    touched = source.select(part_name(store_part)).distinct()
+    merged = store.keep(changes.upsert_observations(
+        store.read_parts(STORE, touched), source, next_id(store.read(STORE), "rate_daily_id"), landing.typed_lines(landed)))
     if not store.done(STORE, run_id, "upsert"):
-        changed_parts = [r["p"] for r in merged.where(F.col("merge_action").isin("inserted", "updated"))
-                         .select(store_part().alias("p")).distinct().collect()]
-        if changed_parts:
-            rows = merged.where(store_part().isin(*changed_parts)).drop("merge_action")
-            store.overwrite_parts(STORE, rows, store_part, changed_parts, run_id=run_id, step="upsert")
-    # Versions are never rewritten, so `merged` can still be recomputed
-    # from its inputs once the cached source is released.
+        _write_changed(store, STORE, merged, store_part, run_id, "upsert")
+    touched = F.broadcast(merged.select(part_name(store_part)).distinct())
+    untouched = store.read_with_part(STORE).join(touched, PART, "left_anti").drop(PART)
     source.unpersist()
-    return merged.unionByName(untouched)
+    return merged.unionByName(untouched.withColumn("merge_action", F.lit(changes.UNTOUCHED)))
+
+
+def _write_changed(store: TableStore, table: str, merged: DataFrame, part, run_id: str, step: str, note: str | None = None) -> bool:
+    """Write the partitions of `merged` in which a row was inserted or updated."""
+    rows = merged.withColumn(PART, part_name(part))
+    changed = rows.where(F.col("merge_action").isin(changes.INSERTED, changes.UPDATED)).select(PART).distinct()
+    if changed.isEmpty():
+        return False
+    rows = rows.join(F.broadcast(changed), PART, "left_semi").drop(PART, "merge_action")
+    store.overwrite_parts(table, rows, part, run_id=run_id, step=step, note=note)
+    return True
 
 
 # Business sync --------------------------------------------------------------
@@ -329,25 +324,23 @@ class SyncReport:
 
 
 def merge_history(store: TableStore, from_date: dt.date | None, to_date: dt.date | None,
-                  now: dt.datetime, user: str, run_id: str, obs_cutoff: dt.date | None = None) -> DataFrame:
-    """Merge prepared rates into the stored history, rewriting only the
-    partitions with inserted or updated rows.  Returns the merged history
-    with merge_action (persisted; the caller may unpersist it)."""
+                  now: dt.datetime, user: str, run_id: str, obs_cutoff: dt.date | None = None,
+                  note: str | None = None) -> DataFrame:
+    """Merge prepared rates into the stored history.  Only partitions that a
+    rate falls in are read, and only those with inserted or updated rows are
+    rewritten.  Returns the merged history with merge_action."""
     obs = store.read(STORE)
     if obs_cutoff is not None:
         obs = obs.where(F.col("time_period") <= as_date(obs_cutoff))
-    source = business.prepare_rates(obs, store.read(CURRENCIES), from_date, to_date, user)
-    history = store.read(HISTORY)
-    merged = changes.merge_rate_history(history, source, now, user, from_date, to_date).persist()
-    changed = [r["p"] for r in merged.where(F.col("merge_action").isin("inserted", "updated"))
-               .select(history_part().alias("p")).distinct().collect()]
-    if changed:
-        rows = merged.where(history_part().isin(*changed)).drop("merge_action")
-        store.overwrite_parts(HISTORY, rows, history_part, changed, run_id=run_id, step="merge",
-                              note=from_date.isoformat() if from_date else None)
+    source = store.keep(business.prepare_rates(obs, store.read(CURRENCIES), from_date, to_date, user))
+    touched = source.select(part_name(history_part)).distinct()
+    merged = store.keep(changes.merge_rate_history(store.read_parts(HISTORY, touched), source, now, user, from_date, to_date,
+                                                   next_id(store.read(HISTORY), "history_id")))
     # A merge that changes nothing publishes nothing: running it again after
     # a restart gives the same empty change.
-    return merged
+    _write_changed(store, HISTORY, merged, history_part, run_id, "merge", note)
+    untouched = store.read_with_part(HISTORY).join(F.broadcast(touched), PART, "left_anti").select(*merged.drop("merge_action").columns)
+    return merged.unionByName(untouched.withColumn("merge_action", F.lit(changes.UNTOUCHED)))
 
 
 def _anomaly_count(store: TableStore, start: dt.date, today: dt.date, obs_cutoff: dt.date | None) -> int:
@@ -361,10 +354,11 @@ def _anomaly_count(store: TableStore, start: dt.date, today: dt.date, obs_cutoff
 def refresh_master(store: TableStore, now: dt.datetime, user: str, run_id: str, step: str = "refresh") -> SyncReport:
     """Set the master's rates from the history.  The report holds the number
     of changed rows, the user and the time."""
-    refreshed = changes.refresh_currency_master(store.read(CURRENCIES), store.read(HISTORY), now, user).persist()
-    report = SyncReport(refreshed=True, refreshed_rows=refreshed.where(F.col("changed")).count(), user=user, time=now)
-    store.overwrite(CURRENCIES, refreshed.drop("changed"), run_id=run_id, step=step)
-    refreshed.unpersist()
+    seen = Observation()
+    refreshed = changes.refresh_currency_master(store.read(CURRENCIES), store.read(HISTORY), now, user)
+    # Counted while the table is written.
+    store.overwrite(CURRENCIES, refreshed.observe(seen, F.count_if("changed").alias("n")).drop("changed"), run_id=run_id, step=step)
+    report = SyncReport(refreshed=True, refreshed_rows=seen.get["n"], user=user, time=now)
     log.info("currency master refreshed: %d rows by %s at %s", report.refreshed_rows, user, now)
     return report
 
@@ -386,13 +380,13 @@ def sync_currencies(store: TableStore, today: dt.date, now: dt.datetime, user: s
     report.start_date = start
     if not store.done(HISTORY, run_id, "merge"):
         if history.isEmpty():
-            merge_history(store, None, None, now, user, run_id, obs_cutoff).unpersist()
+            merge_history(store, None, None, now, user, run_id, obs_cutoff, note=start and start.isoformat())
             report.merged = True
         else:
             report.first_audit_anomalies = _anomaly_count(store, start, today, obs_cutoff)
             log.info("audit before merge: %d anomalies", report.first_audit_anomalies)
             if report.first_audit_anomalies > 0:
-                merge_history(store, start, today, now, user, run_id, obs_cutoff).unpersist()
+                merge_history(store, start, today, now, user, run_id, obs_cutoff, note=start and start.isoformat())
                 report.merged = True
     else:
         report.merged = True

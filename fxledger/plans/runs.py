@@ -349,7 +349,7 @@ def refresh_currency_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_rate_history(spark: SparkSession, folder: str) -> DataFrame:
     store = jobs.open_store(spark, folder, [jobs.STORE, jobs.CURRENCIES, jobs.HISTORY], "repair")
-    jobs.merge_history(store, None, None, RUN_TIME, RUN_USER, run_id="repair").unpersist()
+    jobs.merge_history(store, None, None, RUN_TIME, RUN_USER, run_id="repair")
     obs = store.read(jobs.STORE)
     first = obs.agg(F.min("time_period").alias("d")).first()["d"]
     a = audit.audit_history(obs, store.read(jobs.HISTORY), store.read(jobs.CURRENCIES), first, BUSINESS_DATE)

@@ -1,46 +1,30 @@
-"""Versioned Parquet tables with atomic publication.
-
-Plain Parquet has no transactions: overwriting a path that a plan reads
-destroys it, and a crash mid-write leaves a partial table.  So every write
-goes to a new version directory, and a table's content is whatever its
-commit log names.  A commit is one small JSON file written by one Spark job
-(its output appears only when the job commits), listing for each touched
-partition the directory that now holds it.  Readers resolve the log and read
-only committed directories, so they never see a partial table; a crash
-before the commit leaves the previous version in place.  Commits also carry
-a run id and a step name, which lets a restarted job skip steps that were
-already published.
-
-Tables are partitioned by a key expression (for example series and year), so
-a change rewrites only the partitions it touches.  One writer per table is
-assumed.
+"""Tables that a run changes, in one folder per run.
+
+A run leaves the tables it starts from as they are.  It writes only the
+partitions that it changes, with Spark's partitioned writer and dynamic
+partition overwrite, and a table then reads as its changed partitions plus the
+rest of the source.  So a change costs what its partitions cost, however the
+source is laid out, and a stopped run never harms the source.
+
+A step that is finished leaves a small mark, by which a restarted run skips it.
+Steps can be repeated: one that was stopped while Spark moved its partitions
+into place runs again and gives the same rows.  One writer per folder is
+assumed, and a table read before a change must be read again after it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("kind", T.StringType()),       # 'full' replaces every partition
-    T.StructField("part", T.StringType()),       # partition key text, NULL for a whole table
-    T.StructField("path", T.StringType()),       # NULL when the partition is dropped
-    T.StructField("schema", T.StringType()),     # on one entry of each version
-    T.StructField("run_id", T.StringType()),
-    T.StructField("step", T.StringType()),
-    T.StructField("committed_at", T.StringType()),
-    T.StructField("note", T.StringType()),       # what a restart of the step must know
-])
-
 PartFn = Callable[[], Column]
+PART, LIVE = "_part", "_live"
+MARK_SCHEMA = "at long, table string, run_id string, step string, note string"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -56,166 +40,140 @@ def new_store_root(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/fxledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def whole_table() -> Column:
+    """Partition function of a table that is always written whole."""
+    return F.lit("all")
+
+
+def part_name(part: PartFn) -> Column:
+    """Name of a row's partition, in column `_part`."""
+    return F.coalesce(part().cast("string"), F.lit("none")).alias(PART)
+
+
 class TableStore:
-    """Versioned tables under one root folder."""
+    """Tables under one folder.
+
+    `sources` names for each table that exists already its Parquet path and the
+    function that tells the partition of a row."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sources: Mapping[str, tuple[str, PartFn]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commit logs read so far; valid while this object is the only writer.
-        self._logs: dict[str, list] = {}
+        self.sources = dict(sources or {})
+        self._marks: list | None = None
+        self._schemas: dict[str, T.StructType] = {}
 
-    # Log --------------------------------------------------------------------
+    # Finished steps -------------------------------------------------------------
 
-    def _log_dir(self, table: str) -> str:
-        return f"{self.root}/{table}/_log"
-
-    def log(self, table: str) -> list:
-        if table not in self._logs:
+    def marks(self, table: str) -> list:
+        """Finished changes of a table, oldest first."""
+        if self._marks is None:
             try:
-                df = self.spark.read.schema(LOG_SCHEMA).json(self._log_dir(table))
-                self._logs[table] = df.select(*LOG_SCHEMA.fieldNames()).collect()
+                found = self.spark.read.schema(MARK_SCHEMA).json(f"{self.root}/_steps").collect()
+                self._marks = sorted(map(tuple, found))
             except AnalysisException:
-                return []
-        return self._logs[table]
-
-    def _next_version(self, entries: list) -> int:
-        return 1 + max((e["version"] for e in entries), default=0)
-
-    def _commit(self, table: str, version: int, kind: str, parts: Iterable[tuple[str | None, str | None]],
-                schema: T.StructType, run_id: str | None, step: str | None, note: str | None = None) -> None:
-        now = dt.datetime.now(dt.timezone.utc).isoformat()
-        rows = [(version, kind, part, path, None if i else schema.json(), run_id, step, now, note)
-                for i, (part, path) in enumerate(parts)]
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self._log_dir(table)}/v={version:09d}-{uuid.uuid4().hex[:12]}"))
-        self._logs.pop(table, None)
-
-    def current(self, table: str, entries: list | None = None) -> tuple[dict, T.StructType | None]:
-        """Committed partitions {part: path} and the table schema."""
-        entries = self.log(table) if entries is None else entries
-        if not entries:
-            return {}, None
-        entries = sorted(entries, key=lambda e: e["version"])
-        last_full = max((e["version"] for e in entries if e["kind"] == "full"), default=0)
-        parts: dict = {}
-        for e in entries:
-            if e["version"] < last_full:
-                continue
-            parts[e["part"]] = e["path"]
-        schema = T.StructType.fromJson(json.loads(next(e["schema"] for e in reversed(entries) if e["schema"])))
-        return {k: v for k, v in parts.items() if v is not None}, schema
+                self._marks = []
+        return [m for m in self._marks if m[1] == table]
+
+    def _mark(self, table: str, run_id: str | None, step: str | None, note: str | None) -> None:
+        self.marks(table)
+        mark = (1 + len(self._marks), table, run_id, step, note)
+        self.spark.createDataFrame([mark], MARK_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_steps")
+        self._marks.append(mark)
+
+    def done(self, table: str, run_id: str, step: str) -> bool:
+        """Whether `step` of run `run_id` finished its change of the table."""
+        return any(m[2:4] == (run_id, step) for m in self.marks(table))
+
+    def note(self, table: str, run_id: str, step: str) -> str | None:
+        """What the step left for a restart to know."""
+        return next((m[4] for m in self.marks(table) if m[2:4] == (run_id, step)), None)
 
     def version(self, table: str) -> int:
-        """Number of the table's latest commit (0 when it has none)."""
-        return max((e["version"] for e in self.log(table)), default=0)
+        """Number of changes the table has seen."""
+        return len(self.marks(table))
 
     def last_step(self, table: str) -> str | None:
-        """Step name of the table's latest commit."""
-        entries = self.log(table)
-        if not entries:
-            return None
-        return max(entries, key=lambda e: e["version"])["step"]
+        """Step that changed the table last."""
+        return self.marks(table)[-1][3] if self.marks(table) else None
 
     def exists(self, table: str) -> bool:
-        return bool(self.log(table))
-
-    def done(self, table: str, run_id: str, step: str) -> bool:
-        """Whether a commit of `step` in run `run_id` was published."""
-        return any(e["run_id"] == run_id and e["step"] == step for e in self.log(table))
+        return bool(self.marks(table)) or table in self.sources
 
-    def note(self, table: str, run_id: str, step: str) -> str | None:
-        """Note left by the commit of `step` in run `run_id`."""
-        return next((e["note"] for e in self.log(table) if e["run_id"] == run_id and e["step"] == step), None)
+    # Reading ----------------------------------------------------------------------
 
-    # Read / write -------------------------------------------------------------
+    def _changed(self, table: str) -> DataFrame | None:
+        if not self.marks(table):
+            return None
+        path = f"{self.root}/{table}"
+        if table not in self._schemas:
+            # Names of partitions may look like dates or numbers and are text all the same.
+            found = self.spark.read.parquet(path).drop(PART).schema
+            self._schemas[table] = T.StructType([*found, T.StructField(PART, T.StringType())])
+        return self.spark.read.schema(self._schemas[table]).parquet(path)
+
+    def read_with_part(self, table: str) -> DataFrame:
+        """The table's rows with the name of their partition in `_part`."""
+        if not self.exists(table):
+            raise KeyError(f"table {table} does not exist in {self.root}")
+        changed = self._changed(table)
+        rows = None if changed is None else changed.where(LIVE).drop(LIVE)
+        if table not in self.sources:
+            return rows
+        path, part = self.sources[table]
+        source = self.spark.read.parquet(path).withColumn(PART, part_name(part))
+        if changed is None:
+            return source
+        # Names alone, of which there are few: this reads no rows.
+        names = F.broadcast(changed.select(PART).distinct())
+        return source.join(names, PART, "left_anti").select(*rows.columns).unionByName(rows)
 
     def read(self, table: str) -> DataFrame:
-        parts, schema = self.current(table)
-        if schema is None:
-            raise KeyError(f"table {table} has no committed version in {self.root}")
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*sorted(parts.values()))
-
-    def read_parts(self, table: str, part: PartFn, parts: Iterable[str]) -> DataFrame:
-        """Rows of the named partitions only (their files alone are read,
-        once the table is partitioned by `part`)."""
-        current, schema = self.current(table)
-        if schema is None:
-            raise KeyError(f"table {table} has no committed version in {self.root}")
-        if None in current:
-            return self.read(table).where(part().isin(*parts))
-        paths = sorted({current[p] for p in parts if p in current})
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def import_table(self, table: str, path: str, run_id: str | None = None) -> None:
-        """Publish an existing Parquet dataset as the table's content, by
-        reference (nothing is copied)."""
-        schema = self.spark.read.parquet(path).schema
-        entries = self.log(table)
-        self._commit(table, self._next_version(entries), "full", [(None, path)], schema, run_id, "import")
-
-    def overwrite(self, table: str, df: DataFrame, part: PartFn | None = None,
-                  run_id: str | None = None, step: str | None = None, note: str | None = None) -> None:
-        """Publish `df` as the whole table."""
-        entries = self.log(table)
-        version = self._next_version(entries)
-        written = self._write_parts(table, version, df, part)
-        parts = list(written.items()) or [(None, None)]
-        self._commit(table, version, "full", parts, df.schema, run_id, step, note)
-
-    def overwrite_parts(self, table: str, df: DataFrame, part: PartFn, touched: Iterable[str] = (),
+        return self.read_with_part(table).drop(PART)
+
+    def read_parts(self, table: str, parts: DataFrame) -> DataFrame:
+        """Rows of the partitions that `parts` names in `_part`."""
+        return self.read_with_part(table).join(F.broadcast(parts.select(PART).distinct()), PART, "left_semi").drop(PART)
+
+    # Writing ----------------------------------------------------------------------
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`rows` written to a folder of their own, which no later change touches."""
+        path = f"{self.root}/_kept/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def overwrite_parts(self, table: str, rows: DataFrame, part: PartFn, touched: DataFrame | Iterable[str] = (),
                         run_id: str | None = None, step: str | None = None, note: str | None = None) -> None:
-        """Publish `df` as the full new content of the partitions it holds
-        plus `touched` ones (which it may leave empty); other partitions
-        keep their files."""
-        entries = self.log(table)
-        current, _ = self.current(table, entries)
-        if None in current:
-            # The table is one unpartitioned dataset: rewrite it partitioned.
-            keep = self.read(table)
-            new_parts = {r["p"] for r in df.select(part().alias("p")).distinct().collect()} | set(touched)
-            keep = keep.where(~part().isin(*new_parts)) if new_parts else keep
-            self.overwrite(table, keep.unionByName(df.select(*keep.columns)), part, run_id, step, note)
-            return
-        version = self._next_version(entries)
-        written = self._write_parts(table, version, df, part)
-        dropped = [(p, None) for p in set(touched) if p not in written and p in current]
-        parts = list(written.items()) + dropped
-        if not parts:
-            parts = [(next(iter(current), None), current.get(next(iter(current), None)))]
-        self._commit(table, version, "partial", parts, df.schema, run_id, step, note)
-
-    def append(self, table: str, df: DataFrame, part: PartFn, key: list[str] | None = None,
+        """Make `rows` the whole content of the partitions they fall in, and of
+        those named in `touched`, which they may leave empty.  Other partitions stay."""
+        # A partition without rows keeps one that does not count, so that it replaces the old
+        # one.  So does the table itself, which then exists even when it is empty.
+        empty = self.spark.createDataFrame([("-",), *([] if isinstance(touched, DataFrame) else [(t,) for t in touched])], f"{PART} string")
+        if isinstance(touched, DataFrame):
+            empty = empty.unionByName(touched.select(PART))
+        empty = empty.distinct().withColumn(LIVE, F.lit(False))
+        live = rows.withColumn(LIVE, F.lit(True)).withColumn(PART, part_name(part))
+        (live.unionByName(empty, allowMissingColumns=True).hint("rebalance", PART)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(f"{self.root}/{table}"))
+        self._mark(table, run_id, step, note)
+
+    def overwrite(self, table: str, rows: DataFrame, part: PartFn = whole_table, run_id: str | None = None,
+                  step: str | None = None, note: str | None = None) -> None:
+        """Make `rows` the whole table."""
+        before = self.read_with_part(table).select(PART) if self.exists(table) else ()
+        self.overwrite_parts(table, rows, part, before, run_id, step, note)
+
+    def append(self, table: str, rows: DataFrame, part: PartFn, key: list[str] | None = None,
                run_id: str | None = None, step: str | None = None) -> None:
         """Add rows to a table, rewriting only the partitions they fall in.
-        With `key`, the append fails (publishing nothing) when a key value
+        With `key`, the append fails and changes nothing when a key value
         would occur twice in those partitions."""
-        if not self.exists(table):
-            self.overwrite(table, df, part, run_id, step)
-            return
-        parts = [r["p"] for r in df.select(part().alias("p")).distinct().collect()]
-        old = self.read_parts(table, part, parts)
-        combined = old.unionByName(df.select(*old.columns))
+        if self.exists(table):
+            old = self.read_parts(table, rows.select(part_name(part)))
+            rows = old.unionByName(rows.select(*old.columns))
         if key:
-            dup = combined.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
-            if dup:
-                raise ValueError(f"append to {table} repeats key {dict(zip(key, dup[0][:len(key)]))}")
-        self.overwrite_parts(table, combined, part, parts, run_id, step)
-
-    def _write_parts(self, table: str, version: int, df: DataFrame, part: PartFn | None) -> dict:
-        # A stopped attempt may have left files of this version, so each has its own folder.
-        base = f"{self.root}/{table}/data/v={version:09d}-{uuid.uuid4().hex[:12]}"
-        if part is None:
-            df.write.mode("errorifexists").parquet(base)
-            return {None: base}
-        # Rebalancing gives a partition one file, and several once it is large.
-        (df.withColumn("_pid", F.xxhash64(part())).hint("rebalance", "_pid")
-         .write.mode("errorifexists").partitionBy("_pid").parquet(base))
-        # Read from the files, so that `df` is computed once.
-        written = self.spark.read.schema(T.StructType([*df.schema, T.StructField("_pid", T.LongType())])).parquet(base)
-        keys = written.select(part().alias("p"), "_pid").distinct().collect()
-        return {r["p"]: f"{base}/_pid={r['_pid']}" for r in keys}
+            repeated = rows.groupBy(*key).count().where("count > 1").limit(1).collect()
+            if repeated:
+                raise ValueError(f"append to {table} repeats key {dict(zip(key, repeated[0][:len(key)]))}")
+        self.overwrite_parts(table, rows, part, run_id=run_id, step=step)

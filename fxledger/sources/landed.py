@@ -169,7 +169,8 @@ def latest_landed_values(landed: DataFrame, files: DataFrame, series: DataFrame,
     that break a rule are skipped inside the aggregate rather than by a
     filter, so their text is parsed once."""
     lines = loadable_lines(landed, series)
-    stamped = lines.join(files.select("file_id", "landed_at"), "file_id", "inner")
+    # Lines of a file without a manifest entry count as the oldest.
+    stamped = lines.join(files.select("file_id", "landed_at"), "file_id", "left")
     return pick_newest(stamped, with_feed_columns)
 
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fxledger.operators.windows import DEFAULT_LADDER, DEFAULT_WINDOWS
-from fxledger.plans.store import TableStore
+from fxledger.plans.store import TableStore, whole_table
+from fxledger.streaming.landing import merge_batch
 
 RESULT = "tariff_rates"
 
@@ -103,22 +104,8 @@ def running_tariffs(rows: DataFrame) -> DataFrame:
 
 def stream_tariffs(store: TableStore, rows: DataFrame, checkpoint: str) -> None:
     """Merge each batch's updated series into table `tariff_rates`."""
-    def part():
-        return F.col("currency")
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        step = f"batch-{batch_id}"
-        if store.exists(RESULT) and store.done(RESULT, checkpoint, step):
-            return
-        batch = batch.persist()
-        parts = [r["p"] for r in batch.select(part().alias("p")).distinct().collect()]
-        if not store.exists(RESULT):
-            store.overwrite(RESULT, batch, part, run_id=checkpoint, step=step)
-        elif parts:
-            old = store.read_parts(RESULT, part, parts).join(
-                batch.select("currency", "series_key"), ["currency", "series_key"], "left_anti")
-            store.overwrite_parts(RESULT, old.unionByName(batch), part, parts, run_id=checkpoint, step=step)
-        batch.unpersist()
+        merge_batch(store, RESULT, batch, ["currency", "series_key"], whole_table, checkpoint, batch_id)
 
     q = (running_tariffs(rows).writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

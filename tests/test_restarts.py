@@ -18,25 +18,43 @@ def part():
     return F.col("k").cast("string")
 
 
-def test_stop_between_data_and_commit(spark, monkeypatch):
+def test_step_stopped_before_its_mark_is_repeated(spark, monkeypatch):
     store = TableStore(spark, new_store_root(spark, "t-stop"))
     store.overwrite("t", spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), part)
     new = spark.createDataFrame([(2, "c")], "k int, v string")
     with monkeypatch.context() as m:
-        m.setattr(TableStore, "_commit", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        m.setattr(TableStore, "_mark", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
-            store.overwrite_parts("t", new, part)
+            store.overwrite_parts("t", new, part, run_id="r", step="s")
     restarted = TableStore(spark, store.root)
-    assert sorted(map(tuple, restarted.read("t").collect())) == [(1, "a"), (2, "b")]
-    restarted.overwrite_parts("t", new, part)
+    assert not restarted.done("t", "r", "s")
+    restarted.overwrite_parts("t", new, part, run_id="r", step="s")
+    assert TableStore(spark, store.root).done("t", "r", "s")
     assert sorted(map(tuple, restarted.read("t").collect())) == [(1, "a"), (2, "c")]
 
 
-def test_parts_replace_rows_of_a_whole_table(spark):
-    store = TableStore(spark, new_store_root(spark, "t-whole"))
-    store.overwrite("t", spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
-    store.overwrite_parts("t", spark.createDataFrame([(2, "c")], "k int, v string"), part)
-    assert sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (2, "c")]
+def test_only_changed_partitions_of_a_source_are_written(spark, tmp_path):
+    source = str(tmp_path / "t.parquet")
+    spark.createDataFrame([(1, "a"), (2, "b"), (2, "x"), (3, "c")], "k int, v string").coalesce(1).write.parquet(source)
+    store = TableStore(spark, new_store_root(spark, "t-source"), {"t": (source, part)})
+    assert store.read("t").count() == 4
+    rows = store.read("t").where("k = 2 and v = 'b'").unionByName(spark.createDataFrame([(4, "d")], "k int, v string"))
+    store.overwrite_parts("t", rows, part, ["3"])
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "a"), (2, "b"), (4, "d")]
+    assert {r[0] for r in spark.read.parquet(f"{store.root}/t").select("_part").distinct().collect()} == {"-", "2", "3", "4"}
+    # A change may read the partitions that it replaces.
+    store.overwrite_parts("t", store.read("t").where("k < 3").withColumn("v", F.upper("v")), part)
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "A"), (2, "B"), (4, "d")]
+    store.overwrite("t", store.read("t").where("k = 1"), part)
+    assert list(map(tuple, store.read("t").collect())) == [(1, "A")]
+    assert spark.read.parquet(source).count() == 4
+
+
+def test_empty_table(spark):
+    store = TableStore(spark, new_store_root(spark, "t-empty"))
+    assert not store.exists("t")
+    store.overwrite("t", spark.createDataFrame([], "k int, v string"), part)
+    assert store.exists("t") and store.read("t").columns == ["k", "v"] and store.read("t").isEmpty()
 
 
 def test_second_ingest_of_a_day_loads_newer_files(spark, sf0001):
@@ -94,9 +112,9 @@ def test_partitions_have_one_file_each(spark, sf0001):
     rates_table = Tables(spark, sf0001).daily_rates
     store = TableStore(spark, new_store_root(spark, "t-files"))
     store.overwrite("t", rates_table.repartition(16), jobs.store_part)
-    parts, _ = store.current("t")
     stored = store.read("t")
-    assert len(stored.inputFiles()) == len(parts)
+    files = spark.read.parquet(f"{store.root}/t").select("_part", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("_part").distinct().count()
     assert stored.count() == rates_table.count()
 
 
@@ -105,3 +123,36 @@ def test_snapshot_job_returns_what_it_inserted(spark, sf0001):
     assert jobs.monthly_snapshot(store, dt.date(2026, 12, 30)).count() == 0
     inserted = jobs.monthly_snapshot(store, dt.date(2027, 1, 31))
     assert {r["asof_date"] for r in inserted.collect()} == {dt.date(2027, 1, 31)}
+
+
+def test_sync_of_an_empty_history_resumes_from_its_start_date(spark, sf0001):
+    def synced(name, stop):
+        store = jobs.open_store(spark, sf0001, [jobs.STORE, jobs.CURRENCIES, jobs.HISTORY], name)
+        store.overwrite(jobs.HISTORY, store.read(jobs.HISTORY).limit(0), jobs.history_part)
+        args = (store, runs.BUSINESS_DATE, runs.RUN_TIME, runs.RUN_USER, "r")
+        if stop:
+            with pytest.raises(jobs.StopRequested):
+                jobs.sync_currencies(*args, stop_after="merge")
+        report = jobs.sync_currencies(*args)
+        return report.start_date, report.second_audit_anomalies, report.refreshed, sorted(map(tuple, store.read(jobs.CURRENCIES).collect()))
+
+    assert synced("t-empty-stop", True) == synced("t-empty-once", False)
+
+
+def test_negative_rates_have_inverses(spark):
+    from decimal import Decimal
+    from fxledger.operators.checks import expected_inverse
+    rows = [("-2", "-0.5"), ("-0.000001", None), ("0.000001", None), ("0", None), (None, None), ("0.0000011", "909090.909090909091")]
+    df = spark.createDataFrame(rows, "r string, want string").select(expected_inverse(F.col("r").cast("decimal(18,12)")), F.col("want"))
+    assert all(got == (want and Decimal(want)) for got, want in df.collect())
+
+
+def test_lines_of_unlisted_files_are_the_oldest(spark, sf0001):
+    from fxledger.sources import landed
+    t = Tables(spark, sf0001)
+    newest = landed.latest_landed_values(t.obs_landed, t.obs_files, t.rate_series)
+    chosen = newest.groupBy("file_id").count().orderBy(F.desc("count")).first()["file_id"]
+    fewer = landed.latest_landed_values(t.obs_landed, t.obs_files.where(F.col("file_id") != chosen), t.rate_series)
+    assert fewer.count() == newest.count()
+    only = t.obs_landed.where(F.col("file_id") == chosen)
+    assert landed.latest_landed_values(only, t.obs_files.limit(0), t.rate_series).count() > 0
