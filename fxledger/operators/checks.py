@@ -3,6 +3,9 @@ is a query that returns the rows breaking it."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +89,9 @@ def _over_width(df: DataFrame, table: str, row_ref: Column, widths: dict[str, in
                  F.lit(w).alias("width"))
         for c, w in widths.items()])
     over = F.filter(cells, lambda s: F.coalesce(s["value_length"] > s["width"], F.lit(False)))
-    return (df.select(row_ref.alias("row_ref"), F.explode(over).alias("c"))
+    # A plain condition first: few rows have a long value, and only those need the array.
+    long_value = reduce(or_, [F.length(F.col(c)) > w for c, w in widths.items()])
+    return (df.where(long_value).select(row_ref.alias("row_ref"), F.explode(over).alias("c"))
             .select(F.lit(table).alias("table_name"), "row_ref", "c.column_name",
                     "c.value_length", "c.width"))
 

@@ -20,6 +20,8 @@ from fxledger.functions.exprs import as_date
 from fxledger.functions.ids import assign_ids, next_id
 from fxledger.operators import audit, business, changes, rates
 from fxledger.operators.checked_load import check_store_load
+from fxledger.operators.file_columns import preview_files, profile_columns
+from fxledger.operators.landing_profile import profile_landed_files
 from fxledger.plans.store import PART, TableStore, new_store_root, part_name, whole_table
 from fxledger.sources import landed as landing
 from fxledger.sources import raw_files, reference
@@ -39,6 +41,8 @@ FILE_CHECKS = "landed_file_checks"
 QUARANTINE = "quarantined_lines"
 RAW_LINES = "raw_file_records"
 REJECTED_FILES = "rejected_files"
+FILE_COLUMNS = "file_columns"
+FILE_PREVIEWS = "file_previews"
 # Shares that the currencies of a year are split into.
 CURRENCY_BUCKETS = 4
 
@@ -119,11 +123,13 @@ def load_reference_lists(store: TableStore, catalog_lines: DataFrame, codelist_d
 
 def ingest_daily(store: TableStore, landed: DataFrame, files: DataFrame, catalog_lines: DataFrame,
                  codelist_docs: DataFrame, today: dt.date, now: dt.datetime, user: str,
-                 run_id: str | None = None, stop_after: str | None = None) -> IngestReport:
+                 run_id: str | None = None, stop_after: str | None = None,
+                 rejected: DataFrame | None = None) -> IngestReport:
     """Replace each active tracked series with its newest landed file when
     that file passes validation; keep the old rows otherwise.  Load the
     reference lists when empty, quarantine failed files' lines, and save
-    today's tariff snapshot when one is due."""
+    today's tariff snapshot when one is due.  `rejected` names files that fail
+    before their lines are looked at (file_id, fault)."""
     run_id = run_id or f"ingest-{today.isoformat()}"
     report = IngestReport()
     load_reference_lists(store, catalog_lines, codelist_docs, now, user, run_id, report)
@@ -131,7 +137,7 @@ def ingest_daily(store: TableStore, landed: DataFrame, files: DataFrame, catalog
 
     series = store.read(SERIES)
     active = rates.active_series(series).select(F.col("series_key").alias("requested_key")).distinct()
-    good, failed, validation = reload_series(store, landed, files, series, active, run_id, trim_currency=True)
+    good, failed, validation = reload_series(store, landed, files, series, active, run_id, trim_currency=True, rejected=rejected)
     report.replaced_series = good
     report.failed_series = failed
     _maybe_stop(stop_after, "replace")
@@ -146,6 +152,16 @@ def ingest_daily(store: TableStore, landed: DataFrame, files: DataFrame, catalog
     return report
 
 
+def profile_files(store: TableStore, files: DataFrame, landed: DataFrame, run_id: str) -> DataFrame:
+    """Profile every landed file: store the profile of its columns and the
+    preview of its lines, and return one row of sizes and counts per file."""
+    parts = {FILE_COLUMNS: lambda: profile_columns(files, landed), FILE_PREVIEWS: lambda: preview_files(landed)}
+    for name, rows in parts.items():
+        if not store.done(name, run_id, "profile"):
+            store.overwrite(name, rows(), run_id=run_id, step="profile")
+    return profile_landed_files(files, landed)
+
+
 def read_raw_files(store: TableStore, raw: DataFrame, run_id: str) -> DataFrame:
     """Store the bodies of downloaded files as files and read their lines.
     Rejected files give no lines; they are stored with their fault."""
@@ -181,15 +197,15 @@ def validate_files(store: TableStore, landed: DataFrame, files: DataFrame, serie
                    run_id: str) -> DataFrame:
     """Check every landed file and store the verdicts, then the lines of
     failed files with the rule each breaks.  Returns the verdicts."""
-    if not store.done(FILE_CHECKS, run_id, "validate"):
-        store.overwrite(FILE_CHECKS, landing.validate_landed_files(files, landed, series), run_id=run_id,
+    if not (store.done(FILE_CHECKS, run_id, "validate") and store.done(QUARANTINE, run_id, "validate")):
+        # Lines are parsed and checked once, without the columns that only a few will need.
+        lines = store.keep(landing.parse_landed_observations(landed, series, keep_feed_columns=False))
+        store.overwrite(FILE_CHECKS, landing.file_verdicts(files, lines), run_id=run_id, step="validate")
+        faulty = landing.quarantined_lines(lines, store.read(FILE_CHECKS)).select(*landing.LINE_KEY, "error", "first_error")
+        typed = landing.typed_lines(landed).join(faulty.select("file_id").distinct(), "file_id", "left_semi")
+        store.overwrite(QUARANTINE, typed.join(faulty, landing.LINE_KEY).dropDuplicates(landing.LINE_KEY), run_id=run_id,
                         step="validate")
-    verdicts = store.read(FILE_CHECKS)
-    if not store.done(QUARANTINE, run_id, "validate"):
-        suspects = landed.join(verdicts.where(~F.col("is_valid")), "file_id", "left_semi")
-        lines = landing.parse_landed_observations(suspects, series)
-        store.overwrite(QUARANTINE, landing.quarantined_lines(lines, verdicts), run_id=run_id, step="validate")
-    return verdicts
+    return store.read(FILE_CHECKS)
 
 
 def _digest(chosen: list[tuple]) -> str:
@@ -197,7 +213,8 @@ def _digest(chosen: list[tuple]) -> str:
 
 
 def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series: DataFrame,
-                  requested: DataFrame | None, run_id: str, trim_currency: bool = False):
+                  requested: DataFrame | None, run_id: str, trim_currency: bool = False,
+                  rejected: DataFrame | None = None):
     """Full replace of each requested series (all when `requested` is None)
     whose newest landed file has no broken rule: its stored rows go,
     whatever their dates, and it then holds exactly that file's lines (none
@@ -213,6 +230,10 @@ def reload_series(store: TableStore, landed: DataFrame, files: DataFrame, series
     parsed = landing.parse_landed_observations(landed.join(F.broadcast(newest), "file_id", "left_semi"), series).persist()
     validation = store.keep(landing.file_verdicts(newest.select("file_id"), parsed.select("file_id", "line_no", "error")))
     verdicts = newest.join(validation, "file_id")
+    if rejected is not None:
+        verdicts = (verdicts.join(rejected.select("file_id", "fault"), "file_id", "left")
+                    .withColumn("is_valid", F.col("is_valid") & F.col("fault").isNull())
+                    .withColumn("first_error", F.coalesce("fault", "first_error")))
     outcome = verdicts.select("series_key", "file_id", "is_valid", "first_error").collect()
     good = [r["series_key"] for r in outcome if r["is_valid"]]
     failed = [(r["series_key"], r["file_id"], r["first_error"]) for r in outcome if not r["is_valid"]]
@@ -411,6 +432,39 @@ def sync_currencies(store: TableStore, today: dt.date, now: dt.datetime, user: s
     return report
 
 
+# Whole night -----------------------------------------------------------------
+
+@dataclass
+class NightReport:
+    """What both halves of a nightly run did."""
+    ingest: IngestReport
+    sync: SyncReport
+
+
+def nightly_run(store: TableStore, raw: DataFrame, landed: DataFrame, files: DataFrame, catalog_lines: DataFrame,
+                codelist_docs: DataFrame, today: dt.date, now: dt.datetime, user: str, run_id: str | None = None,
+                stop_after: str | None = None) -> NightReport:
+    """Read the downloaded files, load them with those landed before into the
+    technical store, then bring the business history and master up to date.
+
+    One run id spans all steps, so a run that stopped anywhere, between the
+    layers too, goes on from there when it is started again.  A downloaded file
+    that is rejected counts as one that fails validation: its series keeps its
+    rows."""
+    run_id = run_id or f"night-{today.isoformat()}"
+    new_lines = read_raw_files(store, raw, run_id)
+    _maybe_stop(stop_after, "read")
+    manifest = ["file_id", "requested_key", "landed_at"]
+    ingest = ingest_daily(store, landed.unionByName(new_lines), files.select(*manifest).unionByName(raw.select(*manifest)),
+                          catalog_lines, codelist_docs, today, now, user, run_id, stop_after, store.read(REJECTED_FILES))
+    _maybe_stop(stop_after, "ingest")
+    sync = sync_currencies(store, today, now, user, run_id, stop_after)
+    log.info("night of %s: %d series replaced, %d kept; %s anomalies before the merge and %s after; master %s", today,
+             len(ingest.replaced_series), len(ingest.failed_series), sync.first_audit_anomalies, sync.second_audit_anomalies,
+             "refreshed" if sync.refreshed else "left as it was")
+    return NightReport(ingest, sync)
+
+
 def replay_sync(store: TableStore, first_day: dt.date, last_day: dt.date, user: str,
                 run_hour: int = 18) -> list[SyncReport]:
     """Run the business sync each evening from `first_day` to `last_day`,

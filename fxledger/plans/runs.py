@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger.operators import anomalies, audit, business, checks, file_columns, periods, profiling, rates
-from fxledger.operators.landing_profile import profile_landed_files as _profile_files
 from fxledger.operators import changes
 from fxledger.plans import jobs
 from fxledger.sources import landed as landing
@@ -265,7 +264,7 @@ def auto_parse_datetime(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return _profile_files(t.obs_files, t.obs_landed).summary
+    return jobs.profile_files(jobs.open_store(spark, folder, [], "profile"), t.obs_files, t.obs_landed, "profile")
 
 
 def preview_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,6 +289,7 @@ def rate_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
 MASTER_COLUMNS = ["currency_id", "symbol", "spot_rate", "tariff_rate", "inverse_rate", "modified_by",
                   "updated_at"]
 STORE_COLUMNS = ["currency", "time_period", "series_key", "obs_value", "obs_status"]
+HISTORY_COLUMNS = ["currency_id", "valid_from", "valid_to", "rate", "inverse_rate", "modified_by", "updated_at"]
 REPLAY_FIRST_DAY = dt.date(2026, 12, 1)
 
 
@@ -395,6 +395,13 @@ def _ingest(spark: SparkSession, folder: str, name: str, stop_after: str | None)
     return store.read(jobs.STORE).select(*STORE_COLUMNS)
 
 
+def nightly_rate_run(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.SERIES, jobs.SNAPSHOTS, jobs.CURRENCIES, jobs.HISTORY], "night")
+    jobs.nightly_run(store, t.raw_files, t.obs_landed, t.obs_files, t.catalog_lines, t.codelist_docs, BUSINESS_DATE, RUN_TIME, RUN_USER)
+    return store.read(jobs.HISTORY).select(*HISTORY_COLUMNS)
+
+
 def ingest_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "ingest", None)
 
