@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +37,14 @@ class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
     For tokenizers that ignore case, drop white space and part letters from
-    punctuation, the ids of a text are the ids of its words in order.
+    punctuation, the ids of a text are the ids of its words in order.  A text
+    with a special token in it is encoded whole, since those do heed case.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -68,6 +70,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """(row, ids) of each text."""
+        marked = np.zeros(len(texts), dtype=bool)
+        for token in self.special:
+            marked |= pc.match_substring(texts, token, ignore_case=True).fill_null(False).to_numpy(zero_copy_only=False)
         for words in split_words(texts, lower=True, cut_marks=True):
             if len(self.hashes) > REMEMBERED_WORDS:
                 self._forget()
@@ -82,8 +87,11 @@ class WordEncoder:
             n = self.sizes[at]
             ends = np.concatenate(([0], np.cumsum(n)))
             tokens = self.tokens[np.repeat(self.begins[at] - ends[:-1], n) + np.arange(ends[-1])]
-            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-                yield words.first + i, tokens[ends[a]:ends[b]]
+            for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:]), words.first):
+                if marked[i]:
+                    yield i, np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+                else:
+                    yield i, tokens[ends[a]:ends[b]]
 
 
 @lru_cache(maxsize=1)

@@ -150,8 +150,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     predicted (1 from a score of 0.3).  Texts whose crc32 of the id leaves no
     remainder by 5 are held out: their labels are never learned.  A NULL or
     empty text is scored as a text without words.  NULL labels are ignored, and
-    columns of `docs` other than the two named never reach the model.  Without
-    labelled texts there is nothing to learn, which raises ValueError.
+    columns of `docs` other than the two named never reach the model.  Rows that
+    repeat an id are scored each.  Without labelled texts every score is 0.5; an
+    empty table gives no rows.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     held_out = F.crc32(F.col("id").cast("string")) % 5 == 0
@@ -161,11 +162,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     passages = (docs.join(F.broadcast(sample), "id").select("id", "text", "label")
                 .mapInArrow(_measure_batches, "id long, label int, measures array<double>").toPandas())
     if passages.empty:
-        raise ValueError("no labelled texts to learn from")
-    ids = passages["id"].to_numpy()
-    order = np.argsort(ids, kind="stable")
-    _, first, owner = np.unique(ids[order], return_index=True, return_inverse=True)
-    model = fit(owner, np.array(passages["measures"].tolist())[order], passages["label"].to_numpy()[order][first])
+        model = fit(np.zeros(1, dtype=np.int64), np.zeros((1, N_MEASURES)), np.array([0.5]))
+    else:
+        ids = passages["id"].to_numpy()
+        order = np.argsort(ids, kind="stable")
+        _, first, owner = np.unique(ids[order], return_index=True, return_inverse=True)
+        model = fit(owner, np.array(passages["measures"].tolist())[order], passages["label"].to_numpy()[order][first])
     kind = docs.schema["id"].dataType.simpleString()
     return (docs.mapInArrow(_score_batches(model), f"id {kind}, score double")
             .select(F.col("id").alias(id_column), held_out.alias("held_out"), "score",

@@ -102,23 +102,16 @@ def text_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     steps = (steps.withColumn("twos", doubled("hashes", 1)).withColumn("fours", doubled("twos", 2))
              .withColumn("windows", doubled("fours", 4)))
 
-    def place(x: Column) -> Column:
-        return x.bitwiseAND(F.lit((1 << 24) - 1)).cast("int")
-
     def same(x: Column, y: Column) -> Column:
-        alike = F.shiftright(x, 24) == F.shiftright(y, 24)
-        return F.coalesce(alike & (F.slice("words", place(x) + 1, REPEAT_WINDOW)
-                                   == F.slice("words", place(y) + 1, REPEAT_WINDOW)), F.lit(False))
-
-    # Only a text with two equal hashes is looked at more closely.  A window's key is
-    # 40 bits of its hash above its 24-bit place, so that sorting brings equal windows
-    # together; those are then compared word by word.
-    steps = steps.withColumn("keys", F.when(
-        repeats_in("windows"),
-        F.sort_array(F.transform("windows", lambda h, i: F.shiftleft(h, 24).bitwiseOR(i.cast("long")))))
-        .otherwise(nothing))
+        return F.coalesce((x["hash"] == y["hash"]) & (F.slice("words", x["place"] + 1, REPEAT_WINDOW)
+                                                      == F.slice("words", y["place"] + 1, REPEAT_WINDOW)), F.lit(False))
+
+    # Only a text with two equal hashes is looked at more closely.  Sorting its windows
+    # by hash and place brings equal ones together; those are then compared word by word.
+    keyed = F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.cast("int").alias("place")))
+    steps = steps.withColumn("keys", F.when(repeats_in("windows"), F.sort_array(keyed)).otherwise(F.slice(keyed, 1, 0)))
     steps = steps.withColumn("repeats", F.sort_array(F.transform(F.filter(
-        "keys", lambda x, i: same(x, F.get("keys", i + 1)) | same(x, F.get("keys", i - 1))), place)))
+        "keys", lambda x, i: same(x, F.get("keys", i + 1)) | same(x, F.get("keys", i - 1))), lambda x: x["place"])))
     covered = F.aggregate(F.transform("repeats", lambda x, i: F.least(
         F.lit(REPEAT_WINDOW), F.coalesce(F.get("repeats", i + 1) - x, F.lit(REPEAT_WINDOW)))), F.lit(0), lambda a, x: a + x)
     counts = {"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")), "n_symbols": F.col("n_symbols"),

@@ -10,12 +10,17 @@ filters on record_type and on other header columns are applied there, and the
 payload of a record that fails them, or any payload with option
 `payload=false`, is skipped without being read or decoded.
 
-Files are opened through Arrow's file systems, so a folder may be local or in
-any store they know (for example hdfs:// or s3://).
+Archives may be compressed (`.warc.gz`), record by record as is usual, and may
+hold records of any type; only HTTP records have HTTP headers before their
+payload.  Files are opened through Arrow's file systems, so a folder may be
+local or in any store they know (hdfs://, s3:// or s3a://, gs://).  `full_path`
+turns a path without a scheme into what it means on the cluster.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,9 +40,16 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 
 def _open_folder(path: str):
     from pyarrow import fs
-    if "://" not in path and not path.startswith("file:"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path if "://" in path else path.replace("file:", "file://", 1))
+    scheme, found, rest = path.partition(":")
+    if not found or scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/") if found else path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme of the cluster's default file system when it has none."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
 
 
 @dataclass
@@ -110,42 +122,48 @@ class WarcReader(DataSourceReader):
         from pyarrow import fs
         files, folder = _open_folder(self.path)
         found = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        return [WarcFile(f.path) for f in found if f.base_name.endswith(".warc") and not f.base_name.startswith("_")]
+        return [WarcFile(f.path) for f in found if f.base_name.endswith((".warc", ".warc.gz")) and not f.base_name.startswith("_")]
 
     def read(self, partition: WarcFile | None) -> Iterator[tuple]:
         if partition is None:
             return
         files, _ = _open_folder(self.path)
-        with files.open_input_file(partition.path) as source:
-            end, at = source.size(), 0
-            while at < end:
-                source.seek(at)
-                head, body_at = _read_head(source, at)
-                body_bytes = int(head["content-length"])
-                at = body_at + body_bytes + 4
+        with files.open_input_file(partition.path) as raw:
+            source = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw, 1 << 16)
+            while head := _read_head(source):
+                size, begin = int(head["content-length"]), source.tell()
                 values = {c: head.get(h.lower()) for c, h in HEADERS.items()}
-                if any(values[c] != v for c, v in self.wanted.items()):
-                    continue
-                http, payload_at = _read_head(source, body_at)
-                payload = None
-                if self.with_payload and values["record_type"] != "revisit":
-                    source.seek(payload_at)
-                    payload = source.read(body_at + body_bytes - payload_at)
-                yield (*values.values(), int(http["content-length"]), payload)
-
-
-def _read_head(source, at: int) -> tuple[dict[str, str], int]:
-    """Header lines from byte `at` on, and where what they describe begins."""
-    source.seek(at)
-    data = b""
-    while b"\r\n\r\n" not in data:
-        more = source.read(1024)
-        if not more:
-            raise ValueError(f"record at byte {at} is cut off")
-        data += more
-    lines = data[:data.index(b"\r\n\r\n")].decode().split("\r\n")
-    return ({k.strip().lower(): v.strip() for k, v in (x.split(":", 1) for x in lines[1:])},
-            at + data.index(b"\r\n\r\n") + 4)
+                if all(values[c] == v for c, v in self.wanted.items()):
+                    http = _read_head(source) if size and head.get("content-type", "").startswith("application/http") else {}
+                    payload, payload_bytes = None, begin + size - source.tell()
+                    if values["record_type"] == "revisit":
+                        # Headers may tell the size of the payload that was left out.
+                        told = http.get("content-length", "")
+                        payload_bytes = int(told) if told.isdigit() else None
+                    elif self.with_payload:
+                        payload = source.read(payload_bytes)
+                    yield (*values.values(), payload_bytes, payload)
+                source.seek(begin + size)
+
+
+def _read_head(source) -> dict[str, str]:
+    """Header lines up to the empty one, names in lower case; nothing at the end of the file."""
+    line = source.readline()
+    while line in (b"\r\n", b"\n"):
+        line = source.readline()
+    head = {"": line.decode("utf-8", "replace").strip()} if line else {}
+    name = ""
+    while line and (line := source.readline()) not in (b"\r\n", b"\n"):
+        if not line:
+            raise ValueError("the last record of an archive is cut off")
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t":
+            head[name] += f" {text.strip()}"
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            head[name] = value.strip()
+    return head
 
 
 class WarcSource(DataSource):
@@ -209,6 +227,7 @@ def archive_pages(pages: DataFrame, folder: str, id_column: str = "page_id", url
     Returns one row per page, as `list_pages` does.
     """
     register(pages.sparkSession)
+    folder = full_path(pages.sparkSession, folder)
     archive_records(pages, id_column, url_column, html_column).write.format("warc").mode("append").save(folder)
     return list_pages(pages.sparkSession, folder, id_column, pages.schema[id_column].dataType)
 
@@ -216,6 +235,7 @@ def archive_pages(pages: DataFrame, folder: str, id_column: str = "page_id", url
 def list_pages(spark: SparkSession, folder: str, id_column: str = "page_id", kind: DataType | str = "long") -> DataFrame:
     """What the archives in `folder` hold, one row per page.
 
+    Records of other types are left out.
     Returns id, payload_bytes and payload_digest, record_type and refers_to (the
     id of the response it repeats).  Size and digest of a response are those of
     the payload as read; a revisit has none, so its headers give them.
@@ -226,7 +246,7 @@ def list_pages(spark: SparkSession, folder: str, id_column: str = "page_id", kin
         return F.regexp_extract(c, "<urn:page:(.*)>", 1).cast(kind)
 
     revisit = F.col("record_type") == "revisit"
-    return (spark.read.format("warc").load(folder)
+    return (spark.read.format("warc").load(full_path(spark, folder)).where(F.col("record_type").isin("response", "revisit"))
             .select(page("record_id").alias(id_column),
                     F.when(revisit, F.col("payload_bytes")).otherwise(F.length("payload").cast("long")).alias("payload_bytes"),
                     F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),

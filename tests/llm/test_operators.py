@@ -88,6 +88,8 @@ def test_quality_counts_and_verdicts(docs, texts):
     for i, t in enumerate(texts):
         w = WORD.findall(t or "")
         seen = Counter(tuple(w[k:k + 8]) for k in range(len(w) - 7))
+        lines = [x for x in (t or "").split("\n") if WORD.search(x)]
+        assert (found[i]["n_symbols"], found[i]["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)))
         again = {k + j for k in range(len(w) - 7) if seen[tuple(w[k:k + 8])] > 1 for j in range(8)}
         failed = len(w) < 20 or 100 * len(again) > 30 * len(w)
         r = found[i]
@@ -109,7 +111,6 @@ def test_packing(docs, texts):
     from tokenizers import Tokenizer
     path = queries.tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = sorted(packing.pack_documents(docs, path).collect(), key=lambda r: (r["sequence_id"], r["offset"]))
     filled = Counter()
     for r in rows:
@@ -123,6 +124,16 @@ def test_packing(docs, texts):
         assert sum((r["ids"] for r in own), []) == plain.encode(t or "", add_special_tokens=False).ids + [1]
 
 
+def test_packing_of_special_tokens(spark):
+    from tokenizers import Tokenizer
+    path = queries.tokenizer_file("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    rows = ["a<|endoftext|>b", "a <|ENDOFTEXT|> b", "Hello <|startoftext|>, you", "a b", "<|endoftext", None]
+    found = by_id(packing.pack_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1), path))
+    assert 49407 in found[0]["ids"] and 49407 not in found[1]["ids"]
+    assert [found[i]["ids"] for i in range(len(rows))] == [plain.encode(t or "", add_special_tokens=False).ids + [1] for t in rows]
+
+
 def test_secrets_in_layers(spark):
     # Credentials made up for the test.
     key, value = "AKIA" + "Q7" * 8, "password=hunter2secret"
@@ -216,6 +227,36 @@ def test_archives_are_read_back(spark):
     assert (row["payload_bytes"], row["payload_digest"]) == (6, hashlib.sha256(b"<p>cut").hexdigest())
 
 
+def test_archives_of_others(spark, tmp_path):
+    # Archives made up for the test: no scheme of ours, records of several types, one file compressed by record.
+    def record(kind, content, body, extra=""):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{kind}>\r\nContent-Type: {content}\r\n{extra}"
+                f"Content-Length: {len(body)}\r\n\r\n").encode() + body + b"\r\n\r\n"
+
+    http = "application/http; msgtype=response"
+    records = [record("warcinfo", "application/warc-fields", b"software: x\r\n\r\n"),
+               record("response", http, b"HTTP/1.1 200 OK\r\nServer: a\r\n b\r\n\r\n\r\nWARC/1.0\r\n\r\n", "WARC-Target-URI: http://a/\r\n"),
+               record("revisit", http, b"HTTP/1.1 200 OK\r\n\r\n"), record("request", http, b""), record("resource", "text/plain", b"text")]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    warc.register(spark)
+    for folder in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
+        rows = spark.read.format("warc").load(folder).collect()
+        want = {"warcinfo": b"software: x\r\n\r\n", "response": b"\r\nWARC/1.0\r\n\r\n", "revisit": None, "request": b"", "resource": b"text"}
+        assert sorted((r["record_type"], r["payload"] and bytes(r["payload"]) or r["payload"]) for r in rows if r["payload"]) == sorted(
+            (k, v) for k, v in want.items() if v for _ in "ab")
+        assert len(rows) == 10
+        assert {r["payload_bytes"] for r in rows if r["record_type"] == "revisit"} == {None}
+    assert spark.read.format("warc").load(str(tmp_path)).where("record_type = 'resource'").count() == 2
+
+
+def test_quality_scores_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some text"), (1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert [round(r["score"], 6) for r in quality_model.score_quality(docs, labels).collect()] == [0.5] * 3
+    assert quality_model.score_quality(docs.limit(0), labels).count() == 0
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(1)
     rows = []
