@@ -8,10 +8,11 @@ Each file of a folder is one partition of a read; the writer starts a new file
 before one grows large.  The reader takes a record's headers first.  Equality
 filters on record_type and on other header columns are applied there, and the
 payload of a record that fails them, or any payload with option
-`payload=false`, is skipped without being read or decoded.
+`payload=false`, is skipped without being decoded.
 
-Archives may be compressed (`.warc.gz`), record by record as is usual, and may
-hold records of any type; only HTTP records have HTTP headers before their
+Archives are written compressed record by record (`.warc.gz`), as is usual.
+Plain ones are read as well, and their unwanted payloads are not even read from
+the file.  They may hold records of any type; only HTTP records have HTTP headers before their
 payload.  Files are opened through Arrow's file systems, so a folder may be
 local or in any store they know (hdfs://, s3:// or s3a://, gs://).  `full_path`
 turns a path without a scheme into what it means on the cluster.
@@ -71,9 +72,10 @@ class WarcWriter(DataSourceWriter):
             if out is None or size > FILE_BYTES:
                 if out:
                     out.close()
-                names.append(f"{uuid.uuid4().hex}.warc")
+                names.append(f"{uuid.uuid4().hex}.warc.gz")
                 out, size = files.open_output_stream(f"{folder}/_{names[-1]}"), 0
-            size += out.write(_record(row.asDict()))
+            # Each record is compressed by itself, so that readers can start at any of them.
+            size += out.write(gzip.compress(_record(row.asDict()), 6, mtime=0))
         if out:
             out.close()
         return WrittenFile(names)
