@@ -73,7 +73,7 @@ class WarcWriter(DataSourceWriter):
                 if out:
                     out.close()
                 names.append(f"{uuid.uuid4().hex}.warc.gz")
-                out, size = files.open_output_stream(f"{folder}/_{names[-1]}"), 0
+                out, size = files.open_output_stream(f"{folder}/_{names[-1]}", compression=None), 0
             # Each record is compressed by itself, so that readers can start at any of them.
             size += out.write(gzip.compress(_record(row.asDict()), 6, mtime=0))
         if out:
