@@ -1,18 +1,21 @@
-"""Dense identity values for new rows without a single-task global sort.
+"""Dense identity values for new rows without gathering them in one task.
 
-Rows are numbered within small buckets (for example currency and year) and
-each bucket starts after the cumulative size of the buckets before it.  The
-bucket sizes are one row per bucket, so their running total is cheap; the
-row numbering runs in parallel over buckets.
+Rows are dealt into sorted ranges, one a partition, and numbered there.  Each
+range starts after the rows of the ranges before it, so all that leaves the
+executors is one count a range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() holds the partition above this many bits and the row's place in it below them.
+PLACE_BITS = 33
+
 
 def next_id(existing: DataFrame, id_col: str) -> int:
     """One more than the largest id of `existing` (1 when empty)."""
@@ -20,20 +23,14 @@ def next_id(existing: DataFrame, id_col: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def assign_ids(rows: DataFrame, id_col: str, start: int, order_cols: Sequence[str | Column],
-               bucket_cols: Sequence[Column]) -> DataFrame:
-    """Add `id_col` numbering `rows` consecutively from `start` in
-    `order_cols` order.  `bucket_cols` must be coarser than the order and
-    monotone in it (e.g. currency and year for an order by currency and
-    date), so that numbering within buckets plus bucket offsets is the
-    global order.  Only the running total of bucket sizes, one row per
-    bucket, is made in a single task."""
-    names = [f"_b{i}" for i in range(len(bucket_cols))]
-    tagged = rows.select("*", *[c.alias(n) for c, n in zip(bucket_cols, names)])
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-               .select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
-    within = Window.partitionBy(*names).orderBy(*order_cols)
-    numbered = tagged.join(offsets, names, "inner").withColumn("_rn", F.row_number().over(within))
-    return (numbered.withColumn(id_col, (F.lit(start) + F.col("_off") + F.col("_rn") - 1).cast("bigint"))
-            .drop(*names, "_off", "_rn"))
+def assign_ids(rows: DataFrame, id_col: str, start: int, order_cols: Sequence[str | Column]) -> DataFrame:
+    """Add `id_col` numbering `rows` consecutively from `start` in `order_cols`
+    order.  Rows equal in all of them are numbered in any order."""
+    # Written out, so that a row keeps its number when a task is repeated.
+    placed = (rows.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_place", PLACE_BITS).cast("int")
+    sizes = {r["part"]: r["count"] for r in placed.groupBy(part.alias("part")).count().collect()}
+    before = F.lit(list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.withColumn(id_col, (before[part] + place).cast("bigint")).drop("_place")

@@ -46,7 +46,7 @@ def seed_tracked_series(series: DataFrame, now: dt.datetime, user: str,
     seed_df = spark.createDataFrame(list(seeds), "series_key string, currency string, is_active boolean")
     missing = seed_df.join(series.select("series_key", "currency"), ["series_key", "currency"], "left_anti")
     start = next_id(series, "rate_series_id")
-    new = assign_ids(missing, "rate_series_id", start, ["currency", "series_key"], [F.lit(0)])
+    new = assign_ids(missing, "rate_series_id", start, ["currency", "series_key"])
     new = new.select("rate_series_id", "currency", "series_key", "is_active",
                      as_timestamp_ntz(now).alias("date_create"), F.lit(user).alias("created_by"),
                      F.lit(SEED_COMMENT).alias("comment"))
@@ -65,7 +65,7 @@ def seed_currency_master(currencies: DataFrame,
                 F.col("ref").alias("is_reference"))
     present = currencies.select(F.rtrim("symbol").alias("symbol"))
     missing = seed_df.join(present, "symbol", "left_anti")
-    new = assign_ids(missing, "currency_id", next_id(currencies, "currency_id"), ["symbol"], [F.lit(0)])
+    new = assign_ids(missing, "currency_id", next_id(currencies, "currency_id"), ["symbol"])
     cols = []
     for f in currencies.schema.fields:
         cols.append(F.col(f.name).cast(f.dataType).alias(f.name) if f.name in new.columns
@@ -82,7 +82,7 @@ def save_tariff_snapshot(snapshots: DataFrame, snapshot_rows: DataFrame,
     kept = snapshots.where(~F.col("asof_date").eqNullSafe(d))
     start = next_id(kept, "rate_tariff_monthly_id")
     new = assign_ids(snapshot_rows.select("currency", "series_key", "tariff_rate", "tariff_rate_window_days"),
-                     "rate_tariff_monthly_id", start, ["currency", "series_key"], [F.lit(0)])
+                     "rate_tariff_monthly_id", start, ["currency", "series_key"])
     new = new.select("rate_tariff_monthly_id", "currency", d.alias("asof_date"), "series_key",
                      F.col("tariff_rate").cast("decimal(18,6)").alias("tariff_rate"),
                      F.col("tariff_rate_window_days").cast("int").alias("tariff_rate_window_days"))
@@ -145,7 +145,7 @@ def merge_rate_history(history: DataFrame, source: DataFrame, now: dt.datetime,
         F.col("s_inverse_rate").alias("inverse_rate"), F.lit(user).alias("modified_by"),
         now_c.alias("created_at"), now_c.alias("updated_at"), "merge_action")
     inserted = assign_ids(inserted, "history_id", id_start or next_id(history, "history_id"),
-                          ["currency_id", "valid_from"], [F.col("currency_id"), F.year("valid_from")])
+                          ["currency_id", "valid_from"])
     out = existing.unionByName(inserted.select(*existing.columns))
     if outside is not None:
         out = out.unionByName(outside.select(*existing.columns))
@@ -194,9 +194,7 @@ def _store_columns(observations: DataFrame) -> list[str]:
 
 def _with_new_ids(rows: DataFrame, observations: DataFrame, start: int | None = None) -> DataFrame:
     start = next_id(observations, "rate_daily_id") if start is None else start
-    return assign_ids(rows, "rate_daily_id", start,
-                      ["currency", "time_period", "series_key"],
-                      [F.col("currency"), F.year("time_period")])
+    return assign_ids(rows, "rate_daily_id", start, ["currency", "time_period", "series_key"])
 
 
 def newest_files(files: DataFrame) -> DataFrame:

@@ -291,7 +291,7 @@ def backfill_snapshots(store: TableStore, today: dt.date, run_id: str | None = N
     rows = store.keep(rates.backfill_tariff_snapshots(store.read(STORE), snaps, today))
     if not store.done(SNAPSHOTS, run_id, "backfill"):
         new = assign_ids(rows, "rate_tariff_monthly_id", next_id(snaps, "rate_tariff_monthly_id"),
-                         ["asof_date", "currency", "series_key"], [F.col("asof_date")])
+                         ["asof_date", "currency", "series_key"])
         new = new.select("rate_tariff_monthly_id", "currency", "asof_date", "series_key",
                          "tariff_rate", "tariff_rate_window_days")
         store.overwrite_parts(SNAPSHOTS, new, snapshot_part, run_id=run_id, step="backfill")

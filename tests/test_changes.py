@@ -109,10 +109,10 @@ def test_inverse_check_flags_last_digit(spark):
     assert got == {("currency_history", 2), ("currency_history", 4), ("currency_master", 1)}
 
 
-def test_ids_are_dense_in_order_across_buckets(spark):
+def test_ids_are_dense_in_order_across_ranges(spark):
     rows = [(c, D(2000 + y, 1, d)) for c in ("B", "A") for y in range(3) for d in (5, 1)]
     df = spark.createDataFrame(rows, "currency string, day date")
-    out = assign_ids(df, "id", 100, ["currency", "day"], [F.col("currency"), F.year("day")]).collect()
+    out = assign_ids(df, "id", 100, ["currency", "day"]).collect()
     ordered = sorted(out, key=lambda r: (r["currency"], r["day"]))
     assert [r["id"] for r in ordered] == list(range(100, 100 + len(rows)))
 

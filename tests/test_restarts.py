@@ -92,9 +92,10 @@ def test_a_line_break_is_no_part_of_a_code_or_number(spark):
     assert [r[0] for r in rows.select(exprs.is_currency_code("c")).collect()] == [True, False]
 
 
-def test_ids_are_consecutive_over_buckets(spark):
+def test_ids_are_consecutive_over_ranges(spark):
+    assert assign_ids(spark.range(0), "n", 5, ["id"]).count() == 0
     rows = spark.range(100).select((F.col("id") % 7).alias("b"), "id")
-    found = assign_ids(rows, "n", 5, ["b", "id"], [F.col("b")]).orderBy("b", "id").collect()
+    found = assign_ids(rows, "n", 5, ["b", "id"]).orderBy("b", "id").collect()
     assert [r["n"] for r in found] == list(range(5, 105))
 
 
