@@ -4,8 +4,8 @@ Each text is the first layer.  Every layer is scanned, then unwrapped: percent
 escapes, backslash escapes, base64 and compressed data each give a new layer,
 which is treated alike unless the same text was seen from the same place; copies
 elsewhere in the text are layers of their own.  The search ends when nothing new
-comes up.  Every character of a layer keeps the span of the original text that
-it came from, so a credential found three layers deep is reported, and can be
+comes up.  Every piece of a layer keeps the span of the original text that it
+came from, so a credential found three layers deep is reported, and can be
 blanked, in the text as given.
 """
 
@@ -19,6 +19,7 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -48,19 +49,39 @@ CHANCE_BYTES = 8
 PIECE_BYTES = 1 << 20
 # Up to the last place where no credential or code can be cut: between two words, or after a character that none holds.
 WHOLE_PART = re.compile(r"""(?s).*(?:(?<=[^\s:=>])\x20(?=[^\s:=>])|[^\w\s+/.=:"'\\%>-])""")
+GAP = re.compile(r"""[^\w+/.=:"'\\%>-]""")
 BLANK = "[secret]"
+# Compressed data without a break for so many characters is searched in parts, which share the second number of them.
+MAX_RUN, OVERLAP = 1 << 23, 1 << 16
+
+
+class Piece(NamedTuple):
+    """Characters of a layer from one place of the original: copied one by one from
+    `start` on, or, where `end` is given, all made from the characters between both."""
+    at: int
+    start: int
+    end: int | None
 
 
 class Layer(NamedTuple):
-    """A decoded text and, for each character, where it came from; None: it is the original."""
+    """A text and the pieces that say where its characters came from."""
     text: str
-    starts: list[int] | None
-    ends: list[int] | None
+    pieces: list[Piece]
+
+    def within(self, start: int, end: int) -> Iterator[Piece]:
+        """The pieces of characters `start` to `end`, cut to them."""
+        for i in range(bisect_right(self.pieces, start, key=_AT) - 1, bisect_left(self.pieces, end, key=_AT)):
+            at, first, last = self.pieces[i]
+            cut = max(start - at, 0)
+            yield Piece(at + cut, first + cut if last is None else first, last)
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        if self.starts is None:
-            return start, end
-        return self.starts[start], max(self.ends[start:end])
+        pieces = list(self.within(start, end))
+        after = [p.at for p in pieces[1:]] + [end]
+        return pieces[0].start, max(p.start + stop - p.at if p.end is None else p.end for p, stop in zip(pieces, after))
+
+
+_AT = attrgetter("at")
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -78,27 +99,28 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with all matches decoded in place."""
-    text, starts, ends, last = [], [], [], 0
+    text, pieces, last, size = [], [], 0, 0
+
+    def keep(until: int) -> int:
+        """Copy the characters up to the next match."""
+        text.append(layer.text[last:until])
+        if until > last:
+            pieces.extend(p._replace(at=p.at - last + size) for p in layer.within(last, until))
+        return size + until - last
+
     for m in pattern.finditer(layer.text):
         new = decode(m)
         if new is None:
             continue
-        a, b = layer.span(m.start(), m.end())
-        for i in range(last, m.start()):
-            x, y = layer.span(i, i + 1)
-            starts.append(x)
-            ends.append(y)
-        text += [layer.text[last:m.start()], new]
-        starts += [a] * len(new)
-        ends += [b] * len(new)
+        size = keep(m.start())
+        text.append(new)
+        pieces.append(Piece(size, *layer.span(m.start(), m.end())))
+        size += len(new)
         last = m.end()
     if not text:
         return None
-    for i in range(last, len(layer.text)):
-        x, y = layer.span(i, i + 1)
-        starts.append(x)
-        ends.append(y)
-    return Layer("".join(text) + layer.text[last:], starts, ends)
+    keep(len(layer.text))
+    return Layer("".join(text), pieces)
 
 
 def _percent(m: re.Match) -> str:
@@ -129,18 +151,25 @@ def _unpack(data: memoryview) -> Iterator[tuple[bytes, int]]:
 
 def _unpacked_texts(data: memoryview) -> Iterator[str]:
     """The text in compressed data, in parts that cut no credential and no code."""
-    decoder, held, size = codecs.getincrementaldecoder("utf-8")("replace"), [], 0
+    decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    parts, size = [], 0
     for piece, _ in _unpack(data):
-        held.append(decoder.decode(piece))
-        size -= len(held[-1])
-        if size <= 0:
-            text = "".join(held)
-            end = m.end() if (m := WHOLE_PART.match(text)) else 0
-            if end:
-                yield text[:end]
-            # An unbroken run is kept whole, and looked at again once it has doubled.
-            held, size = [text[end:]], len(text) - end
-    if text := "".join(held) + decoder.decode(b"", True):
+        # The last characters may be a place to cut, now that it shows what follows them.
+        text = held[-2:] + decoder.decode(piece)
+        held = held[:-2]
+        end = m.end() if GAP.search(text) and (m := WHOLE_PART.match(text)) else 0
+        if end:
+            yield "".join([*parts, held, text[:end]])
+            parts, size, held = [], 0, text[end:]
+            continue
+        parts.append(held)
+        size += len(held)
+        held = text
+        if size > MAX_RUN:
+            run = "".join([*parts, held])
+            yield run
+            parts, size, held = [], 0, run[-OVERLAP:]
+    if text := "".join([*parts, held]) + decoder.decode(b"", True):
         yield text
 
 
@@ -183,7 +212,7 @@ def _decoded(layer: Layer, lines: list[tuple[int, int]], padded_end: int, packed
                 first, last = shift + m.start() * 4 // 3, code_end(at)
                 start, end = place(first, last, first, last)
                 for text in _unpacked_texts(stream):
-                    yield Layer(text, [start] * len(text), [end] * len(text))
+                    yield Layer(text, [Piece(0, start, end)])
         for m in READABLE.finditer(data):
             start, end = m.span()
             if start or shift:
@@ -198,15 +227,16 @@ def _decoded(layer: Layer, lines: list[tuple[int, int]], padded_end: int, packed
                 last, end = edge, (edge - shift) * 3 // 4
             text = data[start:end].decode("utf-8", "replace")
             if len(lines) == 1:
-                a, b = place(first, last, first, last)
-                yield Layer(text, [a] * len(text), [b] * len(text))
+                yield Layer(text, [Piece(0, *place(first, last, first, last))])
                 continue
-            places, n = [], start
-            for c in text:
+            pieces, n = [], start
+            for i, c in enumerate(text):
                 width = len(c.encode())
-                places.append(place(first, last, shift + n * 4 // 3, min(last, shift + -(-(n + width) * 4 // 3))))
+                new = place(first, last, shift + n * 4 // 3, min(last, shift + -(-(n + width) * 4 // 3)))
+                if not pieces or new != pieces[-1][1:]:
+                    pieces.append(Piece(i, *new))
                 n += width
-            yield Layer(text, [a for a, _ in places], [b for _, b in places])
+            yield Layer(text, pieces)
 
 
 def _inside(layer: Layer) -> Iterator[Layer]:
@@ -255,7 +285,7 @@ def find_spans(text: str) -> tuple[list, set]:
     """Spans found openly, and all spans including those from decoded layers."""
     base = list(scan(text))
     # One layer at each depth is open at a time.
-    spans, seen, work = set(base), set(), [_inside(Layer(text, None, None))]
+    spans, seen, work = set(base), set(), [_inside(Layer(text, [Piece(0, 0, None)]))]
     while work:
         if (new := next(work[-1], None)) is None:
             work.pop()
