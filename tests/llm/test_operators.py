@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -205,6 +206,19 @@ def test_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in [*range(len(rows), len(rows) + len(odd)), 100, 101])
 
 
+def test_secret_in_data_that_unpacks_to_much_more():
+    # Made up for the test: 40 MB without a break, packed into 54 KB, then a credential.
+    pack = zlib.compressobj(wbits=31)
+    packed = b"".join(pack.compress(b"A" * (1 << 20)) for _ in range(40)) + pack.compress(b" password=hunter2hunter2") + pack.flush()
+    text = f"data {base64.b64encode(packed).decode()} end"
+    tracemalloc.start()
+    found = secrets.find_spans(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [kind for kind, _, _ in found[1]] == ["assign"]
+    assert peak < 120e6
+
+
 def test_archives(spark):
     page = "<p>WARC/1.0\r\n\r\nü</p>" * 10
     rows = [(3, "http://a/3", page), (1, "http://a/1", page), (2, None, None), (4, "u", "short"), (5, "u", "short")]
@@ -274,6 +288,13 @@ def test_quality_model_on_held_out_texts(spark):
 
 
 def test_licenses(spark):
+    empty = spark.createDataFrame([], "path string, text string")
+    assert licenses.find_licenses(empty).count() == 0
+    # One licence file at the top counts where no nearer one does.
+    top = spark.createDataFrame([("LICENSE", "Licensed under the ISC License.", 1), ("a/b/x", "code", 1), ("y", None, 2),
+                                 ("c/COPYING", "MIT License", 3), ("c/d/z", "", 4)], "path string, text string, license int")
+    assert {r["path"]: r["license"] for r in licenses.find_licenses(top).collect()} == {
+        "LICENSE": "ISC", "a/b/x": "ISC", "y": "ISC", "c/COPYING": "MIT", "c/d/z": "MIT"}
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/y.py", "# Licensed under the Apache License, Version 2.0."),
             ("c/z.py", None), ("a/b/COPYING", "nothing known here"), ("top.py", "")]
     found = by_id(licenses.find_licenses(spark.createDataFrame(rows, "path string, text string")), "path")
@@ -288,7 +309,9 @@ def test_license_notices_and_full_texts(spark):
                "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
                "# Licensed under the Apache License,\n# Version 2.0": "Apache-2.0", "// SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
                "Released under a Creative Commons Attribution-ShareAlike 3.0 licence": "CC-BY-SA-3.0",
-               "He renewed the license of his boat.": None}
+               "under the terms of the GNU Lesser General Public License as published by\n# the Free Software Foundation; either version 2.1":
+               "LGPL-2.1", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+               "He renewed the license of his boat.": None, "The Apache rode for 2.0 days under general licence.": None}
     whole = {name: f"Copyright (c) 2020 The makers\n\n{(texts / f'{name}.txt').read_text()}"
              for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0")}
     rows = [*((f"n{i}/x.py", n) for i, n in enumerate(notices)), *((f"{name}/LICENSE", t) for name, t in whole.items()),
