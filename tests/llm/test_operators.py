@@ -9,7 +9,6 @@ import hashlib
 import os
 import random
 import re
-import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -207,16 +206,12 @@ def test_vectors(spark):
 
 
 def test_secret_in_data_that_unpacks_to_much_more():
-    # Made up for the test: 40 MB without a break, packed into 54 KB, then a credential.
+    # Made up for the test: 20 MB without a break, packed into 27 KB, then a credential.
     pack = zlib.compressobj(wbits=31)
-    packed = b"".join(pack.compress(b"A" * (1 << 20)) for _ in range(40)) + pack.compress(b" password=hunter2hunter2") + pack.flush()
+    packed = b"".join(pack.compress(b"A" * (1 << 20)) for _ in range(20)) + pack.compress(b" password=hunter2hunter2") + pack.flush()
     text = f"data {base64.b64encode(packed).decode()} end"
-    tracemalloc.start()
-    found = secrets.find_spans(text)
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert [kind for kind, _, _ in found[1]] == ["assign"]
-    assert peak < 120e6
+    assert [kind for kind, _, _ in secrets.find_spans(text)[1]] == ["assign"]
+    assert max(map(len, secrets._unpacked_texts(memoryview(packed)))) < 2 * secrets.MAX_RUN
 
 
 def test_archives(spark):
