@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from fxledger.functions.exprs import (DEFAULT_START, as_date, day_interval_end,
                                       in_business_scope, reciprocal)
 from fxledger.operators.windows import (DEFAULT_LADDER, DEFAULT_WINDOWS,
-                                        anchored_window_rates, pricing_ladder)
+                                        anchored_window_rates, anchored_window_rates_at,
+                                        pricing_ladder)
 
 RATE_TYPE = "decimal(18,12)"
 
@@ -100,6 +101,18 @@ def currency_tariff_rates(history: DataFrame, currencies: DataFrame,
         *[f"nb_points_{n}d" for n in windows])
 
 
+def currency_tariff_rates_at(history: DataFrame, currencies: DataFrame, cutoffs: DataFrame,
+                             windows: Sequence[int] = DEFAULT_WINDOWS,
+                             ladder: Sequence[tuple[int, int]] = DEFAULT_LADDER) -> DataFrame:
+    """Business pricing rate per currency as of each date of `cutoffs` (column
+    `cutoff`), from the history rows that start on it or before.  Currencies
+    without such a row are left out."""
+    stable = anchored_window_rates_at(_valid_history(history, currencies), ["currency_id"], "valid_from", "rate", cutoffs,
+                                      windows=windows, scale=12, tie_col="history_id")
+    return pricing_ladder(stable, ladder).select("currency_id", "cutoff", "asof_date", "tariff_rate",
+                                                 "tariff_rate_window_days", "tariff_rate_source")
+
+
 def sync_start_date(history: DataFrame, currencies: DataFrame,
                     default: dt.date = DEFAULT_START) -> DataFrame:
     """One row: the earliest of the currencies' last positive rate dates,

@@ -22,6 +22,7 @@ from fxledger.operators import audit, business, changes, rates
 from fxledger.operators.checked_load import check_store_load
 from fxledger.operators.file_columns import preview_files, profile_columns
 from fxledger.operators.landing_profile import profile_landed_files
+from fxledger.operators.rate_calendar import rate_calendar
 from fxledger.plans.store import PART, TableStore, new_store_root, part_name, whole_table
 from fxledger.sources import landed as landing
 from fxledger.sources import raw_files, reference
@@ -43,6 +44,7 @@ RAW_LINES = "raw_file_records"
 REJECTED_FILES = "rejected_files"
 FILE_COLUMNS = "file_columns"
 FILE_PREVIEWS = "file_previews"
+CALENDAR = "rate_calendar"
 # Shares that the currencies of a year are split into.
 CURRENCY_BUCKETS = 4
 
@@ -284,6 +286,14 @@ def monthly_snapshot(store: TableStore, today: dt.date, run_id: str | None = Non
     return save_snapshot(store, today, run_id)
 
 
+def publish_calendar(store: TableStore, base: str, today: dt.date, run_id: str) -> DataFrame:
+    """Write the rates of all currencies in `base` for every day up to `today`,
+    one partition a year, and return them as stored."""
+    if not store.done(CALENDAR, run_id, "publish"):
+        store.overwrite(CALENDAR, rate_calendar(store.read(STORE), base, today), lambda: F.year("rate_day"), run_id, "publish")
+    return store.read(CALENDAR)
+
+
 def backfill_snapshots(store: TableStore, today: dt.date, run_id: str | None = None) -> DataFrame:
     """Append replayed snapshots of missed month-ends with new ids."""
     run_id = run_id or f"backfill-{today.isoformat()}"

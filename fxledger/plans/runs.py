@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxledger.operators import anomalies, audit, business, checks, file_columns, periods, profiling, rates
-from fxledger.operators import changes
+from fxledger.operators import (anomalies, audit, backtest, business, changes, checks, file_changes, file_columns, periods,
+                                profiling, rate_calendar, rates)
 from fxledger.plans import jobs
 from fxledger.sources import landed as landing
 from fxledger.sources import reference
@@ -28,6 +28,8 @@ RUN_USER = "etl"
 AUDIT_FROM = dt.date(2021, 12, 31)
 AUDIT_TO = BUSINESS_DATE
 RECENT_ANOMALIES = 50
+# Base currency of the published rate calendar.
+CALENDAR_BASE = "DQL"
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -99,6 +101,15 @@ def find_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return periods.series_gaps(t.rate_series, t.daily_rates)
 
 
+def backtest_tariff_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.backtest_tariff_rates(_t(spark, folder).daily_rates)
+
+
+def publish_rate_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    store = jobs.open_store(spark, folder, [jobs.STORE], "calendar")
+    return jobs.publish_calendar(store, CALENDAR_BASE, BUSINESS_DATE, "calendar")
+
+
 # Business layer ------------------------------------------------------------
 
 def prepare_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +194,11 @@ def series_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return landing.revision_history(t.obs_landed, t.obs_files, t.rate_series)
 
 
+def landed_file_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return file_changes.landed_file_changes(t.obs_files, t.obs_landed)
+
+
 # Constraint checks ---------------------------------------------------------
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
