@@ -356,11 +356,14 @@ class SyncReport:
 
 def merge_history(store: TableStore, from_date: dt.date | None, to_date: dt.date | None,
                   now: dt.datetime, user: str, run_id: str, obs_cutoff: dt.date | None = None,
-                  note: str | None = None) -> DataFrame:
+                  note: str | None = None, only: DataFrame | None = None) -> DataFrame:
     """Merge prepared rates into the stored history.  Only partitions that a
     rate falls in are read, and only those with inserted or updated rows are
-    rewritten.  Returns the merged history with merge_action."""
+    rewritten.  `only` names the currencies to merge, all without it.
+    Returns the merged history with merge_action."""
     obs = store.read(STORE)
+    if only is not None:
+        obs = obs.join(only, "currency", "left_semi")
     if obs_cutoff is not None:
         obs = obs.where(F.col("time_period") <= as_date(obs_cutoff))
     source = store.keep(business.prepare_rates(obs, store.read(CURRENCIES), from_date, to_date, user))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fxledger.operators import (anomalies, audit, backtest, business, changes, checks, file_changes, file_columns, periods,
                                 profiling, rate_calendar, rates)
-from fxledger.plans import jobs
+from fxledger.plans import jobs, onboarding
 from fxledger.sources import landed as landing
 from fxledger.sources import reference
 from fxledger.sources.tables import Tables
@@ -418,6 +418,12 @@ def nightly_rate_run(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(jobs.HISTORY).select(*HISTORY_COLUMNS)
 
 
+def onboard_currencies(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = jobs.open_store(spark, folder, [jobs.STORE, jobs.SERIES, jobs.CURRENCIES, jobs.HISTORY], "onboard")
+    return onboarding.onboard_currencies(store, t.catalog_lines, t.obs_landed, t.obs_files, RUN_TIME, RUN_USER, "onboard")
+
+
 def ingest_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "ingest", None)
 
