@@ -1,9 +1,11 @@
 """Reference SQL of the read-only queries, one file per query, written for
 DuckDB over the stored tables registered as views under their names.  Tests
-compare each query's result with its SQL."""
+compare each query's result with its SQL.  `{name.sql}` in a file stands for
+the text of another."""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -14,4 +16,4 @@ def available() -> list[str]:
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\.sql\}", lambda other: load(other[1]), (_HERE / f"{name}.sql").read_text())

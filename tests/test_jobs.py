@@ -130,16 +130,17 @@ def test_stream_tariffs_equal_batch(spark, sf001):
     table = pq.read_table(os.path.join(sf001, "daily_rates.parquet")).to_pandas()
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     shuffled = table.sample(frac=1.0, random_state=3)
-    for i in range(4):
-        shuffled.iloc[i::4].to_parquet(os.path.join(folder, f"daily_rates-{i}.parquet"), index=False)
     schema = Tables(spark, sf001).daily_rates.schema
-    stream = stream_landing.landed_stream(spark, folder, "daily_rates-*.parquet", schema, max_files_per_trigger=1)
-    store = TableStore(spark, new_store_root(spark, "t-stream-tariffs"))
-    tariffs.stream_tariffs(store, stream, f"{store.root}/_ck")
+    root = new_store_root(spark, "t-stream-tariffs")
+    for numbers in ((0, 1), (2, 3)):  # the second run goes on from the first one's checkpoint
+        for i in numbers:
+            shuffled.iloc[i::4].to_parquet(os.path.join(folder, f"daily_rates-{i}.parquet"), index=False)
+        stream = stream_landing.landed_stream(spark, folder, "daily_rates-*.parquet", schema, max_files_per_trigger=1)
+        store = TableStore(spark, root)
+        tariffs.stream_tariffs(store, stream, f"{root}/_ck")
     got = store.read(tariffs.RESULT)
     want = runs.tariff_rates(spark, sf001).select(*got.columns)
     assert not diff(rows(got), rows(want))
-    assert F is not None
 
 
 def test_sync_equals_composed_rules(spark, sf001):
@@ -164,9 +165,13 @@ def test_sync_equals_composed_rules(spark, sf001):
     assert not diff(rows(got, want.columns), rows(want))
 
 
-def test_quality_report_sections(spark, sf0001):
-    out = runs.quality_report(spark, sf0001)
-    sections = {r["section"] for r in out.select("section").distinct().collect()}
-    assert sections >= {"series_health", "layer_comparison", "anomaly_count", "anomaly_summary"}
-    count = [r["line"] for r in out.where("section = 'anomaly_count'").collect()]
-    assert len(count) == 1 and "anomaly_count" in count[0]
+def test_quality_report_holds_what_its_queries_give(spark, sf0001):
+    got = {}
+    for r in runs.quality_report(spark, sf0001).collect():
+        got.setdefault(r["section"], []).append(r["line"])
+    parts = {"series_health": runs.series_health, "layer_comparison": runs.compare_layers, "anomaly_count": runs.audit_anomaly_count,
+             "anomaly_summary": runs.audit_anomaly_summary, "recent_anomalies": runs.recent_anomalies}
+    assert set(got) == set(parts)
+    for name, query in parts.items():
+        part = query(spark, sf0001)
+        assert sorted(got[name]) == sorted(r[0] for r in part.select(F.to_json(F.struct(*part.columns))).collect()), name

@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from fxledger.operators import business, rates
 
@@ -142,4 +141,3 @@ def test_last_business_rate_tie_break(spark):
     rows = business.currency_last_rate(hist, master).collect()
     assert [(r["currency_id"], r["history_id"], r["last_rate_value"]) for r in rows] == [(7, 11, Decimal("1.7"))]
     assert business.sync_start_date(hist.limit(0), master).first()["start_date"] == D(1999, 4, 1)
-    assert F is not None
