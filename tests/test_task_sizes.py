@@ -6,6 +6,7 @@ import datetime as dt
 
 from fxledger.functions import tasks
 from fxledger.functions.exprs import OBS_CSV_COLUMNS
+from fxledger.plans.store import PART, TableStore, new_store_root
 from fxledger.sources import landed as landing
 
 
@@ -20,3 +21,12 @@ def test_tasks_follow_the_number_of_landed_lines(spark, monkeypatch):
     for found in (landing.revision_history(lines, files, series),):
         assert found.rdd.getNumPartitions() == 6
         assert found.count() == 21
+
+
+def test_first_version_of_a_whole_table_is_written_as_it_comes(spark):
+    store = TableStore(spark, new_store_root(spark, "t-first"))
+    store.overwrite("t", spark.range(4).repartition(2))
+    assert [r[0] for r in spark.read.parquet(f"{store.root}/t").select(PART).distinct().collect()] == ["all"]
+    assert len(spark.read.parquet(f"{store.root}/t").inputFiles()) == 2
+    store.overwrite("t", store.read("t").where("id > 1"))
+    assert sorted(r[0] for r in store.read("t").collect()) == [2, 3]
