@@ -6,6 +6,7 @@ import datetime as dt
 
 from fxledger.functions import tasks
 from fxledger.functions.exprs import OBS_CSV_COLUMNS
+from fxledger.operators import profiling
 from fxledger.plans.store import PART, TableStore, new_store_root
 from fxledger.sources import landed as landing
 
@@ -23,6 +24,14 @@ def test_tasks_follow_the_number_of_landed_lines(spark, monkeypatch):
         assert found.count() == 21
 
 
+def test_repeated_rows_are_sought_by_their_keys(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, None), (1, 2, None), (2, 1, "a")],
+                               "file_id bigint, line_no int, v string")
+    found = profiling.duplicate_rows(df)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 1), (1, 2, 2, 1)]
+    assert "xxhash64" not in found._jdf.queryExecution().toString()
+
+
 def test_first_version_of_a_whole_table_is_written_as_it_comes(spark):
     store = TableStore(spark, new_store_root(spark, "t-first"))
     store.overwrite("t", spark.range(4).repartition(2))
