@@ -19,7 +19,7 @@ def test_tasks_follow_the_number_of_landed_lines(spark, monkeypatch):
                                    for n in range(1, 22)], names)
     files = spark.createDataFrame([(1, dt.datetime(2024, 2, 1))], "file_id bigint, landed_at timestamp_ntz")
     series = spark.createDataFrame([("AAA", "K.AAA")], "currency string, series_key string")
-    for found in (landing.revision_history(lines, files, series),):
+    for found in (landing.latest_landed_values(lines, files, series), landing.revision_history(lines, files, series)):
         assert found.rdd.getNumPartitions() == 6
         assert found.count() == 21
 
