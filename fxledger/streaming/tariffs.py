@@ -1,112 +1,74 @@
 """Streaming stable rates and pricing ladder.
 
-State per (currency, series_key) holds only the valid points inside the
+A table keeps, per (currency, series_key), only the valid points inside the
 widest window ending at the series' current anchor, so it stays bounded
-(about 90 points) however long the stream runs.  A new point after the
-anchor moves it and drops points that fall out of the window; a late point
-counts when it lies inside the window, and is dropped otherwise because it
-cannot count for this anchor or any later one.  Each batch emits the
-updated series, which are merged into a result table.
+(about 90 points a series) however long the stream runs.  A new point after
+the anchor moves it and drops points that fall out of the window; a late
+point counts when it lies inside the window, and is dropped otherwise because
+it cannot count for this anchor or any later one.  Each batch prices the
+series it touches with the batch operators' own expressions and merges them
+into a result table, so nothing but Spark's own expressions runs on executors.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import json
-import sys
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fxledger.operators.windows import DEFAULT_LADDER, DEFAULT_WINDOWS
-from fxledger.plans.store import TableStore, whole_table
+from fxledger.operators.windows import DEFAULT_WINDOWS, minus_days, pricing_ladder, window_rates
+from fxledger.plans.store import TableStore, part_name, whole_table
 from fxledger.streaming.landing import merge_batch
 
 RESULT = "tariff_rates"
+POINTS = "recent_points"
+SERIES = ["currency", "series_key"]
+# Partitions that the series share.
+SERIES_PARTS = 16
+
+
+def series_part():
+    return F.pmod(F.xxhash64(*SERIES), F.lit(SERIES_PARTS))
+
 
-# The state function runs in Python workers; ship this module's code with
-# it so that executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = (
-    "currency string, series_key string, asof_date date, tariff_rate decimal(18,6), "
-    "tariff_rate_window_days int, tariff_rate_source string, is_tariff_rate_available int, "
-    "nb_points_30d int, nb_points_60d int, nb_points_90d int"
-)
-STATE_SCHEMA = "points string"
-
-
-def _truncated_mean(values: list[decimal.Decimal], scale: int) -> decimal.Decimal | None:
-    if not values:
-        return None
-    with decimal.localcontext() as ctx:
-        ctx.prec = 60
-        q = sum(values, decimal.Decimal(0)) / len(values)
-        return q.quantize(decimal.Decimal(1).scaleb(-scale), rounding=decimal.ROUND_DOWN)
-
-
-def price_series(points: dict, windows: Sequence[int] = DEFAULT_WINDOWS,
-                 ladder: Sequence[tuple[int, int]] = DEFAULT_LADDER) -> dict:
-    """Stable rates, point counts and the ladder's choice for one series'
-    points {date: value} (valid values only)."""
-    anchor = max(points)
-    out = {"asof_date": anchor}
-    stable = {}
-    for n in windows:
-        vals = [v for d, v in points.items() if d > anchor - dt.timedelta(days=n)]
-        out[f"nb_points_{n}d"] = len(vals)
-        stable[n] = _truncated_mean(vals, 6)
-    rate, window, source = points[anchor], 0, "LAST_KNOWN"
-    for days, min_points in ladder:
-        if out[f"nb_points_{days}d"] >= min_points:
-            rate, window, source = stable[days], days, f"STABLE_{days}D"
-            break
-    if rate is None:
-        window, source = None, "UNAVAILABLE"
-    out.update(tariff_rate=rate, tariff_rate_window_days=window, tariff_rate_source=source,
-               is_tariff_rate_available=int(rate is not None))
-    return out
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    widest = max(DEFAULT_WINDOWS)
-    points: dict = {}
-    if state.exists:
-        (saved,) = state.get
-        points = {dt.date.fromisoformat(d): decimal.Decimal(v) for d, v in json.loads(saved).items()}
-    for pdf in batches:
-        for d, v in zip(pdf["time_period"], pdf["obs_value"]):
-            if v is None or (isinstance(v, float) and pd.isna(v)):
-                continue
-            d = d if isinstance(d, dt.date) else pd.Timestamp(d).date()
-            points[d] = decimal.Decimal(str(v))
-    if not points:
+def recent_points(points: DataFrame) -> DataFrame:
+    """The points inside the widest window of their series, with its anchor."""
+    anchor = F.max("time_period").over(Window.partitionBy(*SERIES))
+    return (points.select(*SERIES, "time_period", "obs_value", anchor.alias("asof_date"))
+            .where(F.col("time_period") > minus_days(F.col("asof_date"), max(DEFAULT_WINDOWS))))
+
+
+def merge_points(store: TableStore, batch: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Take the batch's points into the table of recent ones; a point replaces
+    that of the same day.  A batch that was merged before a restart is left out."""
+    step = f"batch-{batch_id}"
+    if store.done(POINTS, checkpoint, step):
         return
-    anchor = max(points)
-    points = {d: v for d, v in points.items() if d > anchor - dt.timedelta(days=widest)}
-    state.update((json.dumps({d.isoformat(): str(v) for d, v in points.items()}),))
-    row = price_series(points)
-    row.update(currency=key[0], series_key=key[1])
-    yield pd.DataFrame([row])
+    day = [*SERIES, "time_period"]
+    points = batch.groupBy(*day).agg(F.max("obs_value").alias("obs_value"))
+    if store.exists(POINTS):
+        old = store.read_parts(POINTS, batch.select(part_name(series_part))).select(*points.columns)
+        points = old.join(points, day, "left_anti").unionByName(points)
+    store.overwrite_parts(POINTS, recent_points(points), series_part, run_id=checkpoint, step=step)
 
 
-def running_tariffs(rows: DataFrame) -> DataFrame:
-    """Streaming pricing rate per (currency, series_key) from store rows."""
-    valid = rows.where(F.col("obs_value").isNotNull()).select("currency", "series_key", "time_period", "obs_value")
-    return valid.groupBy("currency", "series_key").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def price_points(points: DataFrame) -> DataFrame:
+    """Pricing rate per series from its recent points."""
+    return pricing_ladder(window_rates(points, SERIES, "time_period", "obs_value")).select(
+        *SERIES, "asof_date", "tariff_rate", "tariff_rate_window_days", "tariff_rate_source", "is_tariff_rate_available",
+        *[f"nb_points_{n}d" for n in DEFAULT_WINDOWS])
 
 
 def stream_tariffs(store: TableStore, rows: DataFrame, checkpoint: str) -> None:
     """Merge each batch's updated series into table `tariff_rates`."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(store, RESULT, batch, ["currency", "series_key"], whole_table, checkpoint, batch_id)
-
-    q = (running_tariffs(rows).writeStream.outputMode("update").foreachBatch(merge)
+        batch = batch.persist()
+        merge_points(store, batch, checkpoint, batch_id)
+        points = (store.read_parts(POINTS, batch.select(part_name(series_part)))
+                  .join(batch.select(*SERIES).distinct(), SERIES, "left_semi"))
+        merge_batch(store, RESULT, price_points(points), SERIES, whole_table, checkpoint, batch_id)
+        batch.unpersist()
+
+    valid = rows.where(F.col("obs_value").isNotNull()).select(*SERIES, "time_period", "obs_value")
+    q = (valid.writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
