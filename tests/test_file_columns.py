@@ -97,3 +97,16 @@ def test_snapshot_audit_tells_every_difference(spark):
         (early, "X"): "OK", (early, "Y"): "VALUE_MISMATCH", (early, "W"): "EXTRA_IN_TARGET", (early, "Z"): "VALUE_MISMATCH",
         (late, "X"): "OK", (late, "Y"): "VALUE_MISMATCH", (late, "Z"): "MISSING_IN_TARGET"}
     assert (found[early, "Y"]["rate_difference"], found[early, "Z"]["rate_difference"]) == (Decimal(-1), None)
+
+
+def test_preview_never_shuffles_whole_lines(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as tables too large to be sent to every task
+    try:
+        found = preview_files(spark.createDataFrame([(1, n, "a", str(n % 2), None) for n in range(1, 9)], LINES), 3, COLUMNS)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        places = [tuple(r) for r in found.select("section", "line_no").orderBy("section", "line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+    assert places == [("first", 1), ("first", 2), ("first", 3), ("repeated", 3), ("repeated", 4), ("repeated", 5)]
