@@ -24,6 +24,23 @@ def test_tasks_follow_the_number_of_landed_lines(spark, monkeypatch):
         assert found.count() == 21
 
 
+def test_landed_lines_are_not_shuffled_to_small_lists(spark):
+    names = "file_id bigint, line_no int, " + ", ".join(f"{c} string" for c in OBS_CSV_COLUMNS)
+    text = {"KEY": "K.AAA", "CURRENCY": "AAA", "TIME_PERIOD": "2024-01-02", "OBS_VALUE": "1.5"}
+    lines = spark.createDataFrame([(1, 2, *[text.get(c, "") for c in OBS_CSV_COLUMNS])], names)
+    files = spark.createDataFrame([(1, dt.datetime(2024, 2, 1))], "file_id bigint, landed_at timestamp_ntz")
+    series = spark.createDataFrame([("AAA", "K.AAA")], "currency string, series_key string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for lists that Spark takes for large ones
+    try:
+        for found in (landing.parse_landed_observations(lines, series), landing.latest_landed_values(lines, files, series),
+                      landing.revision_history(lines, files, series)):
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+            assert found.count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_repeated_rows_are_sought_by_their_keys(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, None), (1, 2, None), (2, 1, "a")],
                                "file_id bigint, line_no int, v string")
