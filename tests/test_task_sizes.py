@@ -37,6 +37,9 @@ def test_landed_lines_are_not_shuffled_to_small_lists(spark):
                       landing.revision_history(lines, files, series)):
             assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
             assert found.count() == 1
+        whole = landing.whole_lines(lines.union(lines), lines.selectExpr("file_id", "line_no", "'date' AS error"))
+        assert "LeftSemi, BuildRight" in whole._jdf.queryExecution().executedPlan().toString()
+        assert [(r["line_no"], r["series_key"], r["error"]) for r in whole.collect()] == [(2, "K.AAA", "date")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
