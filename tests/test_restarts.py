@@ -157,3 +157,24 @@ def test_lines_of_unlisted_files_are_the_oldest(spark, sf0001):
     assert fewer.count() == newest.count()
     only = t.obs_landed.where(F.col("file_id") == chosen)
     assert landed.latest_landed_values(only, t.obs_files.limit(0), t.rate_series).count() > 0
+
+
+def test_replay_looks_at_new_days_only(spark, sf0001, monkeypatch):
+    days = [dt.date(2026, 12, d) for d in range(1, 5)]
+
+    def stores(name):
+        return jobs.open_store(spark, sf0001, [jobs.STORE, jobs.CURRENCIES, jobs.HISTORY], name)
+
+    def state(store):
+        return [sorted(map(tuple, store.read(t).collect()), key=str) for t in (jobs.CURRENCIES, jobs.HISTORY)]
+
+    alone = stores("t-evenings")
+    expected = [jobs.sync_currencies(alone, d, dt.datetime.combine(d, dt.time(18)), "etl", f"replay-{d}", obs_cutoff=d) for d in days]
+    audited = []
+    audit_history = jobs.audit.audit_history
+    monkeypatch.setattr(jobs.audit, "audit_history", lambda *a: audited.append(a[3:]) or audit_history(*a))
+    replayed = stores("t-replay")
+    assert jobs.replay_sync(replayed, days[0], days[-1], "etl") == expected
+    assert state(replayed) == state(alone)
+    # The first audit, and the one after the first merge, look at all days.
+    assert sum(first < last for first, last in audited) <= 2 < len(audited)
