@@ -13,6 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.functions.tasks import range_rows
+
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below them.
 PLACE_BITS = 33
 
@@ -26,8 +28,10 @@ def next_id(existing: DataFrame, id_col: str) -> int:
 def assign_ids(rows: DataFrame, id_col: str, start: int, order_cols: Sequence[str | Column]) -> DataFrame:
     """Add `id_col` numbering `rows` consecutively from `start` in `order_cols`
     order.  Rows equal in all of them are numbered in any order."""
-    # Written out, so that a row keeps its number when a task is repeated.
-    placed = (rows.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # Written out first, so that rows are counted and dealt without being made again, and
+    # once more in order, so that a row keeps its number when a task is repeated.
+    rows = rows.checkpoint()
+    placed = (range_rows(rows, rows.count(), *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
     part = F.shiftright("_place", PLACE_BITS).cast("int")
     sizes = {r["part"]: r["count"] for r in placed.groupBy(part.alias("part")).count().collect()}

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fxledger.functions import tasks
 from fxledger.functions.exprs import OBS_CSV_COLUMNS
-from fxledger.operators import profiling
+from fxledger.functions.ids import assign_ids
+from fxledger.operators import changes, profiling
+from fxledger.operators.checked_load import with_load_rule
 from fxledger.plans.store import PART, TableStore, new_store_root
 from fxledger.sources import landed as landing
 
@@ -44,6 +48,17 @@ def test_landed_lines_are_not_shuffled_to_small_lists(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_tables_are_written_and_numbered_by_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    store = TableStore(spark, new_store_root(spark, "t-bounded"))
+    store.overwrite_parts("t", spark.range(100), lambda: F.lit("one"))
+    assert len(spark.read.parquet(f"{store.root}/t").where(f"{PART} = 'one'").inputFiles()) > 5
+    assert sorted(r[0] for r in store.read("t").collect()) == list(range(100))
+    numbered = assign_ids(spark.range(100), "n", 1, ["id"])
+    assert numbered.rdd.getNumPartitions() > 5
+    assert numbered.where("n = id + 1").count() == 100
+
+
 def test_repeated_rows_are_sought_by_their_keys(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, None), (1, 2, None), (2, 1, "a")],
                                "file_id bigint, line_no int, v string")
