@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxledger.functions.joins import broadcast_if_small
+from fxledger.functions.tasks import deal_rows
 from fxledger.sources.reference import load_series_catalog
 
 CURRENCY_WIDTH = 3
@@ -25,13 +27,15 @@ def with_load_rule(rows: DataFrame, key: list[str], parent: DataFrame) -> DataFr
 
     'width': the currency or series key is too long; 'key': another row has the
     same key, whether that one loads or not; 'parent': no row of `parent` has
-    the currency.  Text compares exactly."""
+    the currency.  Text compares exactly.  Whole rows are shuffled once, by their
+    key, into tasks of a bounded number of rows."""
+    columns, rows = rows.columns, deal_rows(rows, rows.count(), *key)
     repeated = rows.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1").select(*key, F.lit(True).alias("_repeated"))
-    parents = parent.select("currency").distinct().withColumn("_known", F.lit(True))
+    parents = broadcast_if_small(parent.select("currency").distinct().withColumn("_known", F.lit(True)))
     rule = (F.when((F.length("currency") > CURRENCY_WIDTH) | (F.length("series_key") > SERIES_KEY_WIDTH), "width")
             .when(F.col("_repeated"), "key").when(F.col("_known").isNull(), "parent"))
     return (rows.join(repeated, key, "left").join(parents, "currency", "left")
-            .select(*rows.columns, rule.alias("rule")))
+            .select(*columns, rule.alias("rule")))
 
 
 @dataclass
