@@ -68,6 +68,15 @@ def test_loaded_rows_are_checked_by_a_bounded_number_of_rows(spark, monkeypatch)
     assert [(r["rule"], r["count"]) for r in checked.groupBy("rule").count().orderBy("rule").collect()] == [(None, 59), ("key", 2)]
 
 
+def test_stored_rows_are_matched_by_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    rows = spark.range(60).selectExpr("id AS rate_daily_id", "'AAA' AS currency", "date_add(date'2024-01-01', int(id)) AS time_period",
+                                      "'K' AS series_key", "1.5 AS obs_value", "'A' AS obs_status")
+    merged = changes.upsert_observations(rows, rows.drop("rate_daily_id"))
+    assert "REPARTITION_BY_NUM" in merged._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in merged.groupBy("merge_action").count().collect()] == [("unchanged", 60)]
+
+
 def test_repeated_rows_are_sought_by_their_keys(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, None), (1, 2, None), (2, 1, "a")],
                                "file_id bigint, line_no int, v string")
