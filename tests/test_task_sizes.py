@@ -77,6 +77,17 @@ def test_stored_rows_are_matched_by_a_bounded_number_of_rows(spark, monkeypatch)
     assert [tuple(r) for r in merged.groupBy("merge_action").count().collect()] == [("unchanged", 60)]
 
 
+def test_types_are_matched_only_where_bounds_leave_them_open(spark, monkeypatch):
+    df = spark.createDataFrame([("1", "a", "x", "", "1"), ("2", "b", "x", None, "x"), ("3.5", "7", "x", "NA", "3")],
+                               "n string, t string, same string, none string, odd string")
+    matched = []
+    whole = profiling.fitting_types
+    monkeypatch.setattr(profiling, "fitting_types", lambda value, missing: matched.append(value) or whole(value, missing))
+    found = {r[0]: r[1] for r in profiling.infer_types(df).collect()}
+    assert found == {"n": "double", "t": "string", "same": "string", "none": "string", "odd": "string"}
+    assert len(matched) == 1
+
+
 def test_repeated_rows_are_sought_by_their_keys(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 1, "a"), (1, 1, "b"), (1, 2, None), (1, 2, None), (2, 1, "a")],
                                "file_id bigint, line_no int, v string")
