@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fxledger.functions import tasks
 from fxledger.functions.exprs import OBS_CSV_COLUMNS
 from fxledger.functions.ids import assign_ids
-from fxledger.operators import changes, profiling
+from fxledger.operators import audit, business, changes, profiling
 from fxledger.operators.checked_load import with_load_rule
 from fxledger.plans.store import PART, TableStore, new_store_root
 from fxledger.sources import landed as landing
@@ -77,6 +77,25 @@ def test_stored_rows_are_matched_by_a_bounded_number_of_rows(spark, monkeypatch)
     assert [tuple(r) for r in merged.groupBy("merge_action").count().collect()] == [("unchanged", 60)]
 
 
+def test_history_is_merged_and_audited_by_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 10)
+    rates = spark.range(60).selectExpr("date_add(date'2024-01-01', int(id)) AS time_period", "if(id % 2 = 0, 'AAA', 'BBB') AS currency",
+                                       "CAST(2 AS decimal(18,6)) AS obs_value")
+    currencies = spark.createDataFrame([(1, "AAA", "O", "N"), (2, "BBB", "O", "N")],
+                                       "currency_id bigint, symbol string, is_active string, is_reference string")
+    source = business.prepare_rates(rates, currencies)
+    history = source.where("valid_from < '2024-01-31'").selectExpr(
+        "CAST(datediff(valid_from, '2023-12-31') AS bigint) AS history_id", "currency_id", "valid_from", "valid_to", "rate",
+        "inverse_rate", "modified_by", "valid_from AS created_at", "valid_from AS updated_at")
+    merged = changes.merge_rate_history(history, source, dt.datetime(2024, 4, 1), "etl")
+    audited = audit.audit_history(rates, history, currencies, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    # 90 rows are joined in 9 tasks each time; the 30 new ones are numbered in 3.
+    assert merged.rdd.getNumPartitions() == 12
+    assert audited.rdd.getNumPartitions() == 9
+    assert {r[0]: r[1] for r in merged.groupBy("merge_action").count().collect()} == {"unchanged": 30, "inserted": 30}
+    assert {r[0]: r[1] for r in audited.groupBy("status").count().collect()} == {audit.OK: 30, audit.MISSING: 30}
+
+
 def test_types_are_matched_only_where_bounds_leave_them_open(spark, monkeypatch):
     df = spark.createDataFrame([("1", "a", "x", "", "1"), ("2", "b", "x", None, "x"), ("3.5", "7", "x", "NA", "3")],
                                "n string, t string, same string, none string, odd string")
